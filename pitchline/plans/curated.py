@@ -139,16 +139,17 @@ def curated_player_attribute(spark: SparkSession, root: str) -> DataFrame:
 
 
 def league_slice_matches(spark: SparkSession, root: str, league: int = DEFAULT_LEAGUE) -> DataFrame:
-    """Curated matches of one league.  The league filter is applied to the raw
-    rows, where it is pushed into the Parquet scan."""
-    raw = read_raw(spark, root, "raw_matches").where(F.col("league_id") == league)
-    return build_match(raw)
+    """Curated matches of one league.
+
+    The league filter runs after the latest version of each match is chosen,
+    so a correction that moved a match between leagues is honoured.
+    """
+    return build_match(read_raw(spark, root, "raw_matches")).where(F.col("league_id") == league)
 
 
 def league_slice_teams(spark: SparkSession, root: str, league: int = DEFAULT_LEAGUE) -> DataFrame:
     """Curated teams of one league."""
-    raw = read_raw(spark, root, "raw_matches").where(F.col("league_id") == league)
-    return build_team(read_raw(spark, root, "raw_teams"), raw)
+    return curated_team(spark, root).where(F.col("league_id") == league)
 
 
 # --------------------------------------------------------------------------
