@@ -30,9 +30,8 @@ def rows_at_extreme_fraction(df: DataFrame, num: str, den: str, mode: str = "max
     distinct reduced fractions are compared by cross-multiplication, and the
     rows equal to the winner are returned.
     """
-    d = df.withColumn("_v", F.col(num).cast("double") / F.col(den).cast("double")) \
-          .withColumn("_r", reduced(F.col(num), F.col(den)))
-    cand = rows_at_extreme(d, "_v", mode)
+    d = df.withColumn("_v", F.col(num).cast("double") / F.col(den).cast("double"))
+    cand = rows_at_extreme(d, "_v", mode).withColumn("_r", reduced(F.col(num), F.col(den)))
     fs = F.collect_set("_r")
 
     def better(x, acc):

@@ -18,13 +18,15 @@ import hashlib
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from pitchline.config import DEFAULT_LEAGUE
 from pitchline.functions.labels import result_label
-from pitchline.operators.cleaning import complete_rows, complete_snapshots, current_matches
+from pitchline.operators.cleaning import complete_rows, complete_snapshots, current_matches, latest_by
 from pitchline.operators.reshape import lineup_slots
 from pitchline.schemas import AWAY_SLOTS, CURATED_SCHEMAS, HOME_SLOTS, MATCH_COLUMNS
-from pitchline.sources import fs
+from pitchline.sources import fs, store
+from pitchline.sources.csv import read_csv, write_csv
 from pitchline.sources.raw import read_raw
 
 MATCH_FACT_COLUMNS = (
@@ -37,7 +39,7 @@ MATCH_FACT_COLUMNS = (
 # Builders over DataFrames
 # --------------------------------------------------------------------------
 
-def match_from_current(m: DataFrame) -> DataFrame:
+def match_from_current(m: DataFrame, extra: tuple = ()) -> DataFrame:
     """Curated match columns from current complete raw match rows."""
     return m.select(
         F.col("match_api_id").alias("match_id"),
@@ -49,6 +51,7 @@ def match_from_current(m: DataFrame) -> DataFrame:
         "league_id",
         F.col("home_team_goal").alias("home_goals"),
         F.col("away_team_goal").alias("away_goals"),
+        *extra,
     )
 
 
@@ -243,6 +246,65 @@ def league_partitioned_matches(spark: SparkSession, root: str, league: int = DEF
     return back.where(F.col("league_id") == league).select(*MATCH_COLUMNS)
 
 
+def curated_csv_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Export the curated tables as header CSV and read the match table back."""
+    out_dir = out_dir or fs.scratch_dir(spark, "curated-csv")
+    raw_matches = read_raw(spark, root, "raw_matches")
+    tables = {
+        "team": build_team(read_raw(spark, root, "raw_teams"), raw_matches),
+        "league": build_league(read_raw(spark, root, "raw_leagues")),
+        "match": build_match(raw_matches),
+        "roster": build_roster(raw_matches),
+        "player": build_player(read_raw(spark, root, "raw_players")),
+        "player_attribute": build_player_attribute(read_raw(spark, root, "raw_player_attributes")),
+    }
+    for name, df in tables.items():
+        write_csv(df, f"{out_dir}/{name}")
+    return read_csv(spark, f"{out_dir}/match", CURATED_SCHEMAS["match"])
+
+
+# --------------------------------------------------------------------------
+# Upserts into a stored match table
+# --------------------------------------------------------------------------
+
+STORED_MATCH_SCHEMA = StructType(CURATED_SCHEMAS["match"].fields + [StructField("source_id", LongType())])
+
+
+def current_from_batch(raw_batch: DataFrame) -> DataFrame:
+    """Curated rows of a batch of raw match rows, with the raw ``id`` kept as
+    ``source_id`` so a later merge can tell which version is newer."""
+    m = current_matches(raw_batch, MATCH_FACT_COLUMNS)
+    return match_from_current(m, extra=(F.col("id").alias("source_id"),))
+
+
+def merge_match_versions(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Keep, per match, the version with the greatest source id of the two inputs."""
+    return latest_by(stored.unionByName(batch), "match_id", ("source_id",))
+
+
+def merge_matches(spark: SparkSession, store_dir: str, raw_batch: DataFrame,
+                  version: int | None = None) -> int:
+    """Merge a batch of raw match rows into the versioned match store.
+
+    Matched rows are replaced when the batch holds a newer complete version,
+    new matches are inserted, other stored rows stay.  The result is written
+    as a new version and committed atomically; merging the same batch again
+    gives the same table.  Returns the committed version number.
+    """
+    base = store.latest_version(spark, store_dir, before=version)
+    stored = store.read_table(spark, store_dir, "match", STORED_MATCH_SCHEMA, base) if base else \
+        spark.createDataFrame([], STORED_MATCH_SCHEMA)
+    merged = merge_match_versions(stored, current_from_batch(raw_batch))
+    new_version = version if version is not None else (base or 0) + 1
+    store.commit(spark, store_dir, new_version, {"match": merged})
+    return new_version
+
+
+def read_stored_matches(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The latest committed match table of a store, in curated-match columns."""
+    return store.read_table(spark, store_dir, "match", STORED_MATCH_SCHEMA).select(*MATCH_COLUMNS)
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, raw tables registered under their names)
 # --------------------------------------------------------------------------
