@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType
+from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
@@ -29,6 +29,8 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def _parse(text: Column, name: str, kind) -> Column:
+    if isinstance(kind, StringType):
+        return text.alias(name)
     if isinstance(kind, TimestampNTZType):
         parsed = F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT)).cast("timestamp_ntz")
     else:

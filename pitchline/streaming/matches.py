@@ -136,3 +136,13 @@ def stored_matches(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def stored_aggregate(spark: SparkSession, store_dir: str, name: str, agg: Aggregate) -> DataFrame:
     return store.read_table(spark, store_dir, name, agg.schema)
+
+
+# Reference SQL: what the maintained aggregates equal once every row has arrived.
+STREAM_WEEKLY_GOALS_SQL = """
+WITH current_matches AS (
+  SELECT * FROM raw_matches WHERE COLUMNS(*) IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY match_api_id ORDER BY id DESC) = 1)
+SELECT league_id, CAST(date_trunc('week', date) AS TIMESTAMP) AS week_start, count(*) AS matches,
+       CAST(sum(home_team_goal + away_team_goal) AS BIGINT) AS goals
+FROM current_matches GROUP BY 1, 2"""
