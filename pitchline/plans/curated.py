@@ -27,7 +27,7 @@ from pitchline.operators.reshape import lineup_slots
 from pitchline.schemas import AWAY_SLOTS, CURATED_SCHEMAS, HOME_SLOTS, MATCH_COLUMNS
 from pitchline.sources import fs, store
 from pitchline.sources.csv import read_csv, write_csv
-from pitchline.sources.raw import read_raw
+from pitchline.sources.raw import raw_path, read_raw
 
 MATCH_FACT_COLUMNS = (
     "league_id", "season", "date", "home_team_api_id", "away_team_api_id",
@@ -159,9 +159,15 @@ def league_slice_teams(spark: SparkSession, root: str, league: int = DEFAULT_LEA
 # Stores
 # --------------------------------------------------------------------------
 
+CURATED_INPUTS = ("raw_leagues", "raw_teams", "raw_matches", "raw_players", "raw_player_attributes")
+
+
 def _store_for(spark: SparkSession, root: str, job: str) -> str:
-    tag = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{fs.checkpoint_root(spark)}/pitchline/{job}/{tag}"
+    """Store folder for ``root``: named after the raw folder and a digest of its
+    input files, so changed inputs get a fresh store instead of stale tables."""
+    tag = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    digest = fs.fingerprint(spark, [raw_path(root, t) for t in CURATED_INPUTS])
+    return f"{fs.checkpoint_root(spark)}/pitchline/{job}/{tag}-{digest}"
 
 
 def write_curated_tables(spark: SparkSession, root: str, out_dir: str,
@@ -232,15 +238,18 @@ def curated_store(spark: SparkSession, root: str, league: int = DEFAULT_LEAGUE,
 
 
 def league_partitioned_matches(spark: SparkSession, root: str, league: int = DEFAULT_LEAGUE,
-                               out_dir: str | None = None) -> DataFrame:
+                               out_dir: str | None = None, files_per_league: int = 8) -> DataFrame:
     """Write curated matches split by league, then read back one league.
 
     The read names the partition value, so Spark lists and scans only that
     league's folder (partition pruning).
     """
     out_dir = out_dir or fs.scratch_dir(spark, "matches-by-league")
+    # Rows are spread over ``files_per_league`` hash buckets within each league,
+    # so a league holding most of the matches is still written by many tasks.
+    bucket = F.pmod(F.xxhash64("match_id"), F.lit(files_per_league))
     build_match(read_raw(spark, root, "raw_matches")) \
-        .repartition("league_id") \
+        .repartition("league_id", bucket) \
         .write.mode("overwrite").partitionBy("league_id").parquet(out_dir)
     back = spark.read.schema(CURATED_SCHEMAS["match"]).parquet(out_dir)
     return back.where(F.col("league_id") == league).select(*MATCH_COLUMNS)

@@ -77,21 +77,22 @@ def goal_minute_distribution(spark: SparkSession, root: str) -> DataFrame:
 def goal_xml_score_check(spark: SparkSession, root: str) -> DataFrame:
     """Current complete matches whose goal events disagree with the score.
 
-    Events are counted per side inside each row with higher-order array
-    functions, so no shuffle is needed beyond choosing the current rows.
+    Each document is parsed once, in a ``Generate`` (``explode_outer`` keeps
+    matches without events), and events are counted per match.  The count
+    groups by the match key the current-version window already partitioned
+    on, so it adds no shuffle.
     """
     m = current_matches(read_raw(spark, root, "raw_matches"),
                         ("home_team_api_id", "away_team_api_id", "home_team_goal", "away_team_goal", "goal"))
-    ev = event_array(F.col("goal"), ("team",))
-    ev = F.coalesce(ev, F.array().cast("array<struct<team:string>>"))
-
-    def count_for(team_col):
-        return F.size(F.filter(ev, lambda e: as_long(e["team"]) == F.col(team_col))).cast("bigint")
-
-    out = m.select(F.col("match_api_id").alias("match_id"),
-                   F.col("home_team_goal").alias("home_goals"), F.col("away_team_goal").alias("away_goals"),
-                   count_for("home_team_api_id").alias("xml_home"), count_for("away_team_api_id").alias("xml_away"))
-    return out.where((F.col("xml_home") != F.col("home_goals")) | (F.col("xml_away") != F.col("away_goals")))
+    ev = m.select("match_api_id", "home_team_api_id", "away_team_api_id", "home_team_goal", "away_team_goal",
+                  F.explode_outer(event_array(F.col("goal"), ("team",))).alias("_e"))
+    team = as_long(F.col("_e.team"))
+    out = ev.groupBy("match_api_id", "home_team_api_id", "away_team_api_id", "home_team_goal", "away_team_goal") \
+        .agg(F.count_if(team == F.col("home_team_api_id")).alias("xml_home"),
+             F.count_if(team == F.col("away_team_api_id")).alias("xml_away"))
+    out = out.where((F.col("xml_home") != F.col("home_team_goal")) | (F.col("xml_away") != F.col("away_team_goal")))
+    return out.select(F.col("match_api_id").alias("match_id"), F.col("home_team_goal").alias("home_goals"),
+                      F.col("away_team_goal").alias("away_goals"), "xml_home", "xml_away")
 
 
 # ----------------------------------------------------------------- reference SQL

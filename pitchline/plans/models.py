@@ -20,6 +20,7 @@ from pitchline.operators.cleaning import complete_snapshots, current_matches
 from pitchline.plans.curated import match_from_current
 from pitchline.plans.curated import MATCH_FACT_COLUMNS
 from pitchline.plans.players import squad_rating_at_match
+from pitchline.sources import fs
 from pitchline.sources.raw import read_raw
 
 LABELS = (HOME_WIN, DRAW, HOME_LOSS)
@@ -47,7 +48,10 @@ def _match_features(spark: SparkSession, root: str) -> DataFrame:
 def result_prediction_model(spark: SparkSession, root: str, last_training_season: str = "2013/2014") -> DataFrame:
     """Probabilities of home win, draw and away win for every match after the
     training seasons, from a multinomial logistic regression on ratings."""
-    f = _match_features(spark, root)
+    # Features feed several passes of the optimiser and the scoring; they are
+    # written to the shared checkpoint folder once instead of being recomputed.
+    fs.ensure_checkpoint_dir(spark)
+    f = _match_features(spark, root).checkpoint()
     assembler = VectorAssembler(inputCols=["pot_diff", "home_pot", "away_pot", "unrated", "rated_diff"],
                                 outputCol="features")
     train = assembler.transform(f.where(F.col("season") <= last_training_season))

@@ -111,7 +111,14 @@ def cohort_history(spark: SparkSession, root: str, seasons: Sequence[str] = SEAS
     """Every potential snapshot of the cohort; players without one keep a null row."""
     cohort = season_cohort(spark, root, seasons, n)
     attrs = curated_player_attribute(spark, root).select("player_id", "potential", "snapshot_ts")
-    return cohort.join(attrs, "player_id", "left")
+    # The snapshot side is the streamed (left) side of a semi join, so adaptive
+    # execution can split a heavy player's partition; cohort players without a
+    # snapshot are added from an anti join against distinct snapshot players.
+    with_snapshots = attrs.join(cohort, "player_id", "left_semi")
+    without = cohort.join(attrs.select("player_id").distinct(), "player_id", "left_anti").select(
+        "player_id", F.lit(None).cast("bigint").alias("potential"),
+        F.lit(None).cast("timestamp_ntz").alias("snapshot_ts"))
+    return with_snapshots.unionByName(without)
 
 
 def _variance_parts(spark: SparkSession, root: str, seasons: Sequence[str], n: int) -> DataFrame:

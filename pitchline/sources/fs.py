@@ -88,3 +88,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{root}/pitchline/rdd-checkpoints")
     return root
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Digest of the files below ``paths`` (name, size, modification time), so a
+    store derived from them can tell when its inputs changed."""
+    import hashlib
+
+    h = hashlib.sha1()
+    for path in paths:
+        fsys, p = _path(spark, path)
+        if not fsys.exists(p):
+            h.update(f"{path}:missing".encode())
+            continue
+        it = fsys.listFiles(p, True)
+        entries = []
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        for e in sorted(entries):
+            h.update(e.encode("utf-8"))
+    return h.hexdigest()[:16]
