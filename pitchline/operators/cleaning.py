@@ -38,14 +38,17 @@ def latest_by(df: DataFrame, key: str | Sequence[str], order: Sequence = ("id",)
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def current_matches(raw_matches: DataFrame, columns: Sequence[str]) -> DataFrame:
+def current_matches(raw_matches: DataFrame, columns: Sequence[str],
+                    required: Sequence[str] | None = None) -> DataFrame:
     """Complete match rows, the greatest ``id`` per ``match_api_id``.
 
-    Only ``columns`` (plus the keys) travel through the shuffle; the XML
-    columns are read for the completeness test and dropped right after it.
+    A row is complete when none of its columns is null, or, when ``required``
+    is given, none of those.  Only ``columns`` (plus the keys) travel through
+    the shuffle; the XML columns are read for the completeness test and
+    dropped right after it.
     """
     keep = list(dict.fromkeys(["match_api_id", "id", *columns]))
-    m = complete_rows(raw_matches).select(*keep)
+    m = complete_rows(raw_matches, required).select(*keep)
     return latest_by(m, "match_api_id")
 
 

@@ -14,6 +14,7 @@ tables from ``root`` first.  ``build_curated_tables`` writes all eight tables.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -55,8 +56,10 @@ def match_from_current(m: DataFrame, extra: tuple = ()) -> DataFrame:
     )
 
 
-def build_match(raw_matches: DataFrame) -> DataFrame:
-    return match_from_current(current_matches(raw_matches, MATCH_FACT_COLUMNS))
+def build_match(raw_matches: DataFrame, required: Sequence[str] | None = None) -> DataFrame:
+    """Curated matches.  ``required`` narrows the completeness rule to the
+    named raw columns; a match whose score is then missing gets a NULL result."""
+    return match_from_current(current_matches(raw_matches, MATCH_FACT_COLUMNS, required))
 
 
 def team_from_current(m: DataFrame, raw_teams: DataFrame) -> DataFrame:
@@ -111,9 +114,9 @@ def build_player_attribute(raw_attributes: DataFrame) -> DataFrame:
 # Queries over a raw folder
 # --------------------------------------------------------------------------
 
-def curated_match(spark: SparkSession, root: str) -> DataFrame:
+def curated_match(spark: SparkSession, root: str, required: Sequence[str] | None = None) -> DataFrame:
     """Match facts, latest complete version per match, result from the home side."""
-    return build_match(read_raw(spark, root, "raw_matches"))
+    return build_match(read_raw(spark, root, "raw_matches"), required)
 
 
 def curated_team(spark: SparkSession, root: str) -> DataFrame:

@@ -121,46 +121,52 @@ def cohort_history(spark: SparkSession, root: str, seasons: Sequence[str] = SEAS
     return with_snapshots.unionByName(without)
 
 
-def _variance_parts(spark: SparkSession, root: str, seasons: Sequence[str], n: int) -> DataFrame:
-    attrs = curated_player_attribute(spark, root).where(F.col("potential").isNotNull())
-    sums = attrs.groupBy("player_id").agg(
-        F.count("potential").alias("_n"),
-        F.sum("potential").alias("_s1"),
-        F.sum(F.col("potential") * F.col("potential")).alias("_s2"))
-    cohort = season_cohort(spark, root, seasons, n)
-    v = sums.join(cohort, "player_id", "left_semi").where(F.col("_n") >= 2)
-    num, den = sample_variance_parts(F.col("_n"), F.col("_s1"), F.col("_s2"))
-    return v.select("player_id", num.alias("_num"), den.alias("_den"),
-                    F.sqrt(num.cast("double") / den.cast("double")).alias("variation"))
-
-
-def potential_variation(spark: SparkSession, root: str, seasons: Sequence[str] = SEASONS_AB,
-                        n: int = 3) -> DataFrame:
-    """Sample standard deviation of potential per cohort player (two values at least).
+def variation_by_player(attrs: DataFrame, measure: str = "potential") -> DataFrame:
+    """Sample standard deviation of ``measure`` per player, with the exact
+    variance as a fraction ``_num / _den`` of integers; players with fewer than
+    two non-null values have no row.
 
     The deviation is computed from exact integer sums, so it does not depend on
     the order partial results are merged in.
     """
-    return _variance_parts(spark, root, seasons, n).select("player_id", "variation")
+    x = F.col(measure)
+    sums = attrs.where(x.isNotNull()).groupBy("player_id").agg(
+        F.count(x).alias("_n"), F.sum(x).alias("_s1"), F.sum(x * x).alias("_s2"))
+    num, den = sample_variance_parts(F.col("_n"), F.col("_s1"), F.col("_s2"))
+    return sums.where(F.col("_n") >= 2).select(
+        "player_id", num.alias("_num"), den.alias("_den"),
+        F.sqrt(num.cast("double") / den.cast("double")).alias("variation"))
 
 
-def _named_extreme(spark: SparkSession, root: str, seasons: Sequence[str], n: int, mode: str) -> DataFrame:
-    v = _variance_parts(spark, root, seasons, n)
-    top = rows_at_extreme_fraction(v, "_num", "_den", mode)
-    return top.join(curated_player(spark, root), "player_id", "inner") \
-              .select("player_id", "player_name", "variation")
+def named_extreme_variation(variation: DataFrame, players: DataFrame, mode: str) -> DataFrame:
+    """Players at the maximum (or minimum) exact variance, named; unnamed ones drop out."""
+    top = rows_at_extreme_fraction(variation, "_num", "_den", mode)
+    return top.join(players, "player_id", "inner").select("player_id", "player_name", "variation")
+
+
+def _cohort_variation(spark: SparkSession, root: str, seasons: Sequence[str], n: int, measure: str) -> DataFrame:
+    v = variation_by_player(curated_player_attribute(spark, root), measure)
+    return v.join(season_cohort(spark, root, seasons, n), "player_id", "left_semi")
+
+
+def potential_variation(spark: SparkSession, root: str, seasons: Sequence[str] = SEASONS_AB,
+                        n: int = 3, measure: str = "potential") -> DataFrame:
+    """Sample standard deviation of potential (or ``measure``) per cohort player."""
+    return _cohort_variation(spark, root, seasons, n, measure).select("player_id", "variation")
 
 
 def most_variable_players(spark: SparkSession, root: str, seasons: Sequence[str] = SEASONS_AB,
-                          n: int = 3) -> DataFrame:
+                          n: int = 3, measure: str = "potential") -> DataFrame:
     """Cohort players whose potential varied most, ties judged on the exact variance."""
-    return _named_extreme(spark, root, seasons, n, "max")
+    return named_extreme_variation(_cohort_variation(spark, root, seasons, n, measure),
+                                   curated_player(spark, root), "max")
 
 
 def least_variable_players(spark: SparkSession, root: str, seasons: Sequence[str] = SEASONS_AB,
-                           n: int = 3) -> DataFrame:
+                           n: int = 3, measure: str = "potential") -> DataFrame:
     """Cohort players whose potential varied least, ties judged on the exact variance."""
-    return _named_extreme(spark, root, seasons, n, "min")
+    return named_extreme_variation(_cohort_variation(spark, root, seasons, n, measure),
+                                   curated_player(spark, root), "min")
 
 
 def potential_range(spark: SparkSession, root: str,

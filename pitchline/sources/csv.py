@@ -40,15 +40,22 @@ def _parse(text: Column, name: str, kind) -> Column:
     return F.when(bad, F.raise_error(msg)).otherwise(parsed).alias(name)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = True,
+             timestamp_columns: tuple[str, ...] = ()) -> DataFrame:
     """Read header CSV with ``schema``, matching columns by header name.
 
     Declared columns come first in schema order, undeclared ones follow as
     text.  ``multiline`` allows quoted line breaks; it reads each file in one
     task, so large deliveries should arrive as many files.
     """
-    raw = (spark.read.options(**_DIALECT).option("multiLine", str(multiline).lower())
-           .option("mode", "FAILFAST").option("inferSchema", "false").csv(path))
+    reader = spark.read.options(**_DIALECT).option("multiLine", str(multiline).lower()).option("mode", "FAILFAST")
+    if schema is None:
+        # No declared schema: types are inferred (one extra pass over the
+        # files), and named columns are parsed as timestamps.
+        df = reader.option("inferSchema", "true").csv(path)
+        return df.select(*[_parse(F.col(c).cast("string"), c, TimestampNTZType())
+                           if c in timestamp_columns else F.col(c) for c in df.columns])
+    raw = reader.option("inferSchema", "false").csv(path)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"{path}: header lacks declared columns {missing}")
