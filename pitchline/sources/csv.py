@@ -16,13 +16,19 @@ from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
-_DIALECT = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""'}
+_DIALECT = {"header": "true", "quote": '"', "escape": '"'}
+# Null is written as an unquoted empty field and an empty string as a quoted
+# one ("").  On reading, a NUL token stands for null so that Spark leaves the
+# quoted empty field as "" while an unquoted empty field still reads as null.
+_WRITE_NULL, _WRITE_EMPTY = "", '""'
+_READ_NULL, _READ_EMPTY = "\u0000", ""
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as header CSV, replacing earlier output.  Timestamps keep
     microseconds; white space around values is preserved."""
     (df.write.mode("overwrite").options(**_DIALECT)
+       .option("nullValue", _WRITE_NULL).option("emptyValue", _WRITE_EMPTY)
        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
        .csv(path))
@@ -48,7 +54,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, m
     text.  ``multiline`` allows quoted line breaks; it reads each file in one
     task, so large deliveries should arrive as many files.
     """
-    reader = spark.read.options(**_DIALECT).option("multiLine", str(multiline).lower()).option("mode", "FAILFAST")
+    reader = (spark.read.options(**_DIALECT)
+              .option("nullValue", _READ_NULL).option("emptyValue", _READ_EMPTY)
+              .option("multiLine", str(multiline).lower()).option("mode", "FAILFAST"))
     if schema is None:
         # No declared schema: types are inferred (one extra pass over the
         # files), and named columns are parsed as timestamps.
