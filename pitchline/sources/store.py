@@ -1,21 +1,30 @@
 """Versioned table store with atomic commits.
 
-A store is a folder of versions ``v=0000000001/<table>/``.  A version becomes
-visible only when its ``_COMMITTED`` marker is written, after every table of
-the version has been written, so a job stopped mid-write leaves the previous
-version as the current one, never a mix.  Writing the same version number
-again replaces it, which makes a replayed streaming micro-batch (same epoch)
-idempotent.
+A store is a folder of versions ``v=0000000001/``.  A version becomes visible
+only when its manifest (``_COMMITTED``, written last) exists, so a job stopped
+mid-write leaves the previous version current, never a mix.  Writing the same
+version number again replaces it, which makes a replayed streaming
+micro-batch (same epoch) idempotent.
+
+The manifest says where each table's data lives.  A *whole* table is
+rewritten by the version that changes it.  A *bucketed* table is split by a
+hash of its key into buckets, and a version rewrites only the buckets it
+touches; the manifest maps every bucket to the version that last wrote it.
+An upsert therefore costs in proportion to the buckets a batch touches, not
+to the whole table.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pitchline.sources import fs
 
 MARKER = "_COMMITTED"
+BUCKET_COLUMN = "bucket"
 
 
 def _vdir(base: str, version: int) -> str:
@@ -35,18 +44,48 @@ def latest_version(spark: SparkSession, base: str, before: int | None = None) ->
     return vs[-1] if vs else None
 
 
+def manifest(spark: SparkSession, base: str, version: int | None) -> dict:
+    if version is None:
+        return {}
+    text = fs.read_text(spark, f"{_vdir(base, version)}/{MARKER}")
+    return json.loads(text) if text else {}
+
+
 def read_table(spark: SparkSession, base: str, table: str, schema: StructType,
-               version: int | None = None) -> DataFrame:
-    """A table of the given (default: latest committed) version; empty when none."""
+               version: int | None = None, buckets: set[int] | None = None) -> DataFrame:
+    """A table of the given (default: latest committed) version, optionally only
+    some of its buckets; empty when the store or the table does not exist."""
     v = latest_version(spark, base) if version is None else version
-    if v is None:
+    entry = manifest(spark, base, v).get(table)
+    if not entry:
+        return spark.createDataFrame([], schema)
+    if "whole" in entry:
+        paths = [f"{_vdir(base, entry['whole'])}/{table}"]
+    else:
+        paths = [f"{_vdir(base, ver)}/{table}/{BUCKET_COLUMN}={b}" for b, ver in sorted(entry["buckets"].items())
+                 if buckets is None or int(b) in buckets]
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{_vdir(base, v)}/{table}")
+    return spark.read.schema(schema).parquet(*paths)
+
 
+def commit(spark: SparkSession, base: str, version: int, tables: dict[str, DataFrame],
+           bucketed: dict[str, tuple[DataFrame, list[int]]] | None = None,
+           base_version: int | None = None) -> None:
+    """Write ``version``: whole ``tables``, and for each bucketed table the rows
+    of the touched buckets (a ``bucket`` column names them); then the manifest.
 
-def commit(spark: SparkSession, base: str, version: int, tables: dict[str, DataFrame]) -> None:
-    """Write every table of ``version``, then its commit marker."""
+    Tables and buckets not written here are carried over from ``base_version``.
+    """
     vdir = _vdir(base, version)
+    entries = dict(manifest(spark, base, base_version))
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{vdir}/{name}")
-    fs.write_text(spark, f"{vdir}/{MARKER}", ",".join(tables))
+        entries[name] = {"whole": version}
+    for name, (df, touched) in (bucketed or {}).items():
+        buckets = dict(entries.get(name, {}).get("buckets", {}))
+        if touched:
+            df.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(f"{vdir}/{name}")
+            buckets.update({str(b): version for b in touched})
+        entries[name] = {"buckets": buckets}
+    fs.write_text(spark, f"{vdir}/{MARKER}", json.dumps(entries, sort_keys=True))

@@ -1,14 +1,10 @@
 """Streams of raw match rows.
 
 Raw match rows arrive as files in a folder and are read with Structured
-Streaming.  Each micro-batch is merged into a versioned store
-(:mod:`pitchline.sources.store`) by ``foreachBatch``:
-
-* the current version of every match is kept with the raw ``id`` it came
-  from, so a late or repeated row never replaces a newer version;
-* derived aggregates (league standings, weekly goals) are updated by signed
-  deltas: the replaced version of a match is subtracted and the new one added,
-  so a correction retracts its old counts without recomputing history.
+Streaming.  Each micro-batch is merged into a match store
+(:mod:`pitchline.plans.match_store`) by ``foreachBatch``: the newest complete
+version of every match is kept, and league standings or weekly goals are
+updated by signed deltas, so a correction retracts its old counts.
 
 The store version written by a micro-batch is its epoch number plus one.  A
 replayed epoch rewrites the same version from the same base, so a restart
@@ -20,20 +16,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchline.functions.labels import week_start
 from pitchline.operators.reshape import sides
-from pitchline.plans.curated import (
-    STORED_MATCH_SCHEMA,
-    current_from_batch,
-    read_stored_matches,
-)
+from pitchline.plans.match_store import Aggregate, merge_matches, read_stored_aggregate, read_stored_matches
 from pitchline.schemas import RAW_SCHEMAS
-from pitchline.sources import store
 
 
 def raw_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
@@ -49,31 +39,17 @@ def run_available(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None],
     q.awaitTermination()
 
 
-class Aggregate:
-    """An additive aggregate over current matches: per-match contributions
-    keyed by ``keys``, summed; a group whose ``count_col`` reaches zero is dropped."""
-
-    def __init__(self, schema: StructType, keys: tuple[str, ...], count_col: str,
-                 contributions: Callable[[DataFrame], DataFrame]):
-        self.schema, self.keys, self.count_col, self.contributions = schema, keys, count_col, contributions
-
-    def apply(self, old: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
-        measures = [c for c in self.schema.fieldNames() if c not in self.keys]
-        plus = self.contributions(added)
-        minus = self.contributions(removed).select(*self.keys, *[(-F.col(c)).alias(c) for c in measures])
-        out = old.unionByName(plus).unionByName(minus).groupBy(*self.keys) \
-                 .agg(*[F.sum(c).cast(self.schema[c].dataType).alias(c) for c in measures])
-        return out.where(F.col(self.count_col) != 0).select(*self.schema.fieldNames())
+def _schema(*fields: tuple[str, str]) -> StructType:
+    return StructType.fromJson({"type": "struct", "fields": [
+        {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in fields]})
 
 
-STANDINGS_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
-    {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in [
-        ("league_id", "long"), ("season", "string"), ("team_id", "long"), ("played", "long"), ("won", "long"),
-        ("drawn", "long"), ("lost", "long"), ("goals_for", "long"), ("goals_against", "long")]]})
+STANDINGS_SCHEMA = _schema(("league_id", "long"), ("season", "string"), ("team_id", "long"), ("played", "long"),
+                           ("won", "long"), ("drawn", "long"), ("lost", "long"), ("goals_for", "long"),
+                           ("goals_against", "long"))
 
-WEEKLY_GOALS_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
-    {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in [
-        ("league_id", "long"), ("week_start", "timestamp_ntz"), ("matches", "long"), ("goals", "long")]]})
+WEEKLY_GOALS_SCHEMA = _schema(("league_id", "long"), ("week_start", "timestamp_ntz"), ("matches", "long"),
+                              ("goals", "long"))
 
 
 def _standings_rows(m: DataFrame) -> DataFrame:
@@ -94,38 +70,13 @@ STANDINGS = Aggregate(STANDINGS_SCHEMA, ("league_id", "season", "team_id"), "pla
 WEEKLY_GOALS = Aggregate(WEEKLY_GOALS_SCHEMA, ("league_id", "week_start"), "matches", _weekly_rows)
 
 
-def merge_batch(spark: SparkSession, store_dir: str, raw_batch: DataFrame, version: int,
-                aggregates: dict[str, Aggregate]) -> None:
-    """Merge one batch of raw match rows into the store as ``version``."""
-    base = store.latest_version(spark, store_dir, before=version)
-    stored = store.read_table(spark, store_dir, "match", STORED_MATCH_SCHEMA, base) if base else \
-        spark.createDataFrame([], STORED_MATCH_SCHEMA)
-    incoming = current_from_batch(raw_batch)
-    old = stored.select("match_id", F.col("source_id").alias("_old_id"))
-    newer = incoming.join(old, "match_id", "left") \
-        .where(F.col("_old_id").isNull() | (F.col("source_id") > F.col("_old_id"))).drop("_old_id")
-    newer = newer.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        replaced = stored.join(newer.select("match_id"), "match_id", "left_semi")
-        merged = stored.join(newer.select("match_id"), "match_id", "left_anti").unionByName(newer)
-        tables = {"match": merged}
-        for name, agg in aggregates.items():
-            prev = store.read_table(spark, store_dir, name, agg.schema, base) if base else \
-                spark.createDataFrame([], agg.schema)
-            tables[name] = agg.apply(prev, newer.drop("source_id"), replaced.drop("source_id"))
-        store.commit(spark, store_dir, version, tables)
-    finally:
-        newer.unpersist()
-
-
 def maintain_matches(spark: SparkSession, source_dir: str, store_dir: str, checkpoint: str,
                      aggregates: dict[str, Aggregate] | None = None, files_per_batch: int = 1) -> None:
     """Run the match stream over every file available now, maintaining the
     curated match table and ``aggregates`` in ``store_dir``."""
-    aggregates = aggregates or {}
 
     def batch(df: DataFrame, epoch: int) -> None:
-        merge_batch(spark, store_dir, df, epoch + 1, aggregates)
+        merge_matches(spark, store_dir, df, epoch + 1, aggregates)
 
     run_available(raw_stream(spark, source_dir, "raw_matches", files_per_batch), batch, checkpoint)
 
@@ -135,7 +86,7 @@ def stored_matches(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def stored_aggregate(spark: SparkSession, store_dir: str, name: str, agg: Aggregate) -> DataFrame:
-    return store.read_table(spark, store_dir, name, agg.schema)
+    return read_stored_aggregate(spark, store_dir, name, agg)
 
 
 # Reference SQL: what the maintained aggregates equal once every row has arrived.

@@ -9,7 +9,8 @@ from pitchline.functions.xml import as_long, event_array
 from pitchline.operators.asof import latest_at_or_before
 from pitchline.operators.cleaning import current_matches
 from pitchline.operators.selection import rows_at_extreme_fraction
-from pitchline.plans.curated import build_match, merge_match_versions, current_from_batch
+from pitchline.plans.curated import build_match
+from pitchline.plans.match_store import merge_matches, read_stored_matches
 from pitchline.plans.players import variation_by_player
 from pitchline.schemas import AWAY_SLOTS, HOME_SLOTS, RAW_SCHEMAS
 from pitchline.sources import store
@@ -43,11 +44,13 @@ def test_copies_and_corrections(spark):
     assert {r.match_id: r.result for r in narrowed.collect()}[60] is None
 
 
-def test_upsert_keeps_the_newest_version(spark):
-    old = current_from_batch(matches_df(spark, [raw_match(9, 70, 1, 0)]))
-    late = current_from_batch(matches_df(spark, [raw_match(3, 70, 0, 0)]))
-    merged = merge_match_versions(old, late).collect()
-    assert [(r.source_id, r.home_goals) for r in merged] == [(9, 1)]
+def test_upsert_keeps_the_newest_version(spark, tmp_path):
+    base = str(tmp_path / "matches")
+    merge_matches(spark, base, matches_df(spark, [raw_match(9, 70, 1, 0), raw_match(4, 80, 2, 2)]), buckets=4)
+    merge_matches(spark, base, matches_df(spark, [raw_match(3, 70, 0, 0), raw_match(11, 90, 0, 1)]), buckets=4)
+    merge_matches(spark, base, matches_df(spark, [raw_match(3, 70, 0, 0), raw_match(11, 90, 0, 1)]), buckets=4)
+    got = {r.match_id: (r.home_goals, r.away_goals) for r in read_stored_matches(spark, base).collect()}
+    assert got == {70: (1, 0), 80: (2, 2), 90: (0, 1)}
 
 
 def test_xml_events_tolerate_layout_and_junk(spark):
