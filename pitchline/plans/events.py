@@ -74,6 +74,20 @@ def goal_minute_distribution(spark: SparkSession, root: str) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("goals"))
 
 
+def team_discipline(spark: SparkSession, root: str) -> DataFrame:
+    """Yellow and red cards per team, league and season, from the card events
+    of each match's latest row; the team is the one the event names."""
+    latest = latest_match_rows(read_raw(spark, root, "raw_matches"), ("card", "league_id", "season")) \
+        .where(F.col("card").isNotNull())
+    ev = explode_events(latest, "card", CARD_FIELDS, ("league_id", "season"))
+    ev = ev.select("match_id", "league_id", "season", as_long(F.col("_e.team")).alias("team_id"),
+                   F.col("_e.color").alias("color")).where(F.col("team_id").isNotNull())
+    return ev.groupBy("league_id", "season", "team_id").agg(
+        F.count_if(F.col("color") == "y").alias("yellow_cards"),
+        F.count_if(F.col("color") == "r").alias("red_cards"),
+        F.count_distinct("match_id").alias("matches_carded"))
+
+
 def goal_xml_score_check(spark: SparkSession, root: str) -> DataFrame:
     """Current complete matches whose goal events disagree with the score.
 
@@ -143,3 +157,9 @@ c AS (SELECT m.match_api_id AS match_id, m.home_team_goal AS home_goals, m.away_
       FROM current_matches m LEFT JOIN ev e ON e.match_id = m.match_api_id
       GROUP BY 1, 2, 3)
 SELECT * FROM c WHERE xml_home <> home_goals OR xml_away <> away_goals""")
+
+TEAM_DISCIPLINE_SQL = ("WITH " + LATEST_MATCH_ROWS_CTE + ",\n"
+                       + _events_cte("latest_match_rows", "card", CARD_FIELDS, "ev") + """
+SELECT league_id, season, TRY_CAST(x_team AS BIGINT) AS team_id, count_if(x_color = 'y') AS yellow_cards,
+       count_if(x_color = 'r') AS red_cards, count(DISTINCT match_id) AS matches_carded
+FROM ev WHERE TRY_CAST(x_team AS BIGINT) IS NOT NULL GROUP BY 1, 2, 3""")

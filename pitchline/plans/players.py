@@ -22,7 +22,6 @@ from pitchline.operators.cleaning import complete_snapshots, current_matches, la
 from pitchline.operators.reshape import lineup_slots
 from pitchline.operators.selection import rows_at_extreme_fraction
 from pitchline.plans.curated import (
-    CURATED_MATCH_CTE,
     CURATED_PLAYER_ATTRIBUTE_CTE,
     CURATED_PLAYER_CTE,
     CURATED_ROSTER_CTE,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pitchline.operators.cleaning import current_matches
 from pitchline.operators.reshape import lineup_slots
-from pitchline.plans.curated import CURATED_PLAYER_ATTRIBUTE_CTE, curated_player_attribute
+from pitchline.plans.curated import curated_player_attribute
 from pitchline.schemas import AWAY_SLOTS, HOME_SLOTS
 from pitchline.sources.raw import read_raw
 
@@ -46,7 +46,3 @@ def approx_heavy_players(spark: SparkSession, root: str, threshold: float = 0.00
     per = a.groupBy(F.col("player_api_id").alias("player_id")).agg(F.count(F.lit(1)).alias("n"))
     shares = spark.sql("SELECT player_id, n / (SELECT count(*) FROM {a}) AS approx_share FROM {p}", a=a, p=per)
     return shares.where(F.col("approx_share") >= threshold)
-
-
-APPROX_POTENTIAL_QUANTILES_COUNTS_SQL = ("WITH " + CURATED_PLAYER_ATTRIBUTE_CTE + """
-SELECT CAST(year(snapshot_ts) AS INTEGER) AS year, count(*) AS snapshots FROM curated_player_attribute GROUP BY 1""")

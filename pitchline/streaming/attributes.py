@@ -10,7 +10,6 @@ nothing; a repeated row ties on (date, id) and changes nothing either.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from pitchline.operators.cleaning import latest_by
