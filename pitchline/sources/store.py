@@ -40,8 +40,13 @@ def committed_versions(spark: SparkSession, base: str) -> list[int]:
 
 
 def latest_version(spark: SparkSession, base: str, before: int | None = None) -> int | None:
-    vs = [v for v in committed_versions(spark, base) if before is None or v < before]
-    return vs[-1] if vs else None
+    """The newest committed version (below ``before``).  Versions are checked
+    from the newest down, so the cost does not grow with the store's history."""
+    names = [n for n in fs.list_dirs(spark, base) if n.startswith("v=")]
+    for v in sorted((int(n[2:]) for n in names), reverse=True):
+        if (before is None or v < before) and fs.exists(spark, f"{_vdir(base, v)}/{MARKER}"):
+            return v
+    return None
 
 
 def manifest(spark: SparkSession, base: str, version: int | None) -> dict:
