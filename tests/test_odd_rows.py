@@ -125,3 +125,15 @@ def test_exact_variance_ties(spark):
 def test_current_matches_narrow_projection(spark):
     df = current_matches(matches_df(spark, [raw_match(1, 50, 1, 0)]), ("season",))
     assert df.columns == ["match_api_id", "id", "season"]
+
+
+def test_replayed_batch_is_idempotent(spark, tmp_path):
+    base = str(tmp_path / "replay")
+    first = matches_df(spark, [raw_match(1, 10, 1, 0), raw_match(2, 20, 0, 0)])
+    second = matches_df(spark, [raw_match(5, 10, 2, 0), raw_match(6, 30, 0, 3)])
+    merge_matches(spark, base, first, version=1, buckets=4)
+    merge_matches(spark, base, second, version=2, buckets=4)
+    once = sorted(tuple(r) for r in read_stored_matches(spark, base).collect())
+    merge_matches(spark, base, second, version=2, buckets=4)   # the same epoch delivered again
+    assert sorted(tuple(r) for r in read_stored_matches(spark, base).collect()) == once
+    assert {r[0]: r[7] for r in once} == {10: 2, 20: 0, 30: 0}
