@@ -63,6 +63,9 @@ def complete_snapshots(raw_attributes: DataFrame, columns: Sequence[str]) -> Dat
 
     Copies of a snapshot are equal in every column, so a distinct over the
     projection that includes ``id`` removes them with a plain hash aggregate.
+    Its shuffle is keyed by the whole row, so a player holding a large share
+    of the snapshots is spread over many tasks; per-player aggregation then
+    runs on de-duplicated rows with its own partial (map-side) step.
     """
     keep = list(dict.fromkeys(["id", *columns]))
     return complete_rows(raw_attributes).select(*keep).distinct()

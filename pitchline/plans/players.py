@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pitchline.config import DEFAULT_LEAGUE, SEASONS_A, SEASONS_AB
 from pitchline.functions.fractions import sample_variance_parts
 from pitchline.operators.asof import latest_at_or_before
-from pitchline.operators.cleaning import complete_snapshots, current_matches, latest_by
+from pitchline.operators.cleaning import complete_rows, current_matches, latest_by
 from pitchline.operators.reshape import lineup_slots
 from pitchline.operators.selection import rows_at_extreme_fraction
 from pitchline.plans.curated import (
@@ -187,7 +187,9 @@ SNAPSHOT_VALUES = ("overall_rating", "potential", "sprint_speed", "shot_power")
 
 def latest_snapshots(raw_attributes: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Per player the complete snapshot with the greatest date (then id) up to ``as_of``."""
-    s = complete_snapshots(raw_attributes, ("player_api_id", "date", *SNAPSHOT_VALUES))
+    # Delivered copies are equal in every column, and one row per player is
+    # kept anyway, so no separate de-duplication shuffle is needed.
+    s = complete_rows(raw_attributes).select("id", "player_api_id", "date", *SNAPSHOT_VALUES)
     if as_of is not None:
         s = s.where(F.col("date") <= F.lit(as_of).cast("timestamp_ntz"))
     s = latest_by(s, "player_api_id", ("date", "id"))
@@ -215,8 +217,8 @@ def squad_rating_at_match(spark: SparkSession, root: str) -> DataFrame:
                         ("date", "home_team_api_id", "away_team_api_id", *HOME_SLOTS, *AWAY_SLOTS))
     slots = lineup_slots(m.withColumnRenamed("match_api_id", "match_id")
                           .withColumnRenamed("date", "ts"), ("match_id", "ts"))
-    snaps = complete_snapshots(read_raw(spark, root, "raw_player_attributes"),
-                               ("player_api_id", "date", "potential")) \
+    # Copies need no removal here: the lookup keeps one snapshot per player and instant.
+    snaps = complete_rows(read_raw(spark, root, "raw_player_attributes")) \
         .select(F.col("player_api_id").alias("player_id"), F.col("date").alias("ts"), "id", "potential")
     rated = latest_at_or_before(slots, snaps, ("potential",))
     return rated.groupBy("match_id", "side", "team_id").agg(
