@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchline.config import DEFAULT_LEAGUE, DRAW, HOME_LOSS, HOME_WIN, SEASONS_A, SEASONS_B
 from pitchline.operators.reshape import sides
+from pitchline.operators.rolling import trailing_sums
 from pitchline.operators.selection import rows_at_extreme
 from pitchline.plans.curated import (
     CURATED_MATCH_CTE,
@@ -214,16 +215,17 @@ def head_to_head(spark: SparkSession, root: str) -> DataFrame:
 
 
 def team_form_rolling(spark: SparkSession, root: str, window: int = 5) -> DataFrame:
-    """Wins and goals over each team's current and previous four matches."""
-    s = sides(build_match(read_raw(spark, root, "raw_matches")))
-    w = Window.partitionBy("team_id").orderBy("match_ts", "match_id") \
-              .rowsBetween(-(window - 1), Window.currentRow)
-    return s.select(
-        "team_id", "match_id", "match_ts",
-        F.count(F.lit(1)).over(w).cast("int").alias("window_matches"),
-        F.sum("won").over(w).cast("bigint").alias("window_wins"),
-        F.sum("goals_for").over(w).alias("window_goals"),
-    )
+    """Wins and goals over each team's current and previous four matches.
+
+    Windows run per team and year with the previous matches carried in, so a
+    team with a very long history is not windowed in a single task.
+    """
+    s = sides(build_match(read_raw(spark, root, "raw_matches"))) \
+        .select("team_id", "match_id", "match_ts", "won", "goals_for")
+    r = trailing_sums(s, "team_id", ("match_ts", "match_id"), window,
+                      {"window_wins": "won", "window_goals": "goals_for"}, "window_matches")
+    return r.select("team_id", "match_id", "match_ts", F.col("window_matches").cast("int"),
+                    F.col("window_wins").cast("bigint"), F.col("window_goals").cast("bigint"))
 
 
 def teams_in_two_leagues(spark: SparkSession, root: str) -> DataFrame:

@@ -137,3 +137,22 @@ def test_replayed_batch_is_idempotent(spark, tmp_path):
     merge_matches(spark, base, second, version=2, buckets=4)   # the same epoch delivered again
     assert sorted(tuple(r) for r in read_stored_matches(spark, base).collect()) == once
     assert {r[0]: r[7] for r in once} == {10: 2, 20: 0, 30: 0}
+
+
+def test_trailing_window_reaches_across_short_years(spark):
+    from pitchline.operators.rolling import trailing_sums
+
+    # Made-up history: key 1 has a year with a single match between busier years.
+    dates = [datetime(2010, 3, d) for d in (1, 2, 3, 4, 5)] + [datetime(2011, 6, 1)] + \
+            [datetime(2012, 1, d) for d in (1, 2, 3)] + [datetime(2015, 5, 5)]
+    rows = [(1, i, ts, i % 2, i) for i, ts in enumerate(dates)] + [(2, 100, datetime(2011, 1, 1), 1, 7)]
+    df = spark.createDataFrame(rows, "k bigint, mid bigint, ts timestamp_ntz, w bigint, g bigint")
+    got = {r.mid: (r.n, r.ws, r.gs) for r in trailing_sums(df, "k", ("ts", "mid"), 5,
+                                                            {"ws": "w", "gs": "g"}, "n").collect()}
+    expected = {}
+    for k in (1, 2):
+        hist = sorted([r for r in rows if r[0] == k], key=lambda r: (r[2], r[1]))
+        for i, r in enumerate(hist):
+            win = hist[max(0, i - 4): i + 1]
+            expected[r[1]] = (len(win), sum(x[3] for x in win), sum(x[4] for x in win))
+    assert got == expected
