@@ -40,3 +40,24 @@ def trailing_sums(df: DataFrame, key: str, order: Sequence[str], size: int,
     out = rows.select("*", F.count(F.lit(1)).over(w).alias(count_name),
                       *[F.sum(c).over(w).alias(name) for name, c in sums.items()])
     return out.where(~F.col("_carry")).drop("_carry", "_y")
+
+
+def with_previous(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Add ``prev_<col>`` for each of ``cols``: the value in the key's previous
+    row by ``order`` (first column a timestamp), null for the key's first row.
+
+    Rows are ordered per (key, year); the first row of a year takes its
+    predecessor from the last row of the key's latest earlier year.
+    """
+    fields = list(dict.fromkeys([key, *order, *cols]))
+    d = df.withColumn("_y", F.year(F.col(order[0])))
+    asc = [F.col(c) for c in order]
+    last = d.withColumn("_rd", F.row_number().over(
+        Window.partitionBy(key, "_y").orderBy(*[F.col(c).desc() for c in order]))).where(F.col("_rd") == 1)
+    carry = last.select("_y", F.lag(F.struct(*[F.col(c) for c in fields])).over(
+        Window.partitionBy(key).orderBy("_y")).alias("_p")).where(F.col("_p").isNotNull()) \
+        .select("_y", "_p.*").withColumn("_carry", F.lit(True))
+    rows = d.select(*fields, "_y", F.lit(False).alias("_carry")).unionByName(carry)
+    w = Window.partitionBy(key, "_y").orderBy(*asc)
+    out = rows.select("*", *[F.lag(c).over(w).alias(f"prev_{c}") for c in cols])
+    return out.where(~F.col("_carry")).drop("_carry", "_y")

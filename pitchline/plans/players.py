@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchline.config import DEFAULT_LEAGUE, SEASONS_A, SEASONS_AB
@@ -20,6 +20,7 @@ from pitchline.functions.fractions import sample_variance_parts
 from pitchline.operators.asof import latest_at_or_before
 from pitchline.operators.cleaning import complete_rows, current_matches, latest_by
 from pitchline.operators.reshape import lineup_slots
+from pitchline.operators.rolling import with_previous
 from pitchline.operators.selection import rows_at_extreme_fraction
 from pitchline.plans.curated import (
     CURATED_PLAYER_ATTRIBUTE_CTE,
@@ -244,15 +245,17 @@ def player_appearances(spark: SparkSession, root: str) -> DataFrame:
 
 
 def player_transfers(spark: SparkSession, root: str) -> DataFrame:
-    """Each change of team between consecutive starts of a player."""
+    """Each change of team between consecutive starts of a player.
+
+    Consecutive starts are paired per player and year, with the previous
+    year's last start carried in, so a long career is not one task.
+    """
     s = _starts(spark, root).select("player_id", "team_id", "match_api_id", "date",
                                     (F.col("side") == "away").cast("int").alias("_side")).distinct()
-    w = Window.partitionBy("player_id").orderBy("date", "match_api_id", "_side")
-    s = s.withColumn("from_team", F.lag("team_id").over(w)) \
-         .withColumn("last_from_ts", F.lag("date").over(w))
-    return s.where(F.col("from_team").isNotNull() & (F.col("from_team") != F.col("team_id"))).select(
-        "player_id", "from_team", F.col("team_id").alias("to_team"), "last_from_ts",
-        F.col("date").alias("first_to_ts"))
+    s = with_previous(s, "player_id", ("date", "match_api_id", "_side"), ("team_id", "date"))
+    return s.where(F.col("prev_team_id").isNotNull() & (F.col("prev_team_id") != F.col("team_id"))).select(
+        "player_id", F.col("prev_team_id").alias("from_team"), F.col("team_id").alias("to_team"),
+        F.col("prev_date").alias("last_from_ts"), F.col("date").alias("first_to_ts"))
 
 
 def namesake_players(spark: SparkSession, root: str) -> DataFrame:
