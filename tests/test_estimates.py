@@ -2,6 +2,7 @@
 ratings, checked against brute-force answers computed from the same tables."""
 
 import numpy as np
+import pytest
 import pandas as pd
 
 from pitchline.plans import network, sketches
@@ -64,3 +65,21 @@ def test_colley_ratings_solve_the_system(spark, sf001):
             lhs = (2 + len(games)) * r[t] - r[opp.to_numpy()].sum()
             rhs = 1 + ((gd > 0).sum() - (gd < 0).sum()) / 2
             assert abs(lhs - rhs) < 1e-9
+
+
+def test_elo_ratings_follow_the_sequential_update(spark, sf001):
+    from pitchline.plans import ratings
+
+    got = ratings.elo_ratings(spark, sf001).toPandas().set_index(["match_id", "team_id"])
+    m = duck(sf001).execute(CURATED_MATCH_SQL).df()
+    m = m[m.home_team_id != m.away_team_id].sort_values(["season", "match_ts", "match_id"])
+    assert len(got) == 2 * len(m)
+    current = {}
+    for r in m.itertuples():
+        h, a = current.get(r.home_team_id, 1500.0), current.get(r.away_team_id, 1500.0)
+        expected = 1 / (1 + 10 ** ((a - h - 60) / 400))
+        score = {"Ganado": 1.0, "Empate": 0.5, "Perdido": 0.0}[r.result]
+        d = 20 * (score - expected)
+        current[r.home_team_id], current[r.away_team_id] = h + d, a - d
+        assert got.loc[(r.match_id, r.home_team_id), "rating_after"] == pytest.approx(h + d, abs=1e-9)
+        assert got.loc[(r.match_id, r.away_team_id), "rating_before"] == pytest.approx(a, abs=1e-9)
