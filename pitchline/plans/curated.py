@@ -25,7 +25,7 @@ from pitchline.functions.labels import result_label
 from pitchline.operators.cleaning import complete_rows, complete_snapshots, current_matches
 from pitchline.operators.reshape import lineup_slots
 from pitchline.schemas import AWAY_SLOTS, CURATED_SCHEMAS, HOME_SLOTS, MATCH_COLUMNS
-from pitchline.sources import fs
+from pitchline.sources import fs, store
 from pitchline.sources.csv import read_csv, write_csv
 from pitchline.sources.raw import raw_path, read_raw
 
@@ -172,14 +172,21 @@ def _store_for(spark: SparkSession, root: str, job: str) -> str:
     return f"{fs.checkpoint_root(spark)}/pitchline/{job}/{tag}-{digest}"
 
 
+CURATED_TABLES = ("team", "league", "match", "roster", "player", "player_attribute",
+                  "league_match", "league_team")
+_SCHEMA_OF = {"league_match": "match", "league_team": "team"}
+
+
 def write_curated_tables(spark: SparkSession, root: str, out_dir: str,
-                         league: int = DEFAULT_LEAGUE) -> dict[str, str]:
-    """Write the eight curated tables as Parquet under ``out_dir``.
+                         league: int = DEFAULT_LEAGUE) -> int:
+    """Write the eight curated tables as one new version of the store ``out_dir``.
 
     Current complete matches feed four tables, so they are computed once and
-    persisted (memory, spilling to disk) for the duration of the writes.  Each
-    write replaces earlier output; a table interrupted mid-write has no
-    ``_SUCCESS`` marker and is rewritten whole on the next run.
+    persisted (memory, spilling to disk) for the duration of the writes.  The
+    version becomes visible only after all eight tables are written (see
+    :mod:`pitchline.sources.store`): a run stopped midway leaves the previous
+    version in place, and a rerun commits a complete new one.  Returns the
+    committed version.
     """
     raw_matches = read_raw(spark, root, "raw_matches")
     m = current_matches(raw_matches, (*MATCH_FACT_COLUMNS, *HOME_SLOTS, *AWAY_SLOTS))
@@ -198,45 +205,40 @@ def write_curated_tables(spark: SparkSession, root: str, out_dir: str,
             "league_match": match.where(F.col("league_id") == league),
             "league_team": team.where(F.col("league_id") == league),
         }
-        paths = {}
-        for name, df in tables.items():
-            path = f"{out_dir}/{name}"
-            df.write.mode("overwrite").parquet(path)
-            paths[name] = path
-        fs.write_text(spark, f"{out_dir}/_COMPLETE", "\n".join(paths))
-        return paths
+        version = (store.latest_version(spark, out_dir) or 0) + 1
+        store.commit(spark, out_dir, version, tables)
+        return version
     finally:
         m.unpersist()
 
 
+def _read_curated(spark: SparkSession, out_dir: str, version: int) -> dict[str, DataFrame]:
+    return {n: store.read_table(spark, out_dir, n, CURATED_SCHEMAS[_SCHEMA_OF.get(n, n)], version)
+            for n in CURATED_TABLES}
+
+
 def build_curated_tables(spark: SparkSession, root: str, league: int = DEFAULT_LEAGUE,
                          out_dir: str | None = None) -> DataFrame:
     """Batch job: write the eight curated tables and report each one's row count,
     counted by reading the written table back."""
     out_dir = out_dir or _store_for(spark, root, f"curated-{league}")
-    paths = write_curated_tables(spark, root, out_dir, league)
+    version = write_curated_tables(spark, root, out_dir, league)
     counts = None
-    for name, path in paths.items():
-        c = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")) \
-                 .select(F.lit(name).alias("table_name"), "row_count")
+    for name, df in _read_curated(spark, out_dir, version).items():
+        c = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         counts = c if counts is None else counts.unionByName(c)
     return counts
 
 
 def curated_store(spark: SparkSession, root: str, league: int = DEFAULT_LEAGUE,
                   out_dir: str | None = None) -> dict[str, DataFrame]:
-    """The curated tables for ``root``: read them when a complete store exists,
-    otherwise build and write them first."""
+    """The curated tables for ``root``: the latest committed version of the
+    store when there is one, otherwise built and committed first."""
     out_dir = out_dir or _store_for(spark, root, f"curated-{league}")
-    if not fs.exists(spark, f"{out_dir}/_COMPLETE"):
-        write_curated_tables(spark, root, out_dir, league)
-    names = ("team", "league", "match", "roster", "player", "player_attribute",
-             "league_match", "league_team")
-    schema_of = {"league_match": "match", "league_team": "team"}
-    return {
-        n: spark.read.schema(CURATED_SCHEMAS[schema_of.get(n, n)]).parquet(f"{out_dir}/{n}")
-        for n in names
-    }
+    version = store.latest_version(spark, out_dir)
+    if version is None:
+        version = write_curated_tables(spark, root, out_dir, league)
+    return _read_curated(spark, out_dir, version)
 
 
 def league_partitioned_matches(spark: SparkSession, root: str, league: int = DEFAULT_LEAGUE,
