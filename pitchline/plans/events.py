@@ -138,7 +138,7 @@ FROM ev""")
 TOP_SCORERS_SQL = ("WITH " + LATEST_MATCH_ROWS_CTE + ",\n"
                    + _events_cte("latest_match_rows", "goal", GOAL_FIELDS, "ev") + """,
 g AS (SELECT match_id, season, x_type AS goal_type, TRY_CAST(x_player AS BIGINT) AS player_id FROM ev)
-SELECT player_id, season, count(*) AS goals, count_if(goal_type = 'p') AS penalties,
+SELECT player_id, season, count(*) AS goals, CAST(count_if(goal_type = 'p') AS BIGINT) AS penalties,
        count(DISTINCT match_id) AS matches_scored
 FROM g WHERE goal_type IN ('n', 'p') AND player_id IS NOT NULL GROUP BY 1, 2""")
 
@@ -160,6 +160,6 @@ SELECT * FROM c WHERE xml_home <> home_goals OR xml_away <> away_goals""")
 
 TEAM_DISCIPLINE_SQL = ("WITH " + LATEST_MATCH_ROWS_CTE + ",\n"
                        + _events_cte("latest_match_rows", "card", CARD_FIELDS, "ev") + """
-SELECT league_id, season, TRY_CAST(x_team AS BIGINT) AS team_id, count_if(x_color = 'y') AS yellow_cards,
-       count_if(x_color = 'r') AS red_cards, count(DISTINCT match_id) AS matches_carded
+SELECT league_id, season, TRY_CAST(x_team AS BIGINT) AS team_id, CAST(count_if(x_color = 'y') AS BIGINT) AS yellow_cards,
+       CAST(count_if(x_color = 'r') AS BIGINT) AS red_cards, count(DISTINCT match_id) AS matches_carded
 FROM ev WHERE TRY_CAST(x_team AS BIGINT) IS NOT NULL GROUP BY 1, 2, 3""")

@@ -361,10 +361,10 @@ FROM l GROUP BY 1, 2"""
 
 LINEUP_COMPLETENESS_SQL = "WITH " + LATEST_MATCH_ROWS_CTE + f"""
 SELECT league_id, season, count(*) AS matches,
-       count_if({' AND '.join(f'{c} IS NOT NULL' for c in (*HOME_SLOTS, *AWAY_SLOTS))}) AS full_lineups,
-       count_if(goal IS NOT NULL) AS with_goal_xml,
-       count_if({' AND '.join(f'"{c}" IS NOT NULL' for c in RAW_COLUMNS['raw_matches'])}) AS complete,
-       count_if({' AND '.join(f'{c} IS NOT NULL' for c in (*HOME_SLOTS, *AWAY_SLOTS))}) / count(*) AS full_share
+       CAST(count_if({' AND '.join(f'{c} IS NOT NULL' for c in (*HOME_SLOTS, *AWAY_SLOTS))}) AS BIGINT) AS full_lineups,
+       CAST(count_if(goal IS NOT NULL) AS BIGINT) AS with_goal_xml,
+       CAST(count_if({' AND '.join(f'"{c}" IS NOT NULL' for c in RAW_COLUMNS['raw_matches'])}) AS BIGINT) AS complete,
+       CAST(count_if({' AND '.join(f'{c} IS NOT NULL' for c in (*HOME_SLOTS, *AWAY_SLOTS))}) AS BIGINT) / count(*) AS full_share
 FROM latest_match_rows GROUP BY 1, 2"""
 
 MATCH_PREVIEW_SQL = """

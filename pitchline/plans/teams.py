@@ -319,16 +319,16 @@ SELECT league_id, season, team_id, count(*) AS played, CAST(sum(won) AS BIGINT)
 FROM sides GROUP BY 1, 2, 3"""
 
 HOME_ADVANTAGE_SQL = "WITH " + CURATED_MATCH_CTE + """
-SELECT league_id, season, count(*) AS matches, count_if(result = 'Ganado') AS home_wins,
-       count_if(result = 'Empate') AS draws, count_if(result = 'Perdido') AS away_wins,
-       count_if(result = 'Ganado') / count(*) AS home_win_share
+SELECT league_id, season, count(*) AS matches, CAST(count_if(result = 'Ganado') AS BIGINT) AS home_wins,
+       CAST(count_if(result = 'Empate') AS BIGINT) AS draws, CAST(count_if(result = 'Perdido') AS BIGINT) AS away_wins,
+       CAST(count_if(result = 'Ganado') AS BIGINT) / count(*) AS home_win_share
 FROM curated_match GROUP BY 1, 2"""
 
 LEAGUE_SEASON_SUMMARY_SQL = "WITH " + CURATED_MATCH_CTE + """
 SELECT league_id, season, count(*) AS matches, CAST(sum(home_goals + away_goals) AS BIGINT) AS total_goals,
        sum(home_goals + away_goals) / count(*) AS goals_per_match,
        max(home_goals + away_goals) AS max_match_goals,
-       count_if(home_goals + away_goals = 0) AS goalless
+       CAST(count_if(home_goals + away_goals = 0) AS BIGINT) AS goalless
 FROM curated_match GROUP BY 1, 2"""
 
 RESULT_COUNTS_SQL = "WITH " + CURATED_MATCH_CTE + """
@@ -339,8 +339,8 @@ p AS (SELECT least(home_team_id, away_team_id) AS team_a, greatest(home_team_id,
              CASE WHEN home_team_id < away_team_id THEN home_goals ELSE away_goals END AS ag,
              CASE WHEN home_team_id < away_team_id THEN away_goals ELSE home_goals END AS bg
       FROM curated_match WHERE home_team_id <> away_team_id)
-SELECT team_a, team_b, count(*) AS matches, count_if(ag > bg) AS team_a_wins,
-       count_if(ag < bg) AS team_b_wins, count_if(ag = bg) AS draws,
+SELECT team_a, team_b, count(*) AS matches, CAST(count_if(ag > bg) AS BIGINT) AS team_a_wins,
+       CAST(count_if(ag < bg) AS BIGINT) AS team_b_wins, CAST(count_if(ag = bg) AS BIGINT) AS draws,
        CAST(sum(ag) AS BIGINT) AS team_a_goals, CAST(sum(bg) AS BIGINT) AS team_b_goals
 FROM p GROUP BY 1, 2"""
 

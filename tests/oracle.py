@@ -48,10 +48,19 @@ def spark_rows(df) -> list[tuple]:
     return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
+DUCK_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "string": "VARCHAR",
+              "timestamp_ntz": "TIMESTAMP", "boolean": "BOOLEAN", "array<bigint>": "BIGINT[]",
+              "array<string>": "VARCHAR[]"}
+
+
 def assert_same(df, sql: str, root: str, rel: float = 1e-6) -> int:
-    """Assert the Spark DataFrame equals the SQL result as a multiset of rows."""
-    expected_pdf = duck(root).execute(sql).df()
+    """Assert the Spark DataFrame equals the SQL result as a multiset of rows,
+    with the same column names and corresponding types."""
+    relation = duck(root).sql(sql)
+    expected_pdf = relation.df()
     assert list(df.columns) == list(expected_pdf.columns), (df.columns, list(expected_pdf.columns))
+    spark_types = [DUCK_TYPES.get(f.dataType.simpleString(), f.dataType.simpleString()) for f in df.schema.fields]
+    assert spark_types == [str(t) for t in relation.types], (spark_types, relation.types)
     got = spark_rows(df)
     exp = rows_of(expected_pdf)
     assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
