@@ -6,7 +6,9 @@ snapshots are unioned and ordered in time per (player, year); a running
 year.  The value entering each year comes from a small per-(player, year)
 table of each year's final snapshot, carried across years by a second window.
 Splitting by year keeps a player with a very long history from landing in a
-single task, and snapshots are first reduced to one per player and day.
+single task, and snapshots are first reduced to one per player and instant
+(the greatest id wins), which for day-stamped snapshots bounds a player-year
+to a few hundred snapshot rows.
 """
 
 from __future__ import annotations
