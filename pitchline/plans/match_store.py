@@ -72,11 +72,10 @@ def merge_matches(spark: SparkSession, store_dir: str, raw_batch: DataFrame, ver
     aggregates = aggregates or {}
     base = store.latest_version(spark, store_dir, before=version)
     new_version = version if version is not None else (base or 0) + 1
-    bucket = F.pmod(F.xxhash64("match_id"), F.lit(buckets)).alias(store.BUCKET_COLUMN)
+    bucket = store.bucket_of("match_id", buckets)
     incoming = current_from_batch(raw_batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # The touched bucket numbers are at most ``buckets`` small integers.
-        touched = sorted(r[0] for r in incoming.select(bucket).distinct().collect())
+        touched = store.touched_buckets(incoming.select(bucket))
         stored = store.read_table(spark, store_dir, "match", STORED_MATCH_SCHEMA, base, set(touched))
         newer = newer_versions(stored, incoming).persist(StorageLevel.MEMORY_AND_DISK)
         try:

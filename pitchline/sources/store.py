@@ -88,9 +88,24 @@ def commit(spark: SparkSession, base: str, version: int, tables: dict[str, DataF
         df.write.mode("overwrite").parquet(f"{vdir}/{name}")
         entries[name] = {"whole": version}
     for name, (df, touched) in (bucketed or {}).items():
-        buckets = dict(entries.get(name, {}).get("buckets", {}))
+        buckets = {b: v for b, v in entries.get(name, {}).get("buckets", {}).items() if int(b) not in touched}
         if touched:
             df.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(f"{vdir}/{name}")
-            buckets.update({str(b): version for b in touched})
+            # A touched bucket left without rows has no folder; it is dropped.
+            written = [n.split("=", 1)[1] for n in fs.list_dirs(spark, f"{vdir}/{name}")
+                       if n.startswith(f"{BUCKET_COLUMN}=")]
+            buckets.update({b: version for b in written})
         entries[name] = {"buckets": buckets}
     fs.write_text(spark, f"{vdir}/{MARKER}", json.dumps(entries, sort_keys=True))
+
+
+def bucket_of(column: str, buckets: int):
+    """The bucket of a key column: a hash of the key modulo ``buckets``."""
+    from pyspark.sql import functions as F
+
+    return F.pmod(F.xxhash64(column), F.lit(buckets)).alias(BUCKET_COLUMN)
+
+
+def touched_buckets(df: DataFrame) -> list[int]:
+    """Bucket numbers present in ``df`` (at most the bucket count, a few small integers)."""
+    return sorted(r[0] for r in df.select(BUCKET_COLUMN).distinct().collect())

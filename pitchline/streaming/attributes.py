@@ -1,15 +1,18 @@
 """Stream of attribute snapshots: keep each player's latest complete snapshot.
 
-State is one row per player.  Each micro-batch reduces its own rows to the
-latest per player first (a partial group limit, so a player with many rows in
-the batch costs one row after the map side), then merges with the stored state
-by (date, id).  A late row with an older date loses the comparison and changes
+State is one row per player, bucketed by a hash of the player id.  Each
+micro-batch reduces its own rows to the latest per player first (a partial
+group limit, so a player with many rows in the batch costs one row after the
+map side), then merges with the stored state of the buckets it touches, by
+(date, id).  A late row with an older date loses the comparison and changes
 nothing; a repeated row ties on (date, id) and changes nothing either.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from pitchline.operators.cleaning import latest_by
@@ -28,15 +31,22 @@ def merge_latest(stored: DataFrame, batch_latest: DataFrame) -> DataFrame:
 
 
 def maintain_latest_attributes(spark: SparkSession, source_dir: str, store_dir: str, checkpoint: str,
-                               files_per_batch: int = 1) -> None:
+                               files_per_batch: int = 1, buckets: int = 32) -> None:
     """Run the snapshot stream over every file available now."""
 
     def batch(df: DataFrame, epoch: int) -> None:
         version = epoch + 1
         base = store.latest_version(spark, store_dir, before=version)
-        stored = store.read_table(spark, store_dir, "latest", LATEST_SCHEMA, base) if base else \
-            spark.createDataFrame([], LATEST_SCHEMA)
-        store.commit(spark, store_dir, version, {"latest": merge_latest(stored, latest_snapshots(df))})
+        incoming = latest_snapshots(df).select("*", store.bucket_of("player_id", buckets)) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            touched = store.touched_buckets(incoming)
+            stored = store.read_table(spark, store_dir, "latest", LATEST_SCHEMA, base, set(touched))
+            merged = merge_latest(stored, incoming.drop(store.BUCKET_COLUMN)) \
+                .select("*", store.bucket_of("player_id", buckets)).repartition(F.col(store.BUCKET_COLUMN))
+            store.commit(spark, store_dir, version, {}, {"latest": (merged, touched)}, base)
+        finally:
+            incoming.unpersist()
 
     run_available(raw_stream(spark, source_dir, "raw_player_attributes", files_per_batch), batch, checkpoint)
 

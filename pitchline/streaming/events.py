@@ -34,31 +34,40 @@ def _events_of(rows: DataFrame) -> DataFrame:
 
 
 def maintain_goal_events(spark: SparkSession, source_dir: str, store_dir: str, checkpoint: str,
-                         files_per_batch: int = 1) -> None:
-    """Run the goal-event stream over every file available now."""
+                         files_per_batch: int = 1, buckets: int = 32) -> None:
+    """Run the goal-event stream over every file available now.
+
+    Both tables are bucketed by match id; a micro-batch reads and rewrites
+    only the buckets of the matches it brings.
+    """
 
     def batch(df: DataFrame, epoch: int) -> None:
         version = epoch + 1
         base = store.latest_version(spark, store_dir, before=version)
-        versions = store.read_table(spark, store_dir, "versions", VERSIONS_SCHEMA, base) if base else \
-            spark.createDataFrame([], VERSIONS_SCHEMA)
-        events = store.read_table(spark, store_dir, "events", EVENTS_SCHEMA, base) if base else \
-            spark.createDataFrame([], EVENTS_SCHEMA)
-        latest = latest_match_rows(df, ("goal",))
-        old = versions.select("match_id", F.col("source_id").alias("_old"))
-        newer = latest.select(F.col("match_api_id").alias("match_id"), F.col("id").alias("source_id"), "goal") \
-            .join(old, "match_id", "left") \
-            .where(F.col("_old").isNull() | (F.col("source_id") > F.col("_old"))).drop("_old") \
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        latest = latest_match_rows(df, ("goal",)).select(
+            F.col("match_api_id").alias("match_id"), F.col("id").alias("source_id"), "goal",
+            store.bucket_of("match_api_id", buckets)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            touched = store.touched_buckets(latest)
+            versions = store.read_table(spark, store_dir, "versions", VERSIONS_SCHEMA, base, set(touched))
+            events = store.read_table(spark, store_dir, "events", EVENTS_SCHEMA, base, set(touched))
+            old = versions.select("match_id", F.col("source_id").alias("_old"))
+            newer = latest.drop(store.BUCKET_COLUMN).join(old, "match_id", "left") \
+                .where(F.col("_old").isNull() | (F.col("source_id") > F.col("_old"))).drop("_old")
             keys = newer.select("match_id")
             new_versions = versions.join(keys, "match_id", "left_anti") \
                 .unionByName(newer.select("match_id", "source_id"))
             new_events = events.join(keys, "match_id", "left_anti") \
                 .unionByName(_events_of(newer.withColumnRenamed("match_id", "match_api_id")))
-            store.commit(spark, store_dir, version, {"versions": new_versions, "events": new_events})
+
+            def bucketed(t: DataFrame) -> DataFrame:
+                return t.select("*", store.bucket_of("match_id", buckets)).repartition(F.col(store.BUCKET_COLUMN))
+
+            store.commit(spark, store_dir, version, {},
+                         {"versions": (bucketed(new_versions), touched), "events": (bucketed(new_events), touched)},
+                         base)
         finally:
-            newer.unpersist()
+            latest.unpersist()
 
     run_available(raw_stream(spark, source_dir, "raw_matches", files_per_batch), batch, checkpoint)
 

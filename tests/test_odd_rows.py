@@ -156,3 +156,14 @@ def test_trailing_window_reaches_across_short_years(spark):
             win = hist[max(0, i - 4): i + 1]
             expected[r[1]] = (len(win), sum(x[3] for x in win), sum(x[4] for x in win))
     assert got == expected
+
+
+def test_bucket_emptied_by_a_version_disappears(spark, tmp_path):
+    base = str(tmp_path / "buckets")
+    schema = spark.createDataFrame([], "k bigint").schema
+    first = spark.createDataFrame([(1, 0), (2, 1)], "k bigint, bucket int")
+    store.commit(spark, base, 1, {}, {"t": (first, [0, 1])})
+    emptied = spark.createDataFrame([], "k bigint, bucket int")
+    store.commit(spark, base, 2, {}, {"t": (emptied, [1])}, base_version=1)
+    assert [r.k for r in store.read_table(spark, base, "t", schema).collect()] == [1]
+    assert sorted(r.k for r in store.read_table(spark, base, "t", schema, version=1).collect()) == [1, 2]
