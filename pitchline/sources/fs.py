@@ -54,13 +54,6 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process created earlier in the same run."""
-    fs, p = _path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
