@@ -329,10 +329,12 @@ COHORT_HISTORY_SQL = _HISTORY + " SELECT * FROM cohort_history"
 
 _VARIATION = _HISTORY + """,
 potential_variation AS (
-  SELECT player_id, stddev_samp(potential) AS variation,
-         count(potential)::HUGEINT * sum(potential::HUGEINT * potential) - sum(potential)::HUGEINT * sum(potential) AS num,
-         count(potential)::HUGEINT * (count(potential) - 1) AS den
-  FROM cohort_history WHERE potential IS NOT NULL GROUP BY player_id HAVING count(potential) >= 2)"""
+  SELECT player_id, sqrt(num::DOUBLE / den::DOUBLE) AS variation, num, den FROM (
+    SELECT player_id,
+           count(potential)::HUGEINT * sum(potential::HUGEINT * potential)
+             - sum(potential)::HUGEINT * sum(potential) AS num,
+           count(potential)::HUGEINT * (count(potential) - 1) AS den
+    FROM cohort_history WHERE potential IS NOT NULL GROUP BY player_id HAVING count(potential) >= 2))"""
 
 POTENTIAL_VARIATION_SQL = _VARIATION + " SELECT player_id, variation FROM potential_variation"
 
