@@ -1,9 +1,12 @@
-"""Data-quality profiles of the raw tables.
-
-Each profile is one scan with one aggregation: every column's count lives in
-a single ``agg`` (partial per partition, merged once), and the wide result is
-unpivoted into a long ``(table, column, value)`` table.  None of them depends
-on the number of distinct keys, so they stay one-pass at any size.
+"""Data-quality profiles of the raw tables, and quick lineup views.
+
+The column profiles (null counts, types, yearly null cells) are one scan with
+one aggregation each: every column's count lives in a single ``agg`` (partial
+per partition, merged once) and the wide result is unpivoted into a long
+``(table, column, value)`` table, so they stay one pass at any size.  The key
+checks group by the candidate key; the reference check compares distinct
+referenced ids with their targets before fetching the referencing rows; the
+quarantine writes the rows the completeness rule drops to a side table.
 """
 
 from __future__ import annotations
