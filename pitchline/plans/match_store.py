@@ -28,7 +28,7 @@ from pitchline.schemas import CURATED_SCHEMAS, MATCH_COLUMNS
 from pitchline.sources import store
 
 STORED_MATCH_SCHEMA = StructType(CURATED_SCHEMAS["match"].fields + [StructField("source_id", LongType())])
-DEFAULT_BUCKETS = 32
+DEFAULT_BUCKETS = 16
 
 
 def current_from_batch(raw_batch: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def merge_latest(stored: DataFrame, batch_latest: DataFrame) -> DataFrame:
 
 
 def maintain_latest_attributes(spark: SparkSession, source_dir: str, store_dir: str, checkpoint: str,
-                               files_per_batch: int = 1, buckets: int = 32) -> None:
+                               files_per_batch: int = 1, buckets: int = 16) -> None:
     """Run the snapshot stream over every file available now."""
 
     def batch(df: DataFrame, epoch: int) -> None:

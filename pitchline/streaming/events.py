@@ -34,7 +34,7 @@ def _events_of(rows: DataFrame) -> DataFrame:
 
 
 def maintain_goal_events(spark: SparkSession, source_dir: str, store_dir: str, checkpoint: str,
-                         files_per_batch: int = 1, buckets: int = 32) -> None:
+                         files_per_batch: int = 1, buckets: int = 16) -> None:
     """Run the goal-event stream over every file available now.
 
     Both tables are bucketed by match id; a micro-batch reads and rewrites
