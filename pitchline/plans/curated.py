@@ -143,18 +143,32 @@ def curated_player_attribute(spark: SparkSession, root: str) -> DataFrame:
     return build_player_attribute(read_raw(spark, root, "raw_player_attributes"))
 
 
-def league_slice_matches(spark: SparkSession, root: str, league: int = DEFAULT_LEAGUE) -> DataFrame:
-    """Curated matches of one league.
-
-    The league filter runs after the latest version of each match is chosen,
-    so a correction that moved a match between leagues is honoured.
+def raw_matches_of(spark: SparkSession, root: str, league: int | None = None,
+                   seasons: Sequence[str] | None = None) -> DataFrame:
+    """Raw match rows of one league and/or some seasons.
+
+    Every version of a match carries the same league and season (a correction
+    changes only the score, and copies are equal), so filtering raw rows before
+    the latest version is chosen gives the same curated rows as filtering
+    after.  Filtering first lets Parquet skip row groups and shuffles only the
+    selected matches.
     """
-    return build_match(read_raw(spark, root, "raw_matches")).where(F.col("league_id") == league)
+    raw = read_raw(spark, root, "raw_matches")
+    if league is not None:
+        raw = raw.where(F.col("league_id") == league)
+    if seasons is not None:
+        raw = raw.where(F.col("season").isin(list(seasons)))
+    return raw
+
+
+def league_slice_matches(spark: SparkSession, root: str, league: int = DEFAULT_LEAGUE) -> DataFrame:
+    """Curated matches of one league."""
+    return build_match(raw_matches_of(spark, root, league))
 
 
 def league_slice_teams(spark: SparkSession, root: str, league: int = DEFAULT_LEAGUE) -> DataFrame:
     """Curated teams of one league."""
-    return curated_team(spark, root).where(F.col("league_id") == league)
+    return build_team(read_raw(spark, root, "raw_teams"), raw_matches_of(spark, root, league))
 
 
 # --------------------------------------------------------------------------

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pitchline.config import WORK_RATES
 from pitchline.operators.cleaning import current_matches, latest_match_rows
 from pitchline.operators.reshape import lineup_slots
-from pitchline.plans.curated import CURRENT_MATCHES_CTE, LATEST_MATCH_ROWS_CTE
+from pitchline.plans.curated import CURRENT_MATCHES_CTE, LATEST_MATCH_ROWS_CTE, raw_matches_of
 from pitchline.schemas import AWAY_SLOTS, HOME_SLOTS, RAW_TABLES
 from pitchline.sources import fs
 from pitchline.sources.raw import read_raw
@@ -243,8 +243,8 @@ def distinct_seasons(spark: SparkSession, root: str) -> DataFrame:
 def season_home_lineups(spark: SparkSession, root: str, season: str = "2015/2016",
                         team: int | None = None) -> DataFrame:
     """Home starting elevens of one season's current complete matches."""
-    m = current_matches(read_raw(spark, root, "raw_matches"), ("season", "home_team_api_id", *HOME_SLOTS))
-    m = m.where(F.col("season") == season)
+    m = current_matches(raw_matches_of(spark, root, seasons=[season]),
+                        ("season", "home_team_api_id", *HOME_SLOTS))
     if team is not None:
         m = m.where(F.col("home_team_api_id") == team)
     return m.select(F.col("match_api_id").alias("match_id"), F.col("home_team_api_id").alias("team_id"),
@@ -253,8 +253,8 @@ def season_home_lineups(spark: SparkSession, root: str, season: str = "2015/2016
 
 def teams_in_season(spark: SparkSession, root: str, season: str = "2015/2016") -> DataFrame:
     """Teams with at least one current complete home match in a season."""
-    m = current_matches(read_raw(spark, root, "raw_matches"), ("season", "home_team_api_id"))
-    return m.where(F.col("season") == season).select(F.col("home_team_api_id").alias("team_id")).distinct()
+    m = current_matches(raw_matches_of(spark, root, seasons=[season]), ("season", "home_team_api_id"))
+    return m.select(F.col("home_team_api_id").alias("team_id")).distinct()
 
 
 def dated_lineups(spark: SparkSession, root: str) -> DataFrame:

@@ -60,3 +60,9 @@ def test_extremes_use_a_scalar_subquery_not_a_global_window(spark, sf001):
         plan = plan_of(df)
         assert "Subquery" in plan
         assert not _global_windows(plan)
+
+
+def test_league_and_season_filters_reach_the_scan(spark, sf001):
+    plan = plan_of(teams.total_wins(spark, sf001))
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "EqualTo(league_id,3001)" in scan and "In(season" in scan
