@@ -161,6 +161,11 @@ def raw_matches_of(spark: SparkSession, root: str, league: int | None = None,
     return raw
 
 
+def season_roster(spark: SparkSession, root: str, seasons: Sequence[str]) -> DataFrame:
+    """Curated roster rows of some seasons, filtered in the raw scan."""
+    return build_roster(raw_matches_of(spark, root, seasons=seasons))
+
+
 def league_slice_matches(spark: SparkSession, root: str, league: int = DEFAULT_LEAGUE) -> DataFrame:
     """Curated matches of one league."""
     return build_match(raw_matches_of(spark, root, league))

@@ -30,8 +30,8 @@ from pitchline.plans.curated import (
     CURRENT_MATCHES_CTE,
     curated_player,
     curated_player_attribute,
-    curated_roster,
     league_slice_teams,
+    season_roster,
 )
 from pitchline.plans.teams import goals_by_team
 from pitchline.schemas import AWAY_SLOTS, HOME_SLOTS
@@ -57,7 +57,7 @@ def team_attribute_score(spark: SparkSession, root: str, league: int = DEFAULT_L
                          seasons: Sequence[str] = SEASONS_A, distinct_players: bool = False) -> DataFrame:
     """Sum of the roster's player scores per team of the league, selected seasons."""
     teams = league_slice_teams(spark, root, league).select("team_id")
-    roster = curated_roster(spark, root).where(F.col("season").isin(list(seasons))) \
+    roster = season_roster(spark, root, seasons) \
         .join(teams, "team_id", "left_semi")
     if distinct_players:
         roster = roster.select("team_id", "player_id").distinct()
@@ -103,7 +103,7 @@ def cohort_from_roster(roster: DataFrame, seasons: Sequence[str], n: int | None
 def season_cohort(spark: SparkSession, root: str, seasons: Sequence[str] = SEASONS_AB,
                   n: int = 3) -> DataFrame:
     """Players who started in exactly ``n`` distinct seasons of the list, any league."""
-    return cohort_from_roster(curated_roster(spark, root), seasons, n)
+    return cohort_from_roster(season_roster(spark, root, seasons), seasons, n)
 
 
 def cohort_history(spark: SparkSession, root: str, seasons: Sequence[str] = SEASONS_AB,

@@ -26,11 +26,11 @@ from pitchline.plans.curated import (
     CURRENT_MATCHES_CTE,
     build_match,
     curated_player,
-    curated_roster,
     curated_store,
     curated_team,
     league_slice_teams,
     raw_matches_of,
+    season_roster,
 )
 from pitchline.sources.raw import read_raw
 
@@ -111,7 +111,7 @@ def winning_team_players(spark: SparkSession, root: str, league: int = DEFAULT_L
     leaders = rows_at_extreme(
         total_wins(spark, root, league, seasons, both_sides), "wins", "max"
     ).select("team_id")
-    roster = curated_roster(spark, root).where(F.col("season").isin(list(seasons)))
+    roster = season_roster(spark, root, seasons)
     players = roster.join(leaders, "team_id", "left_semi").select("player_id").distinct()
     return players.join(curated_player(spark, root), "player_id", "inner") \
                   .select("player_id", "player_name")
