@@ -92,10 +92,11 @@ def potential_forecast(spark: SparkSession, root: str, target_year: int = 2016)
     """Forecast each player's potential at the latest snapshot of ``target_year``
     from snapshots dated before that year.
 
-    The model learns the change from one snapshot to the next on consecutive
-    pairs before ``target_year`` (windows per player and year, so no player's
-    whole history lands in one task) with a Huber-loss linear regression on the
-    last potential, its recent trend and the gap to the overall rating.
+    The forecast is the last potential plus a predicted change.  The change is
+    learned on consecutive snapshot pairs before ``target_year`` (windows per
+    player and year, so no player's whole history lands in one task) by a
+    Huber-loss linear regression on the recent trend of potential and the gap
+    between potential and overall rating.
     """
     s = _snapshots(spark, root)
     start = F.make_timestamp_ntz(F.lit(target_year), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
