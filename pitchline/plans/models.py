@@ -35,7 +35,7 @@ def _match_features(spark: SparkSession, root: str) -> DataFrame:
                                                    F.col("rated_players").alias("away_rated"))
     f = m.select("match_id", "season", "result").join(home, "match_id").join(away, "match_id")
     label = F.when(F.col("result") == HOME_WIN, 0.0).when(F.col("result") == DRAW, 1.0).otherwise(2.0)
-    # An unrated side gets the league-wide neutral value 0 difference and a flag.
+    # A side without any rated starter contributes 0 and sets the `unrated` flag.
     return f.select(
         "match_id", "season", label.alias("label"),
         F.coalesce(F.col("home_pot") - F.col("away_pot"), F.lit(0.0)).alias("pot_diff"),
