@@ -46,12 +46,16 @@ def _parse(text: Column, name: str, kind) -> Column:
     return F.when(bad, F.raise_error(msg)).otherwise(parsed).alias(name)
 
 
+PANDAS_NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "<NA>", "#N/A", "n/a", "-NaN", "-nan")
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = True,
-             timestamp_columns: tuple[str, ...] = ()) -> DataFrame:
+             timestamp_columns: tuple[str, ...] = (), null_tokens: tuple[str, ...] = ()) -> DataFrame:
     """Read header CSV with ``schema``, matching columns by header name.
 
     Declared columns come first in schema order, undeclared ones follow as
-    text.  ``multiline`` allows quoted line breaks; it reads each file in one
+    text.  ``null_tokens`` lists text values to read as null (none by default,
+    so text is kept exactly).  ``multiline`` allows quoted line breaks; it reads each file in one
     task, so large deliveries should arrive as many files.
     """
     reader = (spark.read.options(**_DIALECT)
@@ -64,6 +68,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, m
         return df.select(*[_parse(F.col(c).cast("string"), c, TimestampNTZType())
                            if c in timestamp_columns else F.col(c) for c in df.columns])
     raw = reader.option("inferSchema", "false").csv(path)
+    if null_tokens:
+        # Files written by tools that spell missing values as text (``NA``,
+        # ``NULL`` ...) are normalised before parsing; ``PANDAS_NULL_TOKENS``
+        # lists the spellings pandas reads as missing.
+        raw = raw.select(*[F.when(F.col(c).isin(list(null_tokens)), F.lit(None)).otherwise(F.col(c)).alias(c)
+                           for c in raw.columns])
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"{path}: header lacks declared columns {missing}")
