@@ -146,8 +146,9 @@ def incomplete_row_quarantine(spark: SparkSession, root: str, out_dir: str | Non
     frames = []
     for t in CLEANED_TABLES:
         path = f"{out_dir}/{t}"
-        incomplete_rows(read_raw(spark, root, t), t).write.mode("overwrite").parquet(path)
-        q = spark.read.parquet(path)
+        rows = incomplete_rows(read_raw(spark, root, t), t)
+        rows.write.mode("overwrite").parquet(path)
+        q = spark.read.schema(rows.schema).parquet(path)
         names = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in q.columns]),
                          lambda x: x.isNotNull())
         frames.append(q.select(F.lit(t).alias("table_name"), F.col("id").alias("row_id"),
