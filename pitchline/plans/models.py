@@ -24,6 +24,8 @@ from pitchline.sources import fs
 from pitchline.sources.raw import read_raw
 
 LABELS = (HOME_WIN, DRAW, HOME_LOSS)
+RESULT_SCHEMA = "match_id bigint, predicted string, p_home double, p_draw double, p_away double"
+FORECAST_SCHEMA = "player_id bigint, target_ts timestamp_ntz, forecast double"
 
 
 def _match_features(spark: SparkSession, root: str) -> DataFrame:
@@ -34,10 +36,13 @@ def _match_features(spark: SparkSession, root: str) -> DataFrame:
     away = r.where(F.col("side") == "away").select("match_id", F.col("avg_potential").alias("away_pot"),
                                                    F.col("rated_players").alias("away_rated"))
     f = m.select("match_id", "season", "result").join(home, "match_id").join(away, "match_id")
-    label = F.when(F.col("result") == HOME_WIN, 0.0).when(F.col("result") == DRAW, 1.0).otherwise(2.0)
+    # Declared as a three-valued label so the model always has three classes,
+    # even when a training set lacks one of them.
+    label = F.when(F.col("result") == HOME_WIN, 0.0).when(F.col("result") == DRAW, 1.0).otherwise(2.0) \
+        .alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(LABELS), "name": "label"}})
     # A side without any rated starter contributes 0 and sets the `unrated` flag.
     return f.select(
-        "match_id", "season", label.alias("label"),
+        "match_id", "season", label,
         F.coalesce(F.col("home_pot") - F.col("away_pot"), F.lit(0.0)).alias("pot_diff"),
         F.coalesce(F.col("home_pot"), F.lit(0.0)).alias("home_pot"),
         F.coalesce(F.col("away_pot"), F.lit(0.0)).alias("away_pot"),
@@ -56,6 +61,8 @@ def result_prediction_model(spark: SparkSession, root: str, last_training_season
                                 outputCol="features")
     train = assembler.transform(f.where(F.col("season") <= last_training_season))
     test = assembler.transform(f.where(F.col("season") > last_training_season))
+    if train.isEmpty():
+        return spark.createDataFrame([], RESULT_SCHEMA)
     model = LogisticRegression(family="multinomial", maxIter=100, regParam=0.001,
                                standardization=True).fit(train)
     p = vector_to_array(F.col("probability"))
@@ -105,6 +112,8 @@ def potential_forecast(spark: SparkSession, root: str, target_year: int = 2016)
     pairs = _forecast_features(_lagged(before, w)).where(F.col("prev_pot").isNotNull())
     pairs = pairs.select("trend", "headroom", (F.col("potential") - F.col("prev_pot")).cast("double").alias("label"))
     assembler = VectorAssembler(inputCols=["trend", "headroom"], outputCol="features")
+    if pairs.isEmpty():
+        return spark.createDataFrame([], FORECAST_SCHEMA)
     model = LinearRegression(loss="huber", regParam=0.0, maxIter=50).fit(assembler.transform(pairs))
 
     target = s.where(F.year("date") == target_year)
