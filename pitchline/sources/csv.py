@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType, TimestampNTZType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructType, TimestampNTZType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
@@ -39,6 +39,12 @@ def _parse(text: Column, name: str, kind) -> Column:
         return text.alias(name)
     if isinstance(kind, TimestampNTZType):
         parsed = F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT)).cast("timestamp_ntz")
+    elif isinstance(kind, (LongType, IntegerType)):
+        # Whole numbers written with a zero fraction ("101.0", as tools that
+        # store integers with gaps as floats write them) are accepted.
+        exact = text.try_cast("decimal(38,9)")
+        whole = F.when(exact == F.floor(exact), exact.try_cast(kind))
+        parsed = F.coalesce(text.try_cast(kind), whole)
     else:
         parsed = text.try_cast(kind)
     bad = text.isNotNull() & parsed.isNull()

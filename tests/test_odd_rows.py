@@ -181,3 +181,17 @@ def test_csv_null_tokens_are_opt_in(spark, tmp_path):
     assert got == sorted([(1, None, "x"), (None, 2, None)], key=str)
     with pytest.raises(Exception, match="cannot parse"):
         read_csv(spark, path, schema).collect()
+
+
+def test_csv_whole_numbers_with_zero_fraction(spark, tmp_path):
+    path = str(tmp_path / "floats")
+    # Made-up delivery where integer ids were written as floats.
+    spark.createDataFrame([("101.0", "a"), ("7", "b"), (None, "c")], "id string, tag string") \
+        .write.option("header", "true").csv(path)
+    schema = spark.createDataFrame([], "id bigint, tag string").schema
+    got = {r.tag: r.id for r in read_csv(spark, path, schema).collect()}
+    assert got == {"a": 101, "b": 7, "c": None}
+    bad = str(tmp_path / "fraction")
+    spark.createDataFrame([("101.5",)], "id string").write.option("header", "true").csv(bad)
+    with pytest.raises(Exception, match="cannot parse"):
+        read_csv(spark, bad, spark.createDataFrame([], "id bigint").schema).collect()
