@@ -195,3 +195,16 @@ def test_csv_whole_numbers_with_zero_fraction(spark, tmp_path):
     spark.createDataFrame([("101.5",)], "id string").write.option("header", "true").csv(bad)
     with pytest.raises(Exception, match="cannot parse"):
         read_csv(spark, bad, spark.createDataFrame([], "id bigint").schema).collect()
+
+
+def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    from pitchline.sources import fs
+
+    base = str(tmp_path / "touched")
+    many = matches_df(spark, [raw_match(i, 100 + i, 1, 0) for i in range(1, 41)])
+    merge_matches(spark, base, many, buckets=8)
+    merge_matches(spark, base, matches_df(spark, [raw_match(99, 105, 2, 2)]), buckets=8)
+    written = [n for n in fs.list_dirs(spark, f"{base}/v=0000000002/match") if n.startswith("bucket=")]
+    assert len(written) == 1
+    got = {r.match_id: r.home_goals for r in read_stored_matches(spark, base).collect()}
+    assert len(got) == 40 and got[105] == 2
