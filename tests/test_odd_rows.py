@@ -97,7 +97,8 @@ def test_uncommitted_version_is_invisible(spark, tmp_path):
     store.commit(spark, base, 1, {"t": spark.createDataFrame([(1,)], "a bigint")})
     spark.createDataFrame([(2,)], "a bigint").write.parquet(f"{base}/v=0000000002/t")  # no marker
     assert store.latest_version(spark, base) == 1
-    assert [r.a for r in store.read_table(spark, base, "t", spark.createDataFrame([], "a bigint").schema).collect()] == [1]
+    schema = spark.createDataFrame([], "a bigint").schema
+    assert [r.a for r in store.read_table(spark, base, "t", schema).collect()] == [1]
 
 
 def test_as_of_lookup_ties_and_year_boundaries(spark):
