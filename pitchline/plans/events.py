@@ -74,6 +74,20 @@ def goal_minute_distribution(spark: SparkSession, root: str) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("goals"))
 
 
+def card_minute_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Yellow and red cards per league and fifteen-minute period, from the card
+    events of each match's latest row; events without a minute of 1 or more
+    are left out."""
+    latest = latest_match_rows(read_raw(spark, root, "raw_matches"), ("card", "league_id")) \
+        .where(F.col("card").isNotNull())
+    ev = explode_events(latest, "card", CARD_FIELDS, ("league_id",)) \
+        .select("league_id", as_long(F.col("_e.minute")).alias("minute"), F.col("_e.color").alias("color")) \
+        .where(F.col("minute").isNotNull() & (F.col("minute") >= 1))
+    return ev.groupBy("league_id", goal_period(F.col("minute")).alias("period")).agg(
+        F.count_if(F.col("color") == "y").alias("yellow_cards"),
+        F.count_if(F.col("color") == "r").alias("red_cards"))
+
+
 def team_discipline(spark: SparkSession, root: str) -> DataFrame:
     """Yellow and red cards per team, league and season, from the card events
     of each match's latest row; the team is the one the event names."""
@@ -163,3 +177,10 @@ TEAM_DISCIPLINE_SQL = ("WITH " + LATEST_MATCH_ROWS_CTE + ",\n"
 SELECT league_id, season, TRY_CAST(x_team AS BIGINT) AS team_id, CAST(count_if(x_color = 'y') AS BIGINT) AS yellow_cards,
        CAST(count_if(x_color = 'r') AS BIGINT) AS red_cards, count(DISTINCT match_id) AS matches_carded
 FROM ev WHERE TRY_CAST(x_team AS BIGINT) IS NOT NULL GROUP BY 1, 2, 3""")
+
+CARD_MINUTE_DISTRIBUTION_SQL = ("WITH " + LATEST_MATCH_ROWS_CTE + ",\n"
+                                + _events_cte("latest_match_rows", "card", CARD_FIELDS, "ev") + """,
+c AS (SELECT league_id, TRY_CAST(x_minute AS BIGINT) AS minute, x_color AS color FROM ev)
+SELECT league_id, CAST(CASE WHEN minute > 90 THEN 7 ELSE (minute - 1) // 15 + 1 END AS INTEGER) AS period,
+       CAST(count_if(color = 'y') AS BIGINT) AS yellow_cards, CAST(count_if(color = 'r') AS BIGINT) AS red_cards
+FROM c WHERE minute >= 1 GROUP BY 1, 2""")

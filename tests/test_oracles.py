@@ -22,7 +22,7 @@ CASES = [
                    "latest_player_attributes", "player_attribute_trend", "squad_rating_at_match",
                    "player_appearances", "player_transfers", "namesake_players"]),
         (events, ["goal_events", "card_events", "top_scorers", "goal_minute_distribution",
-                  "goal_xml_score_check", "team_discipline"]),
+                  "goal_xml_score_check", "team_discipline", "card_minute_distribution"]),
         (quality, ["raw_null_profile", "key_null_audit", "table_profile", "null_cells_by_year",
                    "null_counts_by_year", "cleanest_season_window", "snapshot_date_coverage",
                    "incomplete_row_quarantine", "orphan_references", "duplicate_key_report",
