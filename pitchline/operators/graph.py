@@ -1,13 +1,13 @@
-"""Connected components of a bipartite graph by min-label propagation.
-
-Teams and players form a bipartite graph (a player links every team they
-started for).  Each round a right node takes the smallest label among its left
-nodes and a left node the smallest among its right nodes; both steps are
-grouped aggregations, so no pair of left nodes is ever materialised and a
-right node linked to many left nodes costs one row per link.  Each round's
-labels are checkpointed to the shared checkpoint folder, which keeps the plan
-short and lets a lost executor's work be re-read instead of recomputed.
-Iteration stops when no label changes (at most the graph's diameter rounds).
+"""Connected components by alternating star contraction.
+
+Links are kept as (greater id, smaller id).  Each round first points every
+link's greater end at the smallest neighbour of its smaller end, then links all
+smaller neighbours of a node to their minimum.  Both steps are one grouped
+minimum and one join, so a hub's links are never gathered in one task and no
+pair of neighbours is materialised.  Distances to the component's smallest id
+shrink by a constant factor a round, so long chains need few rounds; the loop
+ends when a round changes nothing.  Every round is checkpointed to the shared
+checkpoint folder, which keeps plans short and survives lost executors.
 """
 
 from __future__ import annotations
@@ -18,18 +18,39 @@ from pyspark.sql import functions as F
 from pitchline.sources import fs
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 1000) -> DataFrame:
-    """``left, component_id``: the component id is the smallest ``left`` id
-    reachable through shared ``right`` nodes."""
+def _links(a, b) -> tuple:
+    return F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")
+
+
+def _signature(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo")),
+                           F.sum(F.xxhash64("lo", "hi").cast("decimal(20,0)"))).first())
+
+
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """``node, component_id`` for every node of ``edges``; the component id is
+    the smallest node id reachable.  Self-links keep their node as a component
+    of its own; links with a null end are ignored."""
     fs.ensure_checkpoint_dir(edges.sparkSession)
-    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().checkpoint()
-    labels = e.select("l").distinct().withColumn("label", F.col("l")).checkpoint()
-    for _ in range(max_rounds):
-        right_label = e.join(labels, "l").groupBy("r").agg(F.min("label").alias("rl"))
-        new = e.join(right_label, "r").groupBy("l").agg(F.min("rl").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "l") \
-                     .where(F.col("label") < F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.select(F.col("l").alias(left), F.col("label").alias("component_id"))
+    ends = edges.where(F.col(a).isNotNull() & F.col(b).isNotNull()).select(*_links(F.col(a), F.col(b)))
+    links = ends.distinct().checkpoint()
+    before = None
+    while (now := _signature(links)) != before:
+        before = now
+        lowest = links.groupBy(F.col("hi").alias("lo")).agg(F.min("lo").alias("low"))
+        links = links.join(lowest, "lo", "left") \
+                     .select("hi", F.coalesce("low", "lo").alias("lo")).distinct()
+        lowest = links.groupBy("hi").agg(F.min("lo").alias("low"))
+        links = links.join(lowest, "hi").select(F.explode(F.array(
+            F.struct(*_links(F.col("lo"), F.col("low"))), F.struct(*_links(F.col("hi"), F.col("low"))))).alias("e"))
+        links = links.select("e.*").distinct().checkpoint()
+    return links.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("component_id"))
+
+
+def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """``left, component_id``: the component id is the smallest ``left`` id
+    reachable through shared ``right`` nodes.  Each right node links its left
+    nodes to the smallest of them, so it costs one row per link."""
+    first = edges.groupBy(right).agg(F.min(left).alias("_first"))
+    comp = connected_components(edges.join(first, right), left, "_first")
+    return comp.withColumnRenamed("node", left)
