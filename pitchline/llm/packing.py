@@ -32,14 +32,21 @@ GROUP, GROUP_WITH_IDS = 16384, 2048
 class WordTokens(dict):
     """Token ids (little-endian 32-bit) of words between white space, remembered.
 
-    For tokenizers that drop white space and split letters and digits from
-    punctuation, a text's ids are those of its words in turn."""
+    For tokenizers that drop white space, split letters and digits from
+    punctuation and mark word ends, a text's ids are those of its words in
+    turn.  The new words of a text are encoded together."""
 
-    LIMIT = 500_000
+    LIMIT = 1_000_000
 
     def __init__(self, tokenizer: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
-        self._encode = Tokenizer.from_str(tokenizer).encode
+        coder = Tokenizer.from_str(tokenizer)
+        self._encode = coder.encode
+        self._ends = np.zeros(coder.get_vocab_size(), bool)
+        self._ends[[i for token, i in coder.get_vocab().items() if token.endswith("</w>")]] = True
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._encode(text, add_special_tokens=False).ids, "<u4")
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(".,")
@@ -48,19 +55,27 @@ class WordTokens(dict):
         elif word.isascii() and word != word.lower():
             ids = self[word.lower()]
         else:
-            ids = np.array(self._encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(self) >= self.LIMIT:
-            self.clear()
+            ids = self._ids(word).tobytes()
         self[word] = ids
         return ids
 
+    def _learn(self, words: set[str]) -> None:
+        """Encode the plain words among ``words``, each of which ends in one word-end token."""
+        stems = {w.lower() if w.isascii() else w for w in (w.rstrip(".,") for w in words)}
+        plain = [w for w in stems if w.isalpha() and w not in self]
+        ids = self._ids(" ".join(plain))
+        ends = np.flatnonzero(self._ends[ids]) + 1
+        if len(ends) == len(plain):
+            raw, starts = ids.tobytes(), [0, *(4 * ends).tolist()]
+            self.update(zip(plain, map(lambda a, b: raw[a:b], starts, starts[1:])))
+
     def text(self, text: str | None) -> bytes:
         # Only white space that every tokenizer knows splits here; the rest is left to it.
-        plain = (text or "").translate(_SPACES)
-        return b"".join([self[w] for w in plain.split(" ") if w])
-
-
-_SPACES = str.maketrans("\t\n\r", "   ")
+        words = [w for w in (text or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") if w]
+        if len(self) >= self.LIMIT:
+            self.clear()
+        self._learn({w for w in set(words) if w not in self})
+        return b"".join([self[w] for w in words])
 
 
 @lru_cache(maxsize=1)
