@@ -5,7 +5,7 @@ A sample variance of integer values is the ratio
 ratio by its greatest common divisor gives a canonical pair, so two players
 tie exactly when their reduced pairs are equal, whatever order the partial
 sums were merged in.  Euclid's algorithm runs inside one SQL ``aggregate``
-over a fixed-length sequence, which bounds the loop (a Fibonacci-bound 140
+over a fixed-length sequence, which bounds the loop (a Fibonacci-bound 190
 steps covers 38-digit operands) and keeps it in the JVM.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EXACT = "decimal(38,0)"
-_EUCLID_STEPS = 140
+_EUCLID_STEPS = 190
 
 
 def gcd(a: Column, b: Column) -> Column:

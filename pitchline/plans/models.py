@@ -112,9 +112,6 @@ def potential_forecast(spark: SparkSession, root: str, target_year: int = 2016)
     pairs = _forecast_features(_lagged(before, w)).where(F.col("prev_pot").isNotNull())
     pairs = pairs.select("trend", "headroom", (F.col("potential") - F.col("prev_pot")).cast("double").alias("label"))
     assembler = VectorAssembler(inputCols=["trend", "headroom"], outputCol="features")
-    if pairs.isEmpty():
-        return spark.createDataFrame([], FORECAST_SCHEMA)
-    model = LinearRegression(loss="huber", regParam=0.0, maxIter=50).fit(assembler.transform(pairs))
 
     target = s.where(F.year("date") == target_year)
     target = target.groupBy("player_id").agg(F.max_by(F.struct("date", "id"), F.struct("date", "id")).alias("t")) \
@@ -130,6 +127,11 @@ def potential_forecast(spark: SparkSession, root: str, target_year: int = 2016)
         (F.col("a.potential") - F.when(F.col("_n") == 2, F.col("older_pot")).otherwise(F.col("a.potential")))
         .cast("double").alias("trend"),
         (F.col("a.potential") - F.col("a.overall_rating")).cast("double").alias("headroom"))
-    scored = model.transform(assembler.transform(feats.join(target, "player_id", "inner")))
+    scored = feats.join(target, "player_id", "inner")
+    if pairs.isEmpty():  # no change to learn from: the last potential is the forecast
+        scored = scored.withColumn("prediction", F.lit(0.0))
+    else:
+        model = LinearRegression(loss="huber", regParam=0.0, maxIter=50).fit(assembler.transform(pairs))
+        scored = model.transform(assembler.transform(scored))
     return scored.select("player_id", "target_ts",
                          (F.col("last_pot") + F.col("prediction")).alias("forecast"))

@@ -174,8 +174,8 @@ def potential_range(spark: SparkSession, root: str,
                     end: datetime = datetime(2015, 12, 31, 23, 59, 59, 999999)) -> DataFrame:
     """Maximum minus minimum potential per player within a date range (inclusive)."""
     a = curated_player_attribute(spark, root).where(
-        (F.col("snapshot_ts") >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col("snapshot_ts") <= F.lit(end).cast("timestamp_ntz")))
+        (F.col("snapshot_ts") >= F.lit(str(start)).cast("timestamp_ntz"))
+        & (F.col("snapshot_ts") <= F.lit(str(end)).cast("timestamp_ntz")))
     return a.groupBy("player_id").agg(
         (F.max("potential") - F.min("potential")).alias("potential_range"),
         F.count(F.lit(1)).alias("snapshots"))
@@ -192,7 +192,7 @@ def latest_snapshots(raw_attributes: DataFrame, as_of: datetime | None = None) -
     # kept anyway, so no separate de-duplication shuffle is needed.
     s = complete_rows(raw_attributes).select("id", "player_api_id", "date", *SNAPSHOT_VALUES)
     if as_of is not None:
-        s = s.where(F.col("date") <= F.lit(as_of).cast("timestamp_ntz"))
+        s = s.where(F.col("date") <= F.lit(str(as_of)).cast("timestamp_ntz"))
     s = latest_by(s, "player_api_id", ("date", "id"))
     return s.select(F.col("player_api_id").alias("player_id"), F.col("id").alias("snapshot_id"),
                     F.col("date").alias("snapshot_ts"), *SNAPSHOT_VALUES)
