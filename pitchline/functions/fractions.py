@@ -1,12 +1,12 @@
-"""Exact rational arithmetic for tie-breaking on sample variances.
+"""Exact comparison of sample variances.
 
 A sample variance of integer values is the ratio
-``(n * sum(x^2) - sum(x)^2) / (n * (n - 1))`` of two integers.  Reducing that
-ratio by its greatest common divisor gives a canonical pair, so two players
-tie exactly when their reduced pairs are equal, whatever order the partial
-sums were merged in.  Euclid's algorithm runs inside one SQL ``aggregate``
-over a fixed-length sequence, which bounds the loop (a Fibonacci-bound 190
-steps covers 38-digit operands) and keeps it in the JVM.
+``(n * sum(x^2) - sum(x)^2) / (n * (n - 1))`` of two integers.  Its continued
+fraction (the quotients of Euclid's algorithm) is the same for equal ratios,
+whatever order the partial sums were merged in, and comparing quotients in turn
+orders ratios exactly without multiplying large numbers.  The algorithm runs
+inside one SQL ``aggregate`` over a fixed-length sequence, which keeps it in the
+JVM (by the Fibonacci bound, 190 steps cover 38-digit operands).
 """
 
 from __future__ import annotations
@@ -18,18 +18,6 @@ EXACT = "decimal(38,0)"
 _EUCLID_STEPS = 190
 
 
-def gcd(a: Column, b: Column) -> Column:
-    """Greatest common divisor of two non-negative integer columns."""
-    start = F.struct(F.abs(a.cast(EXACT)).alias("a"), F.abs(b.cast(EXACT)).alias("b"))
-
-    def step(acc, _):
-        return F.when(acc["b"] == 0, acc).otherwise(
-            F.struct(acc["b"].alias("a"), (acc["a"] % acc["b"]).cast(EXACT).alias("b"))
-        )
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_EUCLID_STEPS)), start, step)["a"]
-
-
 def sample_variance_parts(n: Column, s1: Column, s2: Column) -> tuple[Column, Column]:
     """Numerator and denominator of the sample variance from count, sum, sum of squares."""
     n = n.cast(EXACT)
@@ -38,10 +26,23 @@ def sample_variance_parts(n: Column, s1: Column, s2: Column) -> tuple[Column, Co
     return num, den
 
 
-def reduced(num: Column, den: Column) -> Column:
-    """Canonical ``struct(num, den)`` of a non-negative fraction (0 is 0/1)."""
-    g = gcd(num, den)
-    return F.when(num == 0, F.struct(F.lit(0).cast(EXACT).alias("num"),
-                                     F.lit(1).cast(EXACT).alias("den"))).otherwise(
-        F.struct((num / g).cast(EXACT).alias("num"), (den / g).cast(EXACT).alias("den"))
-    )
+def fraction_order(num: Column, den: Column) -> Column:
+    """Array that sorts like the non-negative fraction ``num / den``.
+
+    Quotients at odd places count downwards, so their sign is turned.  An
+    expansion that ends stands for an endless next quotient.
+    """
+    start = F.struct(num.cast(EXACT).alias("a"), den.cast(EXACT).alias("b"), F.lit(1).cast(EXACT).alias("sign"),
+                     F.array().cast(f"array<{EXACT}>").alias("terms"))
+    endless = F.lit("9" * 38).cast(EXACT)
+
+    def step(acc, _):
+        rest = (acc["a"] % acc["b"]).cast(EXACT)
+        term = ((acc["a"] - rest).cast(EXACT) / acc["b"]).cast(EXACT)
+        return F.when(acc["b"] == 0, acc).otherwise(
+            F.struct(acc["b"].alias("a"), rest.alias("b"), (-acc["sign"]).cast(EXACT).alias("sign"),
+                     F.concat(acc["terms"], F.array((acc["sign"] * term).cast(EXACT))).alias("terms")))
+
+    end = F.aggregate(F.sequence(F.lit(1), F.lit(_EUCLID_STEPS)), start, step,
+                      lambda acc: F.concat(acc["terms"], F.array((acc["sign"] * endless).cast(EXACT))))
+    return end

@@ -22,14 +22,6 @@ def complete_rows(df: DataFrame, required: Sequence[str] | None = None) -> DataF
     return df.dropna(how="any", subset=list(required) if required else None)
 
 
-def null_free(columns: Sequence[str]):
-    """Predicate that is true when none of ``columns`` is null."""
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & F.col(c).isNotNull()
-    return cond
-
-
 def latest_by(df: DataFrame, key: str | Sequence[str], order: Sequence = ("id",)) -> DataFrame:
     """One row per ``key``: the greatest by ``order`` (descending, in turn)."""
     keys = [key] if isinstance(key, str) else list(key)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchline.functions.fractions import reduced
+from pitchline.functions.fractions import fraction_order
 
 
 def rows_at_extreme(df: DataFrame, column: str, mode: str = "max") -> DataFrame:
@@ -26,22 +26,9 @@ def rows_at_extreme_fraction(df: DataFrame, num: str, den: str, mode: str = "max
     """Rows whose fraction ``num / den`` is extreme, ties judged exactly.
 
     A correctly rounded double is monotone in the exact value, so the exact
-    extreme lies among the rows at the extreme double.  Among those the few
-    distinct reduced fractions are compared by cross-multiplication, and the
-    rows equal to the winner are returned.
+    extreme lies among the rows at the extreme double; only those are compared
+    exactly.
     """
     d = df.withColumn("_v", F.col(num).cast("double") / F.col(den).cast("double"))
-    cand = rows_at_extreme(d, "_v", mode).withColumn("_r", reduced(F.col(num), F.col(den)))
-    fs = F.collect_set("_r")
-
-    def better(x, acc):
-        left, right = x["num"] * acc["den"], acc["num"] * x["den"]
-        return left > right if mode == "max" else left < right
-
-    pick = cand.agg(
-        F.aggregate(fs, F.element_at(fs, 1), lambda acc, x: F.when(better(x, acc), x).otherwise(acc))
-        .alias("_best")
-    )
-    # ``pick`` is a global aggregate: exactly one row, so broadcasting it is safe.
-    out = cand.join(F.broadcast(pick), F.col("_r") == F.col("_best"), "inner")
-    return out.drop("_v", "_r", "_best")
+    near = rows_at_extreme(d, "_v", mode).withColumn("_order", fraction_order(F.col(num), F.col(den)))
+    return rows_at_extreme(near, "_order", mode).drop("_v", "_order")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from pitchline.config import DEFAULT_LEAGUE
 from pitchline.functions.labels import result_label
-from pitchline.operators.cleaning import complete_rows, complete_snapshots, current_matches
+from pitchline.operators.cleaning import complete_rows, complete_snapshots, current_matches, latest_by
 from pitchline.operators.reshape import lineup_slots
 from pitchline.schemas import AWAY_SLOTS, CURATED_SCHEMAS, HOME_SLOTS, MATCH_COLUMNS
 from pitchline.sources import fs, store
@@ -33,6 +33,8 @@ MATCH_FACT_COLUMNS = (
     "league_id", "season", "date", "home_team_api_id", "away_team_api_id",
     "home_team_goal", "away_team_goal",
 )
+TEAM_COLUMNS = ("league_id", "home_team_api_id", "away_team_api_id")
+ROSTER_COLUMNS = ("season", "home_team_api_id", "away_team_api_id", *HOME_SLOTS, *AWAY_SLOTS)
 
 
 # --------------------------------------------------------------------------
@@ -62,19 +64,19 @@ def build_match(raw_matches: DataFrame, required: Sequence[str] | None = None) -
 
 
 def team_from_current(m: DataFrame, raw_teams: DataFrame) -> DataFrame:
-    """(team, league) pairs from current complete matches, named from complete team rows."""
+    """(team, league) pairs from current complete matches, named from each
+    team's latest complete row."""
     pairs = m.select(
         "league_id",
         F.explode(F.array("home_team_api_id", "away_team_api_id")).alias("team_id"),
     ).distinct()
-    teams = complete_rows(raw_teams).select(
-        F.col("team_api_id").alias("team_id"), F.col("team_long_name").alias("team_name")
-    )
+    named = latest_by(complete_rows(raw_teams).select("id", "team_api_id", "team_long_name"), "team_api_id")
+    teams = named.select(F.col("team_api_id").alias("team_id"), F.col("team_long_name").alias("team_name"))
     return pairs.join(teams, "team_id", "inner").select("team_id", "league_id", "team_name")
 
 
 def build_team(raw_teams: DataFrame, raw_matches: DataFrame) -> DataFrame:
-    m = current_matches(raw_matches, ("league_id", "home_team_api_id", "away_team_api_id"))
+    m = current_matches(raw_matches, TEAM_COLUMNS)
     return team_from_current(m, raw_teams)
 
 
@@ -90,9 +92,7 @@ def roster_from_current(m: DataFrame) -> DataFrame:
 
 
 def build_roster(raw_matches: DataFrame) -> DataFrame:
-    m = current_matches(raw_matches, ("season", "home_team_api_id", "away_team_api_id",
-                                      *HOME_SLOTS, *AWAY_SLOTS))
-    return roster_from_current(m)
+    return roster_from_current(current_matches(raw_matches, ROSTER_COLUMNS))
 
 
 def build_player(raw_players: DataFrame) -> DataFrame:
@@ -143,37 +143,49 @@ def curated_player_attribute(spark: SparkSession, root: str) -> DataFrame:
     return build_player_attribute(read_raw(spark, root, "raw_player_attributes"))
 
 
-def raw_matches_of(spark: SparkSession, root: str, league: int | None = None,
-                   seasons: Sequence[str] | None = None) -> DataFrame:
-    """Raw match rows of one league and/or some seasons.
+def select_current_matches(raw: DataFrame, columns: Sequence[str], league: int | None = None,
+                           seasons: Sequence[str] | None = None) -> DataFrame:
+    """Current complete match rows that belong to one league and/or some seasons.
 
-    Every version of a match carries the same league and season (a correction
-    changes only the score, and copies are equal), so filtering raw rows before
-    the latest version is chosen gives the same curated rows as filtering
-    after.  Filtering first lets Parquet skip row groups and shuffles only the
-    selected matches.
+    A correction may move a match to another league or season, so a match
+    counts where its latest complete version says.  The selection is filtered
+    in the scan and reduced to one row per match first; a match is then left
+    out when a later complete version lies outside the selection.  Of the rows
+    outside, only the match and its greatest id are shuffled.
     """
-    raw = read_raw(spark, root, "raw_matches")
+    inside = F.lit(True)
     if league is not None:
-        raw = raw.where(F.col("league_id") == league)
+        inside = inside & (F.col("league_id") == league)
     if seasons is not None:
-        raw = raw.where(F.col("season").isin(list(seasons)))
-    return raw
+        inside = inside & F.col("season").isin(list(seasons))
+    chosen = current_matches(raw.where(inside), columns)
+    moved = complete_rows(raw.where(~inside)).groupBy(F.col("match_api_id").alias("_match")) \
+                                             .agg(F.max("id").alias("_newest"))
+    return chosen.join(moved, (F.col("match_api_id") == F.col("_match")) & (F.col("_newest") > F.col("id")), "left_anti")
+
+
+def selected_matches(spark: SparkSession, root: str, league: int | None = None,
+                     seasons: Sequence[str] | None = None) -> DataFrame:
+    """Curated matches of one league and/or some seasons."""
+    return match_from_current(select_current_matches(read_raw(spark, root, "raw_matches"), MATCH_FACT_COLUMNS,
+                                                     league, seasons))
 
 
 def season_roster(spark: SparkSession, root: str, seasons: Sequence[str]) -> DataFrame:
-    """Curated roster rows of some seasons, filtered in the raw scan."""
-    return build_roster(raw_matches_of(spark, root, seasons=seasons))
+    """Curated roster rows of some seasons."""
+    return roster_from_current(select_current_matches(read_raw(spark, root, "raw_matches"), ROSTER_COLUMNS,
+                                                      seasons=seasons))
 
 
 def league_slice_matches(spark: SparkSession, root: str, league: int = DEFAULT_LEAGUE) -> DataFrame:
     """Curated matches of one league."""
-    return build_match(raw_matches_of(spark, root, league))
+    return selected_matches(spark, root, league)
 
 
 def league_slice_teams(spark: SparkSession, root: str, league: int = DEFAULT_LEAGUE) -> DataFrame:
     """Curated teams of one league."""
-    return build_team(read_raw(spark, root, "raw_teams"), raw_matches_of(spark, root, league))
+    m = select_current_matches(read_raw(spark, root, "raw_matches"), TEAM_COLUMNS, league)
+    return team_from_current(m, read_raw(spark, root, "raw_teams"))
 
 
 # --------------------------------------------------------------------------
@@ -224,7 +236,7 @@ def write_curated_tables(spark: SparkSession, root: str, out_dir: str,
             "league_match": match.where(F.col("league_id") == league),
             "league_team": team.where(F.col("league_id") == league),
         }
-        version = (store.latest_version(spark, out_dir) or 0) + 1
+        version = store.next_version(spark, out_dir)
         store.commit(spark, out_dir, version, tables)
         return version
     finally:
@@ -261,25 +273,24 @@ def curated_store(spark: SparkSession, root: str, league: int = DEFAULT_LEAGUE,
 
 
 def league_partitioned_matches(spark: SparkSession, root: str, league: int = DEFAULT_LEAGUE,
-                               out_dir: str | None = None, files_per_league: int = 8) -> DataFrame:
+                               out_dir: str | None = None) -> DataFrame:
     """Write curated matches split by league, then read back one league.
 
     The read names the partition value, so Spark lists and scans only that
     league's folder (partition pruning).
     """
     out_dir = out_dir or fs.scratch_dir(spark, "matches-by-league")
-    # Rows are spread over ``files_per_league`` hash buckets within each league,
-    # so a league holding most of the matches is still written by many tasks.
-    bucket = F.pmod(F.xxhash64("match_id"), F.lit(files_per_league))
-    build_match(read_raw(spark, root, "raw_matches")) \
-        .repartition("league_id", bucket) \
+    # Rebalancing gathers a small league in one file and splits a large one over many tasks.
+    build_match(read_raw(spark, root, "raw_matches")).hint("rebalance", F.col("league_id")) \
         .write.mode("overwrite").partitionBy("league_id").parquet(out_dir)
     back = spark.read.schema(CURATED_SCHEMAS["match"]).parquet(out_dir)
     return back.where(F.col("league_id") == league).select(*MATCH_COLUMNS)
 
 
-def curated_csv_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Export the curated tables as header CSV and read the match table back."""
+def curated_csv_export(spark: SparkSession, root: str, out_dir: str | None = None,
+                       league: int = DEFAULT_LEAGUE) -> DataFrame:
+    """Export the eight curated tables as header CSV, replacing earlier output in
+    ``out_dir``, and read the match table back."""
     out_dir = out_dir or fs.scratch_dir(spark, "curated-csv")
     raw_matches = read_raw(spark, root, "raw_matches")
     tables = {
@@ -289,6 +300,8 @@ def curated_csv_export(spark: SparkSession, root: str, out_dir: str | None = Non
         "roster": build_roster(raw_matches),
         "player": build_player(read_raw(spark, root, "raw_players")),
         "player_attribute": build_player_attribute(read_raw(spark, root, "raw_player_attributes")),
+        "league_match": league_slice_matches(spark, root, league),
+        "league_team": league_slice_teams(spark, root, league),
     }
     for name, df in tables.items():
         write_csv(df, f"{out_dir}/{name}")

@@ -62,17 +62,22 @@ class Aggregate:
         return out.where(F.col(self.count_col) != 0).select(*self.schema.fieldNames())
 
 
-def merge_matches(spark: SparkSession, store_dir: str, raw_batch: DataFrame, version: int | None = None,
-                  aggregates: dict[str, Aggregate] | None = None, buckets: int = DEFAULT_BUCKETS) -> int:
-    """Merge a batch of raw match rows into the store; returns the committed version.
+def merge_matches(spark: SparkSession, store_dir: str, raw_batch: DataFrame, aggregates: dict[str, Aggregate] | None = None,
+                  buckets: int = DEFAULT_BUCKETS, delivery: tuple[str, int] | None = None) -> int | None:
+    """Merge a batch of raw match rows into the store; returns its latest version.
 
     Matched rows are replaced when the batch holds a newer complete version,
     new matches are inserted, other stored rows stay untouched on disk.
+    ``buckets`` holds for a new store.  ``delivery`` names the stream and
+    micro-batch the rows come from; one merged before changes nothing.
     """
     aggregates = aggregates or {}
-    base = store.latest_version(spark, store_dir, before=version)
-    new_version = version if version is not None else (base or 0) + 1
-    bucket = store.bucket_of("match_id", buckets)
+    base = store.latest_version(spark, store_dir)
+    state = store.begin(spark, store_dir, buckets, delivery)
+    if state is None:
+        return base
+    new_version = store.next_version(spark, store_dir)
+    bucket = store.bucket_of("match_id", state["buckets"])
     incoming = current_from_batch(raw_batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         touched = store.touched_buckets(incoming.select(bucket))
@@ -81,14 +86,12 @@ def merge_matches(spark: SparkSession, store_dir: str, raw_batch: DataFrame, ver
         try:
             keys = newer.select("match_id")
             replaced = stored.join(keys, "match_id", "left_semi")
-            merged = stored.join(keys, "match_id", "left_anti").unionByName(newer).select("*", bucket)
-            # One task per bucket writes it, so each version adds one file per touched bucket.
-            merged = merged.repartition(F.col(store.BUCKET_COLUMN))
+            merged = store.spread(stored.join(keys, "match_id", "left_anti").unionByName(newer).select("*", bucket))
             tables = {}
             for name, agg in aggregates.items():
                 prev = store.read_table(spark, store_dir, name, agg.schema, base)
                 tables[name] = agg.apply(prev, newer.drop("source_id"), replaced.drop("source_id"))
-            store.commit(spark, store_dir, new_version, tables, {"match": (merged, touched)}, base)
+            store.commit(spark, store_dir, new_version, tables, {"match": (merged, touched)}, base, state)
         finally:
             newer.unpersist()
     finally:

@@ -261,7 +261,7 @@ def player_transfers(spark: SparkSession, root: str) -> DataFrame:
 def namesake_players(spark: SparkSession, root: str) -> DataFrame:
     """Names shared by two or more players once case and spacing are ignored."""
     p = read_raw(spark, root, "raw_players")
-    key = F.lower(F.regexp_replace(F.regexp_replace("player_name", r"^\s+|\s+$", ""), r"\s+", " "))
+    key = F.lower(F.regexp_replace(F.regexp_replace("player_name", r"(?U)^\s+|\s+$", ""), r"(?U)\s+", " "))
     g = p.select(key.alias("name_key"), "player_api_id").distinct() \
          .groupBy("name_key").agg(F.count(F.lit(1)).alias("player_count"),
                                   F.sort_array(F.collect_list("player_api_id")).alias("player_ids"))

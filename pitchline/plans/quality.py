@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchline.config import WORK_RATES
-from pitchline.operators.cleaning import current_matches, latest_match_rows
+from pitchline.operators.cleaning import latest_match_rows
 from pitchline.operators.reshape import lineup_slots
-from pitchline.plans.curated import CURRENT_MATCHES_CTE, LATEST_MATCH_ROWS_CTE, raw_matches_of
+from pitchline.plans.curated import CURRENT_MATCHES_CTE, LATEST_MATCH_ROWS_CTE, select_current_matches
 from pitchline.schemas import AWAY_SLOTS, HOME_SLOTS, RAW_TABLES
 from pitchline.sources import fs
 from pitchline.sources.raw import read_raw
@@ -34,11 +34,6 @@ def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def _col_stack(columns: Sequence[str], value_of) -> DataFrame:
-    return F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), value_of(c).alias("value")) for c in columns]))
-
-
 def null_counts(df: DataFrame, table: str) -> DataFrame:
     """``table_name, column_name, position, null_count`` for every column of ``df``."""
     wide = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_{i}") for i, c in enumerate(df.columns)])
@@ -231,7 +226,9 @@ def lineup_completeness(spark: SparkSession, root: str) -> DataFrame:
 def match_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The first ``n`` distinct raw match rows by id, for a look at the goal XML."""
     m = read_raw(spark, root, "raw_matches").select("id", "match_api_id", "season", "date", "goal")
-    return m.distinct().orderBy("id").limit(n)
+    # The few smallest ids are found first, so only their goal documents are compared and sorted.
+    first = m.select("id").distinct().orderBy("id").limit(n)
+    return m.join(F.broadcast(first), "id", "left_semi").distinct().orderBy("id").limit(n)
 
 
 def distinct_seasons(spark: SparkSession, root: str) -> DataFrame:
@@ -244,8 +241,8 @@ def distinct_seasons(spark: SparkSession, root: str) -> DataFrame:
 def season_home_lineups(spark: SparkSession, root: str, season: str = "2015/2016",
                         team: int | None = None) -> DataFrame:
     """Home starting elevens of one season's current complete matches."""
-    m = current_matches(raw_matches_of(spark, root, seasons=[season]),
-                        ("season", "home_team_api_id", *HOME_SLOTS))
+    m = select_current_matches(read_raw(spark, root, "raw_matches"), ("home_team_api_id", *HOME_SLOTS),
+                               seasons=[season])
     if team is not None:
         m = m.where(F.col("home_team_api_id") == team)
     return m.select(F.col("match_api_id").alias("match_id"), F.col("home_team_api_id").alias("team_id"),
@@ -254,7 +251,7 @@ def season_home_lineups(spark: SparkSession, root: str, season: str = "2015/2016
 
 def teams_in_season(spark: SparkSession, root: str, season: str = "2015/2016") -> DataFrame:
     """Teams with at least one current complete home match in a season."""
-    m = current_matches(raw_matches_of(spark, root, seasons=[season]), ("season", "home_team_api_id"))
+    m = select_current_matches(read_raw(spark, root, "raw_matches"), ("home_team_api_id",), seasons=[season])
     return m.select(F.col("home_team_api_id").alias("team_id")).distinct()
 
 

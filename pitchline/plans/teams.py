@@ -29,17 +29,12 @@ from pitchline.plans.curated import (
     curated_store,
     curated_team,
     league_slice_teams,
-    raw_matches_of,
     season_roster,
+    selected_matches,
 )
 from pitchline.sources.raw import read_raw
 
 
-def selected_matches(spark: SparkSession, root: str, league: int, seasons: Sequence[str]) -> DataFrame:
-    """Curated matches of one league and a list of seasons (filtered in the scan)."""
-    return build_match(raw_matches_of(spark, root, league, seasons))
-
-
 def _side_totals(match: DataFrame, by: Sequence[str] = ("team_id",)) -> DataFrame:
     s = sides(match)
     return s.groupBy(*by).agg(

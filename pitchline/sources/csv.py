@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+#: A date, alone or with a time of day.
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?$"
 
 _DIALECT = {"header": "true", "quote": '"', "escape": '"'}
 # Null is written as an unquoted empty field and an empty string as a quoted
@@ -38,7 +39,7 @@ def _parse(text: Column, name: str, kind) -> Column:
     if isinstance(kind, StringType):
         return text.alias(name)
     if isinstance(kind, TimestampNTZType):
-        parsed = F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT)).cast("timestamp_ntz")
+        parsed = F.when(text.rlike(TIMESTAMP_PATTERN), text.try_cast("timestamp_ntz"))
     elif isinstance(kind, (LongType, IntegerType)):
         # Whole numbers written with a zero fraction ("101.0", as tools that
         # store integers with gaps as floats write them) are accepted.
@@ -70,9 +71,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, m
     if schema is None:
         # No declared schema: types are inferred (one extra pass over the
         # files), and named columns are parsed as timestamps.
-        df = reader.option("inferSchema", "true").csv(path)
-        return df.select(*[_parse(F.col(c).cast("string"), c, TimestampNTZType())
-                           if c in timestamp_columns else F.col(c) for c in df.columns])
+        inferred = reader.option("inferSchema", "true").csv(path).schema
+        text = StructType([StructField(f.name, StringType()) if f.name in timestamp_columns else f for f in inferred])
+        df = reader.schema(text).csv(path)
+        return df.select(*[_parse(F.col(c), c, TimestampNTZType()) if c in timestamp_columns else F.col(c)
+                           for c in df.columns])
     raw = reader.option("inferSchema", "false").csv(path)
     if null_tokens:
         # Files written by tools that spell missing values as text (``NA``,

@@ -33,13 +33,16 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file, replacing it."""
+    """Write a small marker file that appears whole or not at all."""
     fs, p = _path(spark, path)
-    out = fs.create(p, True)
+    _, part = _path(spark, f"{path}.{uuid.uuid4().hex}.part")
+    out = fs.create(part, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(part, p):
+        raise OSError(f"cannot write {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

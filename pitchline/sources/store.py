@@ -2,9 +2,10 @@
 
 A store is a folder of versions ``v=0000000001/``.  A version becomes visible
 only when its manifest (``_COMMITTED``, written last) exists, so a job stopped
-mid-write leaves the previous version current, never a mix.  Writing the same
-version number again replaces it, which makes a replayed streaming
-micro-batch (same epoch) idempotent.
+mid-write leaves the previous version current, never a mix.  A committed
+version is never written again.  The manifest also remembers the last
+micro-batch merged from each stream, so a replayed one changes nothing, and
+the number of buckets.
 
 The manifest says where each table's data lives.  A *whole* table is
 rewritten by the version that changes it.  A *bucketed* table is split by a
@@ -19,41 +20,60 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchline.sources import fs
 
 MARKER = "_COMMITTED"
 BUCKET_COLUMN = "bucket"
+STATE = "_state"
 
 
 def _vdir(base: str, version: int) -> str:
     return f"{base.rstrip('/')}/v={version:010d}"
 
 
-def committed_versions(spark: SparkSession, base: str) -> list[int]:
-    out = []
-    for name in fs.list_dirs(spark, base):
-        if name.startswith("v=") and fs.exists(spark, f"{base.rstrip('/')}/{name}/{MARKER}"):
-            out.append(int(name[2:]))
-    return sorted(out)
+def _versions(spark: SparkSession, base: str) -> list[int]:
+    """Numbers of all versions begun, committed or not, newest first."""
+    return sorted((int(n[2:]) for n in fs.list_dirs(spark, base) if n.startswith("v=")), reverse=True)
 
 
-def latest_version(spark: SparkSession, base: str, before: int | None = None) -> int | None:
-    """The newest committed version (below ``before``).  Versions are checked
-    from the newest down, so the cost does not grow with the store's history."""
-    names = [n for n in fs.list_dirs(spark, base) if n.startswith("v=")]
-    for v in sorted((int(n[2:]) for n in names), reverse=True):
-        if (before is None or v < before) and fs.exists(spark, f"{_vdir(base, v)}/{MARKER}"):
-            return v
-    return None
+def manifest(spark: SparkSession, base: str, version: int | None) -> dict | None:
+    """What a version holds; ``None`` when it was never committed."""
+    text = None if version is None else fs.read_text(spark, f"{_vdir(base, version)}/{MARKER}")
+    try:
+        return json.loads(text) if text else None
+    except json.JSONDecodeError:  # a marker cut short commits nothing
+        return None
 
 
-def manifest(spark: SparkSession, base: str, version: int | None) -> dict:
-    if version is None:
-        return {}
-    text = fs.read_text(spark, f"{_vdir(base, version)}/{MARKER}")
-    return json.loads(text) if text else {}
+def latest_version(spark: SparkSession, base: str) -> int | None:
+    """The newest committed version.  Versions are checked from the newest
+    down, so the cost does not grow with the store's history."""
+    return next((v for v in _versions(spark, base) if manifest(spark, base, v) is not None), None)
+
+
+def next_version(spark: SparkSession, base: str) -> int:
+    """A number that no earlier run has written under."""
+    return max(_versions(spark, base), default=0) + 1
+
+
+def begin(spark: SparkSession, base: str, buckets: int, delivery: tuple[str, int] | None = None) -> dict | None:
+    """State for the next version of a store kept by merges, to be passed to
+    :func:`commit`; ``None`` when ``delivery`` is already merged.
+
+    The bucket count is the one the store was made with, whatever is asked for
+    later.  ``delivery`` names a stream and the number of its micro-batch.
+    """
+    state = (manifest(spark, base, latest_version(spark, base)) or {}).get(STATE, {})
+    merged = dict(state.get("merged", {}))
+    if delivery:
+        stream, number = delivery
+        if number <= merged.get(stream, -1):
+            return None
+        merged[stream] = number
+    return {"buckets": state.get("buckets", buckets), "merged": merged}
 
 
 def read_table(spark: SparkSession, base: str, table: str, schema: StructType,
@@ -61,7 +81,7 @@ def read_table(spark: SparkSession, base: str, table: str, schema: StructType,
     """A table of the given (default: latest committed) version, optionally only
     some of its buckets; empty when the store or the table does not exist."""
     v = latest_version(spark, base) if version is None else version
-    entry = manifest(spark, base, v).get(table)
+    entry = (manifest(spark, base, v) or {}).get(table)
     if not entry:
         return spark.createDataFrame([], schema)
     if "whole" in entry:
@@ -76,14 +96,19 @@ def read_table(spark: SparkSession, base: str, table: str, schema: StructType,
 
 def commit(spark: SparkSession, base: str, version: int, tables: dict[str, DataFrame],
            bucketed: dict[str, tuple[DataFrame, list[int]]] | None = None,
-           base_version: int | None = None) -> None:
+           base_version: int | None = None, state: dict | None = None) -> None:
     """Write ``version``: whole ``tables``, and for each bucketed table the rows
     of the touched buckets (a ``bucket`` column names them); then the manifest.
 
     Tables and buckets not written here are carried over from ``base_version``.
+    A committed version is never written again.
     """
     vdir = _vdir(base, version)
-    entries = dict(manifest(spark, base, base_version))
+    if manifest(spark, base, version) is not None:
+        raise ValueError(f"{vdir} is already committed")
+    entries = dict(manifest(spark, base, base_version) or {})
+    if state is not None:
+        entries[STATE] = state
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{vdir}/{name}")
         entries[name] = {"whole": version}
@@ -99,10 +124,14 @@ def commit(spark: SparkSession, base: str, version: int, tables: dict[str, DataF
     fs.write_text(spark, f"{vdir}/{MARKER}", json.dumps(entries, sort_keys=True))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Rows dealt by bucket for writing: small buckets share a task, a large one
+    is split over as many tasks as its size needs."""
+    return df.hint("rebalance", F.col(BUCKET_COLUMN))
+
+
 def bucket_of(column: str, buckets: int):
     """The bucket of a key column: a hash of the key modulo ``buckets``."""
-    from pyspark.sql import functions as F
-
     return F.pmod(F.xxhash64(column), F.lit(buckets)).alias(BUCKET_COLUMN)
 
 

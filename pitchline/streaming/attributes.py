@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from pitchline.operators.cleaning import latest_by
@@ -34,17 +33,19 @@ def maintain_latest_attributes(spark: SparkSession, source_dir: str, store_dir:
                                files_per_batch: int = 1, buckets: int = 16) -> None:
     """Run the snapshot stream over every file available now."""
 
-    def batch(df: DataFrame, epoch: int) -> None:
-        version = epoch + 1
-        base = store.latest_version(spark, store_dir, before=version)
-        incoming = latest_snapshots(df).select("*", store.bucket_of("player_id", buckets)) \
+    def batch(df: DataFrame, delivery: tuple[str, int]) -> None:
+        state = store.begin(spark, store_dir, buckets, delivery)
+        if state is None:
+            return
+        base, version = store.latest_version(spark, store_dir), store.next_version(spark, store_dir)
+        incoming = latest_snapshots(df).select("*", store.bucket_of("player_id", state["buckets"])) \
             .persist(StorageLevel.MEMORY_AND_DISK)
         try:
             touched = store.touched_buckets(incoming)
             stored = store.read_table(spark, store_dir, "latest", LATEST_SCHEMA, base, set(touched))
-            merged = merge_latest(stored, incoming.drop(store.BUCKET_COLUMN)) \
-                .select("*", store.bucket_of("player_id", buckets)).repartition(F.col(store.BUCKET_COLUMN))
-            store.commit(spark, store_dir, version, {}, {"latest": (merged, touched)}, base)
+            merged = store.spread(merge_latest(stored, incoming.drop(store.BUCKET_COLUMN))
+                                  .select("*", store.bucket_of("player_id", state["buckets"])))
+            store.commit(spark, store_dir, version, {}, {"latest": (merged, touched)}, base, state)
         finally:
             incoming.unpersist()
 

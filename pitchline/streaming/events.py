@@ -41,12 +41,14 @@ def maintain_goal_events(spark: SparkSession, source_dir: str, store_dir: str, c
     only the buckets of the matches it brings.
     """
 
-    def batch(df: DataFrame, epoch: int) -> None:
-        version = epoch + 1
-        base = store.latest_version(spark, store_dir, before=version)
+    def batch(df: DataFrame, delivery: tuple[str, int]) -> None:
+        state = store.begin(spark, store_dir, buckets, delivery)
+        if state is None:
+            return
+        base, version = store.latest_version(spark, store_dir), store.next_version(spark, store_dir)
         latest = latest_match_rows(df, ("goal",)).select(
             F.col("match_api_id").alias("match_id"), F.col("id").alias("source_id"), "goal",
-            store.bucket_of("match_api_id", buckets)).persist(StorageLevel.MEMORY_AND_DISK)
+            store.bucket_of("match_api_id", state["buckets"])).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             touched = store.touched_buckets(latest)
             versions = store.read_table(spark, store_dir, "versions", VERSIONS_SCHEMA, base, set(touched))
@@ -61,11 +63,11 @@ def maintain_goal_events(spark: SparkSession, source_dir: str, store_dir: str, c
                 .unionByName(_events_of(newer.withColumnRenamed("match_id", "match_api_id")))
 
             def bucketed(t: DataFrame) -> DataFrame:
-                return t.select("*", store.bucket_of("match_id", buckets)).repartition(F.col(store.BUCKET_COLUMN))
+                return store.spread(t.select("*", store.bucket_of("match_id", state["buckets"])))
 
             store.commit(spark, store_dir, version, {},
                          {"versions": (bucketed(new_versions), touched), "events": (bucketed(new_events), touched)},
-                         base)
+                         base, state)
         finally:
             latest.unpersist()
 

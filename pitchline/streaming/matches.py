@@ -6,15 +6,16 @@ Streaming.  Each micro-batch is merged into a match store
 version of every match is kept, and league standings or weekly goals are
 updated by signed deltas, so a correction retracts its old counts.
 
-The store version written by a micro-batch is its epoch number plus one.  A
-replayed epoch rewrites the same version from the same base, so a restart
-after a stop neither loses nor repeats rows; streaming progress lives in the
-checkpoint folder given by the caller.
+The store remembers the last micro-batch merged from each stream, so a restart
+after a stop neither loses nor repeats rows, and a stream started anew from an
+empty checkpoint folder merges into what is there.  Streaming progress lives in
+the checkpoint folder given by the caller.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,13 @@ from pyspark.sql.types import StructType
 
 from pitchline.functions.labels import week_start
 from pitchline.operators.reshape import sides
-from pitchline.plans.match_store import Aggregate, merge_matches, read_stored_aggregate, read_stored_matches
+from pitchline.plans.match_store import (
+    DEFAULT_BUCKETS,
+    Aggregate,
+    merge_matches,
+    read_stored_aggregate,
+    read_stored_matches,
+)
 from pitchline.schemas import RAW_SCHEMAS
 
 
@@ -32,10 +39,16 @@ def raw_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch
             .parquet(source_dir))
 
 
-def run_available(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Process every file available now in micro-batches, then stop."""
-    q = (stream.writeStream.foreachBatch(batch_fn).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+def run_available(stream: DataFrame, batch_fn: Callable[[DataFrame, tuple[str, int]], None], checkpoint: str) -> None:
+    """Process every file available now in micro-batches, then stop.
+
+    ``batch_fn`` gets the rows and their delivery: the stream's id, which lasts
+    as long as its checkpoint folder, and the number of the micro-batch.
+    """
+    stream_id: Future[str] = Future()
+    q = (stream.writeStream.foreachBatch(lambda df, epoch: batch_fn(df, (stream_id.result(), epoch)))
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    stream_id.set_result(str(q.id))
     q.awaitTermination()
 
 
@@ -71,12 +84,13 @@ WEEKLY_GOALS = Aggregate(WEEKLY_GOALS_SCHEMA, ("league_id", "week_start"), "matc
 
 
 def maintain_matches(spark: SparkSession, source_dir: str, store_dir: str, checkpoint: str,
-                     aggregates: dict[str, Aggregate] | None = None, files_per_batch: int = 1) -> None:
+                     aggregates: dict[str, Aggregate] | None = None, files_per_batch: int = 1,
+                     buckets: int = DEFAULT_BUCKETS) -> None:
     """Run the match stream over every file available now, maintaining the
     curated match table and ``aggregates`` in ``store_dir``."""
 
-    def batch(df: DataFrame, epoch: int) -> None:
-        merge_matches(spark, store_dir, df, epoch + 1, aggregates)
+    def batch(df: DataFrame, delivery: tuple[str, int]) -> None:
+        merge_matches(spark, store_dir, df, aggregates, buckets, delivery)
 
     run_available(raw_stream(spark, source_dir, "raw_matches", files_per_batch), batch, checkpoint)
 

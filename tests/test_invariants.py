@@ -1,13 +1,12 @@
 """Invariants that hold for any input, and results that do not depend on how
 the work is partitioned."""
 
-import math
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pitchline.functions.fractions import reduced
+from pitchline.functions.fractions import fraction_order
 from pitchline.operators.reshape import sides
 from pitchline.plans import curated, players, quality, teams
 
@@ -68,10 +67,11 @@ def test_roster_equals_appearance_triples(spark, odd):
 
 @settings(max_examples=30, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 10**15), st.integers(1, 10**15)), min_size=1, max_size=8))
-def test_reduced_fraction_is_canonical(spark, pairs):
-    df = spark.createDataFrame([(str(a), str(b)) for a, b in pairs], "a string, b string") \
-        .select(F.col("a").cast("decimal(38,0)").alias("a"), F.col("b").cast("decimal(38,0)").alias("b"))
-    got = [(int(r.f.num), int(r.f.den)) for r in df.select(reduced(F.col("a"), F.col("b")).alias("f")).collect()]
-    for (a, b), (n, d) in zip(pairs, got):
-        g = math.gcd(a, b)
-        assert (n, d) == ((0, 1) if a == 0 else (a // g, b // g))
+def test_fractions_are_ordered_exactly(spark, pairs):
+    pairs = [*pairs, *((3 * a, 3 * b) for a, b in pairs)]
+    df = spark.createDataFrame([(i, str(a), str(b)) for i, (a, b) in enumerate(pairs)], "i int, a string, b string")
+    got = {r.i: [int(t) for t in r.f] for r in
+           df.select("i", fraction_order(F.col("a").cast("decimal(38,0)"), F.col("b").cast("decimal(38,0)")).alias("f")).collect()}
+    for i, (a, b) in enumerate(pairs):
+        for j, (c, d) in enumerate(pairs):
+            assert (got[i] < got[j], got[i] == got[j]) == (a * d < c * b, a * d == c * b)

@@ -9,7 +9,7 @@ from pitchline.functions.xml import as_long, event_array
 from pitchline.operators.asof import latest_at_or_before
 from pitchline.operators.cleaning import current_matches
 from pitchline.operators.selection import rows_at_extreme_fraction
-from pitchline.plans.curated import build_match
+from pitchline.plans.curated import build_match, build_team, select_current_matches
 from pitchline.plans.match_store import merge_matches, read_stored_matches
 from pitchline.plans.players import variation_by_player
 from pitchline.schemas import AWAY_SLOTS, HOME_SLOTS, RAW_SCHEMAS
@@ -132,10 +132,10 @@ def test_replayed_batch_is_idempotent(spark, tmp_path):
     base = str(tmp_path / "replay")
     first = matches_df(spark, [raw_match(1, 10, 1, 0), raw_match(2, 20, 0, 0)])
     second = matches_df(spark, [raw_match(5, 10, 2, 0), raw_match(6, 30, 0, 3)])
-    merge_matches(spark, base, first, version=1, buckets=4)
-    merge_matches(spark, base, second, version=2, buckets=4)
+    merge_matches(spark, base, first, buckets=4, delivery=("feed", 0))
+    merge_matches(spark, base, second, buckets=4, delivery=("feed", 1))
     once = sorted(tuple(r) for r in read_stored_matches(spark, base).collect())
-    merge_matches(spark, base, second, version=2, buckets=4)   # the same epoch delivered again
+    merge_matches(spark, base, second, buckets=4, delivery=("feed", 1))   # the same micro-batch delivered again
     assert sorted(tuple(r) for r in read_stored_matches(spark, base).collect()) == once
     assert {r[0]: r[7] for r in once} == {10: 2, 20: 0, 30: 0}
 
@@ -209,3 +209,48 @@ def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
     assert len(written) == 1
     got = {r.match_id: r.home_goals for r in read_stored_matches(spark, base).collect()}
     assert len(got) == 40 and got[105] == 2
+
+
+def test_correction_that_moves_a_match_counts_where_it_went(spark):
+    # Made-up corrections: match 10 moves to the next season, match 20 to another
+    # league, and match 30 has an incomplete later row, which moves nothing.
+    rows = [raw_match(1, 10, 1, 0), dict(raw_match(5, 10, 1, 0), season="2013/2014"),
+            raw_match(2, 20, 1, 0), raw_match(6, 20, 1, 0, league=2),
+            raw_match(3, 30, 1, 0), dict(raw_match(7, 30, 1, 0, league=2), goal=None)]
+    raw = matches_df(spark, rows)
+    whole = current_matches(raw, ("league_id", "season"))
+    for league in (None, 1, 2):
+        for seasons in (None, ["2012/2013"], ["2013/2014"]):
+            want = {r.id for r in whole.collect() if league in (None, r.league_id) and (not seasons or r.season in seasons)}
+            got = select_current_matches(raw, ("league_id",), league, seasons)
+            assert {r.id for r in got.collect()} == want
+
+
+def test_team_delivered_twice_is_listed_once(spark):
+    # Made-up team rows: the second delivery renames the team.
+    teams = spark.createDataFrame([(1, 1, 11, "Old", "O"), (2, 1, 11, "New", "N"), (3, 2, 12, "Other", "T")],
+                                  "id bigint, team_api_id bigint, team_fifa_api_id bigint, team_long_name string, team_short_name string")
+    got = build_team(teams, matches_df(spark, [raw_match(1, 10, 1, 0)])).collect()
+    assert sorted(r.team_name for r in got) == ["New", "Other"]
+
+
+def test_csv_dates_need_no_time_and_ignore_the_session_zone(spark, tmp_path):
+    path = str(tmp_path / "dates")
+    # The second time does not exist on New York's clocks.
+    spark.createDataFrame([("1", "2016-02-18"), ("2", "2015-03-08 02:30:00")], "id string, at string") \
+        .write.option("header", "true").csv(path)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for df in (read_csv(spark, path, spark.createDataFrame([], "id bigint, at timestamp_ntz").schema),
+                   read_csv(spark, path, timestamp_columns=("at",))):
+            assert {int(r.id): r.at for r in df.collect()} == {1: datetime(2016, 2, 18), 2: datetime(2015, 3, 8, 2, 30)}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_extreme_of_very_large_fractions(spark):
+    df = spark.createDataFrame([(1, "9" * 27, "7" * 23), (2, "9" * 26 + "8", "7" * 23)], "k int, n string, d string") \
+              .selectExpr("k", "CAST(n AS decimal(38,0)) AS n", "CAST(d AS decimal(38,0)) AS d")
+    assert [r.k for r in rows_at_extreme_fraction(df, "n", "d", "max").collect()] == [1]
+    assert [r.k for r in rows_at_extreme_fraction(df, "n", "d", "min").collect()] == [2]
