@@ -19,12 +19,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int, most: in
     at most ``per_class`` of each label and ``most`` in all.
 
     ``labels`` has ``key`` and ``label``; null labels teach nothing.  The ids are
-    chosen first, so only the sampled texts are gathered.
+    chosen first, so only the sampled texts are gathered.  Of a large label only
+    the ids with small hashes, about four times as many as wanted, are ranked, so
+    no task gathers a whole label.
     """
     order = [F.xxhash64(key), F.col(key)]
-    chosen = labels.where(F.col("label").isNotNull()).select(key, "label") \
-                   .withColumn("turn", F.row_number().over(Window.partitionBy("label").orderBy(*order))) \
-                   .where(F.col("turn") <= per_class).orderBy("turn", *order).limit(most)
+    known = labels.where(F.col("label").isNotNull()).select(key, "label")
+    large = known.groupBy("label").agg(F.count("*").alias("n")).where(F.col("n") > 4 * per_class) \
+                 .orderBy(F.desc("n"), "label").limit(most)
+    share = F.xxhash64(key) / 2.0 ** 64 + 0.5
+    drawn = known.join(F.broadcast(large), "label", "left").where(F.col("n").isNull() | (share < 4 * per_class / F.col("n")))
+    chosen = drawn.select(key, "label") \
+                  .withColumn("turn", F.row_number().over(Window.partitionBy("label").orderBy(*order))) \
+                  .where(F.col("turn") <= per_class).orderBy("turn", *order).limit(most)
     return docs.select(F.col(key).alias("id"), F.coalesce(text, F.lit("")).alias("text")) \
                .join(F.broadcast(chosen.select(F.col(key).alias("id"), "label")), "id")
 
