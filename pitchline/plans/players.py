@@ -212,8 +212,9 @@ def player_attribute_trend(spark: SparkSession, root: str) -> DataFrame:
         F.avg("sprint_speed").alias("avg_sprint_speed"))
 
 
-def squad_rating_at_match(spark: SparkSession, root: str) -> DataFrame:
-    """Each side's mean potential at kick-off from every starter's latest snapshot."""
+def rated_starters(spark: SparkSession, root: str) -> DataFrame:
+    """One row per lineup slot of every current match with the starter's latest
+    ``potential`` at kick-off ``ts``, null when there is no earlier snapshot."""
     m = current_matches(read_raw(spark, root, "raw_matches"),
                         ("date", "home_team_api_id", "away_team_api_id", *HOME_SLOTS, *AWAY_SLOTS))
     slots = lineup_slots(m.withColumnRenamed("match_api_id", "match_id")
@@ -221,8 +222,12 @@ def squad_rating_at_match(spark: SparkSession, root: str) -> DataFrame:
     # Copies need no removal here: the lookup keeps one snapshot per player and instant.
     snaps = complete_rows(read_raw(spark, root, "raw_player_attributes")) \
         .select(F.col("player_api_id").alias("player_id"), F.col("date").alias("ts"), "id", "potential")
-    rated = latest_at_or_before(slots, snaps, ("potential",))
-    return rated.groupBy("match_id", "side", "team_id").agg(
+    return latest_at_or_before(slots, snaps, ("potential",))
+
+
+def squad_rating_at_match(spark: SparkSession, root: str) -> DataFrame:
+    """Each side's mean potential at kick-off from every starter's latest snapshot."""
+    return rated_starters(spark, root).groupBy("match_id", "side", "team_id").agg(
         F.count("potential").cast("int").alias("rated_players"),
         F.avg("potential").alias("avg_potential"))
 
