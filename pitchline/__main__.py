@@ -1,9 +1,11 @@
-"""Command line: build the curated tables, or run one query and save its result.
+"""Command line: load CSV tables, build the curated tables, or run one query and save its result.
 
+    python -m pitchline load CSV_FOLDER RAW_FOLDER
     python -m pitchline build RAW_FOLDER [--league 3001]
     python -m pitchline run plans.teams.most_wins RAW_FOLDER --out OUT_FOLDER [--format parquet|csv]
 
-``run`` takes a query by its function name under ``pitchline`` and writes the
+``load`` turns delivered ``<table>.csv`` files into the raw tables that the other
+commands read.  ``run`` takes a query by its function name under ``pitchline`` and writes the
 result with Spark, so nothing passes through the driver.  The session is the
 one ``spark-submit`` or the environment configures; ``spark.checkpoint.dir``
 must name a shared folder.
@@ -28,6 +30,9 @@ def _query(name: str):
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="pitchline")
     sub = parser.add_subparsers(dest="command", required=True)
+    load = sub.add_parser("load", help="turn delivered CSV tables into raw tables")
+    load.add_argument("delivery", help="folder of <table>.csv files or folders")
+    load.add_argument("raw", help="folder to write, which holds none of the tables yet")
     build = sub.add_parser("build", help="write the eight curated tables and print their row counts")
     build.add_argument("raw")
     build.add_argument("--league", type=int, default=DEFAULT_LEAGUE)
@@ -40,7 +45,11 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"pitchline-{args.command}").getOrCreate()
-    if args.command == "build":
+    if args.command == "load":
+        from pitchline.plans.answers import load_delivery
+
+        load_delivery(spark, args.delivery, args.raw)
+    elif args.command == "build":
         from pitchline.plans.curated import build_curated_tables
 
         for row in build_curated_tables(spark, args.raw, args.league, args.out).collect():

@@ -143,6 +143,18 @@ def curated_player_attribute(spark: SparkSession, root: str) -> DataFrame:
     return build_player_attribute(read_raw(spark, root, "raw_player_attributes"))
 
 
+def curated_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The six curated tables of all leagues by name."""
+    return {
+        "team": curated_team(spark, root),
+        "league": curated_league(spark, root),
+        "match": curated_match(spark, root),
+        "roster": curated_roster(spark, root),
+        "player": curated_player(spark, root),
+        "player_attribute": curated_player_attribute(spark, root),
+    }
+
+
 def select_current_matches(raw: DataFrame, columns: Sequence[str], league: int | None = None,
                            seasons: Sequence[str] | None = None) -> DataFrame:
     """Current complete match rows that belong to one league and/or some seasons.
@@ -292,14 +304,7 @@ def curated_csv_export(spark: SparkSession, root: str, out_dir: str | None = Non
     """Export the eight curated tables as header CSV, replacing earlier output in
     ``out_dir``, and read the match table back."""
     out_dir = out_dir or fs.scratch_dir(spark, "curated-csv")
-    raw_matches = read_raw(spark, root, "raw_matches")
-    tables = {
-        "team": build_team(read_raw(spark, root, "raw_teams"), raw_matches),
-        "league": build_league(read_raw(spark, root, "raw_leagues")),
-        "match": build_match(raw_matches),
-        "roster": build_roster(raw_matches),
-        "player": build_player(read_raw(spark, root, "raw_players")),
-        "player_attribute": build_player_attribute(read_raw(spark, root, "raw_player_attributes")),
+    tables = curated_tables(spark, root) | {
         "league_match": league_slice_matches(spark, root, league),
         "league_team": league_slice_teams(spark, root, league),
     }

@@ -48,12 +48,4 @@ def dependencies(df: DataFrame, table_name: str) -> DataFrame:
 
 def normal_form_audit(spark: SparkSession, root: str) -> DataFrame:
     """Which columns of the six curated tables determine which others."""
-    tables = {
-        "team": curated.curated_team(spark, root),
-        "league": curated.curated_league(spark, root),
-        "match": curated.curated_match(spark, root),
-        "roster": curated.curated_roster(spark, root),
-        "player": curated.curated_player(spark, root),
-        "player_attribute": curated.curated_player_attribute(spark, root),
-    }
-    return reduce(DataFrame.unionByName, [dependencies(df, name) for name, df in tables.items()])
+    return reduce(DataFrame.unionByName, [dependencies(df, name) for name, df in curated.curated_tables(spark, root).items()])

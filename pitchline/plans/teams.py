@@ -35,7 +35,7 @@ from pitchline.plans.curated import (
 from pitchline.sources.raw import read_raw
 
 
-def _side_totals(match: DataFrame, by: Sequence[str] = ("team_id",)) -> DataFrame:
+def side_totals(match: DataFrame, by: Sequence[str] = ("team_id",)) -> DataFrame:
     s = sides(match)
     return s.groupBy(*by).agg(
         F.sum(F.when(F.col("side") == "home", F.col("won")).otherwise(0)).alias("home_wins"),
@@ -67,7 +67,7 @@ def wins_from_matches(match: DataFrame, both_sides: bool = True) -> DataFrame:
     """Home plus away wins per team.  With ``both_sides`` a team needs at least
     one home win and one away win to be listed, as the project's inner join of
     the two counts implies; otherwise every team that played is listed."""
-    t = _side_totals(match)
+    t = side_totals(match)
     if both_sides:
         t = t.where((F.col("home_wins") > 0) & (F.col("away_wins") > 0))
     return t.select("team_id", (F.col("home_wins") + F.col("away_wins")).alias("wins"))
@@ -82,7 +82,7 @@ def total_wins(spark: SparkSession, root: str, league: int = DEFAULT_LEAGUE,
 def home_away_winner_sets_equal(spark: SparkSession, root: str, league: int = DEFAULT_LEAGUE,
                                 seasons: Sequence[str] = SEASONS_A) -> DataFrame:
     """Whether the teams with a home win and those with an away win are one set."""
-    t = _side_totals(selected_matches(spark, root, league, seasons))
+    t = side_totals(selected_matches(spark, root, league, seasons))
     out = t.agg(
         F.count_if((F.col("home_wins") > 0) & (F.col("away_wins") == 0)).alias("home_only"),
         F.count_if((F.col("away_wins") > 0) & (F.col("home_wins") == 0)).alias("away_only"),
@@ -117,7 +117,7 @@ def winning_team_players(spark: SparkSession, root: str, league: int = DEFAULT_L
 def goals_by_team_season(spark: SparkSession, root: str, league: int = DEFAULT_LEAGUE,
                          seasons: Sequence[str] = SEASONS_B, both_sides: bool = True) -> DataFrame:
     """Home plus away goals per team and season."""
-    t = _side_totals(selected_matches(spark, root, league, seasons), ("team_id", "season"))
+    t = side_totals(selected_matches(spark, root, league, seasons), ("team_id", "season"))
     if both_sides:
         t = t.where((F.col("home_matches") > 0) & (F.col("away_matches") > 0))
     return t.select("team_id", "season", (F.col("home_goals") + F.col("away_goals")).alias("goals"))
@@ -135,7 +135,7 @@ def avg_season_goals(spark: SparkSession, root: str, league: int = DEFAULT_LEAGU
 def goals_by_team(spark: SparkSession, root: str, league: int = DEFAULT_LEAGUE,
                   seasons: Sequence[str] = SEASONS_B, both_sides: bool = True) -> DataFrame:
     """Home plus away goals per team over a season list."""
-    t = _side_totals(selected_matches(spark, root, league, seasons))
+    t = side_totals(selected_matches(spark, root, league, seasons))
     if both_sides:
         t = t.where((F.col("home_matches") > 0) & (F.col("away_matches") > 0))
     return t.select("team_id", (F.col("home_goals") + F.col("away_goals")).alias("goals"))

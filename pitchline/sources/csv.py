@@ -25,10 +25,11 @@ _WRITE_NULL, _WRITE_EMPTY = "", '""'
 _READ_NULL, _READ_EMPTY = "\u0000", ""
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, folders: tuple[str, ...] = ()) -> None:
     """Write ``df`` as header CSV, replacing earlier output.  Timestamps keep
-    microseconds; white space around values is preserved."""
-    (df.write.mode("overwrite").options(**_DIALECT)
+    microseconds; white space around values is preserved.  Columns named in
+    ``folders`` split the output into one folder per value."""
+    (df.write.mode("overwrite").partitionBy(*folders).options(**_DIALECT)
        .option("nullValue", _WRITE_NULL).option("emptyValue", _WRITE_EMPTY)
        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
@@ -53,7 +54,9 @@ def _parse(text: Column, name: str, kind) -> Column:
     return F.when(bad, F.raise_error(msg)).otherwise(parsed).alias(name)
 
 
-PANDAS_NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "<NA>", "#N/A", "n/a", "-NaN", "-nan")
+#: Texts that spreadsheet and data-frame tools write, and read, as a missing value.
+NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+               "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = True,
@@ -79,8 +82,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, m
     raw = reader.option("inferSchema", "false").csv(path)
     if null_tokens:
         # Files written by tools that spell missing values as text (``NA``,
-        # ``NULL`` ...) are normalised before parsing; ``PANDAS_NULL_TOKENS``
-        # lists the spellings pandas reads as missing.
+        # ``NULL`` ...) are normalised before parsing; see ``NULL_TOKENS``.
         raw = raw.select(*[F.when(F.col(c).isin(list(null_tokens)), F.lit(None)).otherwise(F.col(c)).alias(c)
                            for c in raw.columns])
     missing = [f.name for f in schema.fields if f.name not in raw.columns]

@@ -171,14 +171,14 @@ def test_bucket_emptied_by_a_version_disappears(spark, tmp_path):
 
 
 def test_csv_null_tokens_are_opt_in(spark, tmp_path):
-    from pitchline.sources.csv import PANDAS_NULL_TOKENS
+    from pitchline.sources.csv import NULL_TOKENS
 
     path = str(tmp_path / "tokens")
     # Made-up delivery that spells missing values as text.
     spark.createDataFrame([("1", "NA", "x"), ("N/A", "2", "NULL")], "a string, b string, c string") \
         .write.option("header", "true").csv(path)
     schema = spark.createDataFrame([], "a bigint, b bigint, c string").schema
-    got = sorted((tuple(r) for r in read_csv(spark, path, schema, null_tokens=PANDAS_NULL_TOKENS).collect()), key=str)
+    got = sorted((tuple(r) for r in read_csv(spark, path, schema, null_tokens=NULL_TOKENS).collect()), key=str)
     assert got == sorted([(1, None, "x"), (None, 2, None)], key=str)
     with pytest.raises(Exception, match="cannot parse"):
         read_csv(spark, path, schema).collect()
