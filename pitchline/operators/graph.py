@@ -6,7 +6,7 @@ smaller neighbours of a node to their minimum.  Both steps are one grouped
 minimum and one join, so a hub's links are never gathered in one task and no
 pair of neighbours is materialised.  Distances to the component's smallest id
 shrink by a constant factor a round, so long chains need few rounds; the loop
-ends when a round changes nothing.  Every round is checkpointed to the shared
+ends when a round changes nothing.  Every round is written to the shared
 checkpoint folder, which keeps plans short and survives lost executors.
 """
 
@@ -31,9 +31,8 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """``node, component_id`` for every node of ``edges``; the component id is
     the smallest node id reachable.  Self-links keep their node as a component
     of its own; links with a null end are ignored."""
-    fs.ensure_checkpoint_dir(edges.sparkSession)
     ends = edges.where(F.col(a).isNotNull() & F.col(b).isNotNull()).select(*_links(F.col(a), F.col(b)))
-    links = ends.distinct().checkpoint()
+    links = fs.written(ends.distinct(), "links")
     before = None
     while (now := _signature(links)) != before:
         before = now
@@ -43,7 +42,7 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
         lowest = links.groupBy("hi").agg(F.min("lo").alias("low"))
         links = links.join(lowest, "hi").select(F.explode(F.array(
             F.struct(*_links(F.col("lo"), F.col("low"))), F.struct(*_links(F.col("hi"), F.col("low"))))).alias("e"))
-        links = links.select("e.*").distinct().checkpoint()
+        links = fs.written(links.select("e.*").distinct(), "links")
     return links.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("component_id"))
 
 

@@ -1,89 +1,74 @@
 """Elo ratings: a running team rating updated match by match.
 
-Ratings are sequential, so the history is processed season by season: the
-driver loops over the (few) seasons, and within a season every league is
-rated in parallel, one ``cogroup`` group per league holding that league
-season's matches and its teams' ratings at the season's start.  A team that
-appears in two leagues in one season joins those leagues into one group, so
-its rating is never updated in two places at once.  Each season's output is
-checkpointed to the shared checkpoint folder, which both cuts the plan and
-makes the carried ratings survive a lost executor.
+Expected scores follow rating periods, as chess federations use them: within a
+period of some months a match is judged by the ratings both teams had when the
+period began, and each team's rating moves after every match.  All matches of
+a period are therefore rated at once by joins and sums, however many there
+are, and the loop is as long as the history has periods.
 
 Model: every team starts at ``start``; the home side's expected score is
 ``1 / (1 + 10 ** ((away - home - home_bonus) / 400))``; a win scores 1, a
 draw 0.5, a loss 0; both ratings move by ``k`` times the home side's surprise,
-in opposite directions.  Matches are taken in order of season, kick-off and
-match id.
+in opposite directions.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchline.config import DRAW, HOME_WIN
-from pitchline.operators.graph import bipartite_components
 from pitchline.plans.curated import build_match
 from pitchline.sources import fs
 from pitchline.sources.raw import read_raw
 
-ELO_SCHEMA = ("match_id bigint, team_id bigint, side string, league_id bigint, season string, "
-              "match_ts timestamp_ntz, rating_before double, rating_after double")
-
 
-def _rate(k: float, home_bonus: float, start: float):
-    def rate(matches: pd.DataFrame, ratings: pd.DataFrame) -> pd.DataFrame:
-        current = dict(zip(ratings["team_id"], ratings["rating"]))
-        rows = []
-        m = matches.sort_values(["match_ts", "match_id"])
-        for r in m.itertuples(index=False):
-            h, a = current.get(r.home_team_id, start), current.get(r.away_team_id, start)
-            expected = 1.0 / (1.0 + 10.0 ** ((a - h - home_bonus) / 400.0))
-            score = 1.0 if r.result == HOME_WIN else 0.5 if r.result == DRAW else 0.0
-            delta = k * (score - expected)
-            current[r.home_team_id], current[r.away_team_id] = h + delta, a - delta
-            rows.append((r.match_id, r.home_team_id, "home", r.league_id, r.season, r.match_ts, h, h + delta))
-            rows.append((r.match_id, r.away_team_id, "away", r.league_id, r.season, r.match_ts, a, a - delta))
-        return pd.DataFrame(rows, columns=["match_id", "team_id", "side", "league_id", "season", "match_ts",
-                                           "rating_before", "rating_after"])
-    return rate
+def _rated(matches: DataFrame, gains: DataFrame, by: list[str], k: float, home_bonus: float) -> DataFrame:
+    """``matches`` with both teams' ``home_gain`` and ``away_gain`` over the start
+    rating, looked up in ``gains`` by team and ``by``, and the home side's ``change``."""
+    for side in ("home", "away"):
+        known = gains.withColumnsRenamed({"team_id": f"{side}_team_id", "gain": f"{side}_gain"})
+        matches = matches.join(known, [f"{side}_team_id", *by], "left").fillna(0.0, [f"{side}_gain"])
+    expected = 1 / (1 + F.pow(F.lit(10.0), (F.col("away_gain") - F.col("home_gain") - home_bonus) / 400))
+    score = F.when(F.col("result") == HOME_WIN, 1.0).when(F.col("result") == DRAW, 0.5).otherwise(0.0)
+    return matches.withColumn("change", k * (score - expected))
 
 
-def _groups(matches: DataFrame) -> DataFrame:
-    """Per (season, league): the group it is rated in (leagues sharing a team in
-    a season form one group, named by the smallest league key)."""
-    league_key = F.concat_ws("|", F.col("season"), F.lpad(F.col("league_id").cast("string"), 20, "0"))
-    edges = matches.select(league_key.alias("lk"), F.explode(F.array("home_team_id", "away_team_id")).alias("t")) \
-        .select("lk", F.concat_ws("|", F.split("lk", r"\|")[0], F.col("t").cast("string")).alias("tk"))
-    comp = bipartite_components(edges, "lk", "tk")
-    return comp.select(F.split("lk", r"\|")[0].alias("season"),
-                       F.split("lk", r"\|")[1].cast("bigint").alias("league_id"),
-                       F.col("component_id").alias("grp"))
+def elo_ratings(spark: SparkSession, root: str, k: float = 20.0, home_bonus: float = 60.0,
+                start: float = 1500.0, months: int = 6) -> DataFrame:
+    """Each team's rating before and after every match it played.
 
+    ``months`` is the length of a rating period.  A match of a team against
+    itself is skipped.
+    """
+    store = fs.scratch_dir(spark, "elo-matches")
+    month = F.year("match_ts") * 12 + F.month("match_ts") - 1
+    build_match(read_raw(spark, root, "raw_matches")).where(F.col("home_team_id") != F.col("away_team_id")) \
+        .withColumn("period", F.floor(month / months).cast("int")).hint("rebalance", F.col("period")) \
+        .write.partitionBy("period").parquet(store)
+    # Each step reads its own period's folder.  A history has a few periods a year.
+    periods = [int(name.partition("=")[2]) for name in fs.list_dirs(spark, store) if name.startswith("period=")]
+    schema = "match_id bigint, match_ts timestamp_ntz, season string, home_team_id bigint, away_team_id bigint, " \
+             "result string, league_id bigint, home_goals bigint, away_goals bigint, period int"
+    matches = spark.read.schema(schema).parquet(store)
+    gains = spark.createDataFrame([], "team_id bigint, gain double")
+    history = [gains.withColumn("period", F.lit(0))]
+    for period in sorted(periods):
+        history.append(gains.withColumn("period", F.lit(period)))
+        rated = _rated(matches.where(F.col("period") == period), gains, [], k, home_bonus)
+        moves = rated.select(F.inline(F.array(
+            F.struct(F.col("home_team_id").alias("team_id"), F.col("change").alias("gain")),
+            F.struct(F.col("away_team_id").alias("team_id"), (-F.col("change")).alias("gain")))))
+        gains = fs.written(gains.unionByName(moves).groupBy("team_id").agg(F.sum("gain").alias("gain")), "elo-gains")
 
-def elo_ratings(spark: SparkSession, root: str, k: float = 20.0, home_bonus: float = 60.0,
-                start: float = 1500.0) -> DataFrame:
-    """Each team's rating before and after every match it played."""
-    fs.ensure_checkpoint_dir(spark)
-    m = build_match(read_raw(spark, root, "raw_matches")).where(F.col("home_team_id") != F.col("away_team_id"))
-    m = m.join(_groups(m), ["season", "league_id"]).checkpoint()
-    # The loop runs once per season: a few dozen values even over a long history.
-    seasons = [r.season for r in m.select("season").distinct().orderBy("season").collect()]
-    ratings = spark.createDataFrame([], "team_id bigint, rating double")
-    outputs = []
-    for season in seasons:
-        ms = m.where(F.col("season") == season)
-        teams = ms.select("grp", F.explode(F.array("home_team_id", "away_team_id")).alias("team_id")).distinct()
-        start_ratings = teams.join(ratings, "team_id", "left") \
-            .select(F.col("grp").alias("_g"), "team_id", F.coalesce("rating", F.lit(start)).alias("rating"))
-        out = ms.groupBy("grp").cogroup(start_ratings.groupBy("_g")) \
-            .applyInPandas(_rate(k, home_bonus, start), ELO_SCHEMA).checkpoint()
-        outputs.append(out)
-        last = out.groupBy("team_id").agg(
-            F.max_by("rating_after", F.struct("match_ts", "match_id")).alias("rating"))
-        ratings = ratings.join(last, "team_id", "left_anti").unionByName(last).checkpoint()
-    result = outputs[0] if outputs else spark.createDataFrame([], ELO_SCHEMA)
-    for out in outputs[1:]:
-        result = result.unionByName(out)
-    return result
+    rated = _rated(matches, reduce(DataFrame.unionByName, history), ["period"], k, home_bonus)
+    teams = rated.select("match_id", "league_id", "season", "match_ts", "period", F.inline(F.array(*[
+        F.struct(F.col(f"{side}_team_id").alias("team_id"), F.lit(side).alias("side"), F.col(f"{side}_gain").alias("gain"),
+                 (sign * F.col("change")).alias("change")) for side, sign in (("home", 1), ("away", -1))])))
+    so_far = Window.partitionBy("team_id", "period").orderBy("match_ts", "match_id")
+    after = start + F.col("gain") + F.sum("change").over(so_far)
+    return teams.withColumn("rating_after", after).select(
+        "match_id", "team_id", "side", "league_id", "season", "match_ts",
+        (F.col("rating_after") - F.col("change")).alias("rating_before"), "rating_after")

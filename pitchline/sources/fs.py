@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _path(spark: SparkSession, path: str):
@@ -78,6 +78,18 @@ def scratch_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/pitchline/{job}/{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a fresh folder of ``job`` and read back.
+
+    For steps of a loop this is safer than ``checkpoint()``, which keeps the
+    size Spark estimated for the plan: joins multiply estimates, so after some
+    ten steps the number itself takes longer to compute than the data.
+    """
+    path = scratch_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point ``SparkContext.setCheckpointDir`` at the shared root, once."""
     root = checkpoint_root(spark)

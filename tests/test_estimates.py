@@ -67,19 +67,20 @@ def test_colley_ratings_solve_the_system(spark, sf001):
             assert abs(lhs - rhs) < 1e-9
 
 
-def test_elo_ratings_follow_the_sequential_update(spark, sf001):
+def test_elo_ratings_follow_the_update_by_periods(spark, sf001):
     from pitchline.plans import ratings
 
     got = ratings.elo_ratings(spark, sf001).toPandas().set_index(["match_id", "team_id"])
     m = duck(sf001).execute(CURATED_MATCH_SQL).df()
-    m = m[m.home_team_id != m.away_team_id].sort_values(["season", "match_ts", "match_id"])
+    m = m[m.home_team_id != m.away_team_id].sort_values(["match_ts", "match_id"])
     assert len(got) == 2 * len(m)
-    current = {}
+    current, opening, period = {}, {}, None
     for r in m.itertuples():
+        if (r.match_ts.year, r.match_ts.month > 6) != period:
+            period, opening = (r.match_ts.year, r.match_ts.month > 6), dict(current)
+        expected = 1 / (1 + 10 ** ((opening.get(r.away_team_id, 1500.0) - opening.get(r.home_team_id, 1500.0) - 60) / 400))
+        d = 20 * ({"Ganado": 1.0, "Empate": 0.5, "Perdido": 0.0}[r.result] - expected)
         h, a = current.get(r.home_team_id, 1500.0), current.get(r.away_team_id, 1500.0)
-        expected = 1 / (1 + 10 ** ((a - h - 60) / 400))
-        score = {"Ganado": 1.0, "Empate": 0.5, "Perdido": 0.0}[r.result]
-        d = 20 * (score - expected)
         current[r.home_team_id], current[r.away_team_id] = h + d, a - d
         assert got.loc[(r.match_id, r.home_team_id), "rating_after"] == pytest.approx(h + d, abs=1e-9)
         assert got.loc[(r.match_id, r.away_team_id), "rating_before"] == pytest.approx(a, abs=1e-9)
