@@ -4,8 +4,10 @@ A page is read as blocks of text, each with the path of tags that leads to it.
 For every path the text length and the punctuation per block are summed up,
 smoothed over neighbouring paths and multiplied: running prose scores high,
 menus and captions low.  The paths above a threshold mark the element that
-holds the article, and its blocks are the main text; parts that their tag or
-class names as furniture (menus, adverts, comments, forms) never count.
+holds the article, and its blocks are the main text.  Parts that their tag
+names as furniture (menus, forms) never count.  A class, id or role can name a
+part too (adverts, comments), but also the page around one ("has-sidebar"), so
+such elements are left out only where they do not hold the best prose.
 """
 
 from __future__ import annotations
@@ -27,10 +29,12 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 FURNITURE = set("head script style noscript template nav footer aside form button select textarea iframe svg dialog menu "
                 "object".split())
-#: Words in a class, id or role that name such parts.
+#: Words in a class, id or role that may name such parts.
 _NAMED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|"
                     r"modal|nav\w*|newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|"
                     r"sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Elements whose names say nothing about them, and those that only what holds the article contains.
+_WHOLE, _TITLES = {"html", "body", "article", "main"}, {"h1", "main"}
 #: Blocks that end an open block of the same family, as browsers do.
 _CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
            "th": {"td", "th"}, "option": {"option"}}
@@ -40,17 +44,18 @@ THRESHOLD = 0.2
 
 
 class _Blocks(HTMLParser):
-    """Collects ``(path, furniture, text)`` in page order."""
+    """Collects ``(path, furniture, text)`` in page order, and the paths of elements
+    with a name from ``_NAMED``: true where nothing speaks against it."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks, self.text = [], []
+        self.blocks, self.text, self.named = [], [], {}
         self.open = [("", False)]  # (tag and class, inside furniture)
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((tuple(name for name, _ in self.open[1:]), self.open[-1][1], text))
+            self.blocks.append((self._path(), self.open[-1][1], text))
         self.text = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -66,8 +71,12 @@ class _Blocks(HTMLParser):
             self.open.pop()
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         top = tag == "header" and not {"article", "main"} & {name.split(".")[0] for name, _ in self.open}
-        hidden = self.open[-1][1] or tag in FURNITURE or top or (tag not in ("html", "body", "article", "main") and bool(_NAMED.search(named)))
-        self.open.append((f"{tag}.{named}" if named else tag, hidden))
+        self.open.append((f"{tag}.{named}" if named else tag, self.open[-1][1] or tag in FURNITURE or top))
+        path = self._path()
+        if tag in _TITLES and not self.open[-1][1]:
+            self.named.update((path[:n], False) for n in range(1, len(path)) if path[:n] in self.named)
+        if tag not in _WHOLE and _NAMED.search(named):
+            self.named.setdefault(path, all(map(_NAMED.match, named.split())))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
@@ -82,10 +91,26 @@ class _Blocks(HTMLParser):
         if self._tag(-1) not in ("script", "style"):
             self.text.append(data)
 
+    def _path(self) -> tuple[str, ...]:
+        return tuple(name for name, _ in self.open[1:])
+
     def _tag(self, at: int) -> str:
         return self.open[at][0].split(".")[0]
 
 
+def _prose(blocks: list[tuple[tuple, str]]) -> dict[tuple, float]:
+    """The paths of running text and their scores."""
+    paths: dict[tuple, list[int]] = {}
+    for path, text in blocks:
+        total = paths.setdefault(path, [0, 0, 0])
+        for i, n in enumerate((1, len(text), len(_PUNCTUATION.findall(text)))):
+            total[i] += n
+    nodes, chars, signs = np.array(list(paths.values()), float).T
+    smooth = lambda x: np.convolve(np.pad(x, 1, mode="edge"), [0.15, 0.7, 0.15], "valid")
+    score = smooth(chars / nodes) * np.log1p(smooth(signs / nodes)) * np.sqrt(chars) + 1e-9
+    return {path: s for path, s in zip(paths, score.tolist()) if s >= THRESHOLD * score.max()}
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in order, one a line, white space in each
     reduced to single spaces.  Empty when the page is null or has no such text."""
@@ -96,17 +121,15 @@ def main_text(html: str | None) -> str:
     blocks = [(path, text) for path, furniture, text in parser.blocks if not furniture]
     if not blocks:
         return ""
-    paths: dict[tuple, list[int]] = {}
-    for path, text in blocks:
-        total = paths.setdefault(path, [0, 0, 0])
-        for i, n in enumerate((1, len(text), len(_PUNCTUATION.findall(text)))):
-            total[i] += n
-    nodes, chars, signs = np.array(list(paths.values()), float).T
-    smooth = lambda x: np.convolve(np.pad(x, 1, mode="edge"), [0.15, 0.7, 0.15], "valid")
-    score = smooth(chars / nodes) * np.log1p(smooth(signs / nodes)) * np.sqrt(chars) + 1e-9
-    prose = [path for path, s in zip(paths, score) if s >= THRESHOLD * score.max()]
+    if parser.named:
+        around = {path: [path[:n] for n in range(1, len(path) + 1) if path[:n] in parser.named] for path, _ in blocks}
+        # The best prose shows which named elements hold the article.  Prose in an element with no other
+        # name (a long thread of comments) is the article only where there is none outside, however short.
+        prose = {path: 0.0 for path in around if any(name.split(".")[0] == "article" for name in path)} | _prose(blocks)
+        best = min(prose, key=lambda path: (sum(parser.named[e] for e in around[path]), -prose[path]))
+        blocks = [(path, text) for path, text in blocks if set(around[path]) <= set(around[best])]
     # The article is the element all prose lies in; a lone path's blocks lie in its parent.
-    root = commonprefix([p[:-1] for p in prose])
+    root = commonprefix([p[:-1] for p in _prose(blocks)])
     return "\n".join(text for path, text in blocks if path[:len(root)] == root)
 
 

@@ -103,6 +103,15 @@ def test_main_text_leaves_page_furniture_out():
     assert main_text.main_text(None) == main_text.main_text("") == ""
 
 
+@pytest.mark.parametrize("wrapper", ["site has-sidebar", "post comments-open", "entry no-comments", "has-sidebar"])
+def test_main_text_in_an_element_named_like_furniture(wrapper):
+    prose = "It rained, so we stayed in. Nobody minded; there was tea, and there were books."
+    page = (f"<body><p>A short, dry note.</p><div class='{wrapper}'><h1>A wet day</h1><div><p>{prose}</p><p>{prose}</p></div>"
+            f"<div class='sidebar'><p>Read more, and more.</p></div><div id='comments'>{f'<p>Yes. {prose}</p>' * 3}</div></div></body>")
+    text = main_text.main_text(page)
+    assert f"{prose}\n{prose}" in text and "Read more" not in text and "Yes." not in text
+
+
 def test_licenses_are_found_with_their_span(spark):
     text = "é words before. released  under the MIT\nlicense. And after."
     rows = licenses.find_licenses(spark.createDataFrame([(1, text), (2, None), (3, "the MIT campus")], "doc_id long, text string")).collect()
