@@ -29,6 +29,8 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 FURNITURE = set("head script style noscript template nav footer aside form button select textarea iframe svg dialog menu "
                 "object".split())
+#: All that can stand in a head; anything else ends it, as its end tag may be left out.
+_HEAD = set("base basefont bgsound head link meta noscript script style template title".split())
 #: Words in a class, id or role that may name such parts.
 _NAMED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|"
                     r"modal|nav\w*|newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|"
@@ -58,7 +60,15 @@ class _Blocks(HTMLParser):
             self.blocks.append((self._path(), self.open[-1][1], text))
         self.text = []
 
+    def leave_head(self) -> None:
+        tags = [self._tag(at) for at in range(len(self.open))]
+        if "head" in tags:
+            self.flush()
+            del self.open[tags.index("head"):]
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "body" or self._tag(-1) == "head" and tag not in _HEAD:
+            self.leave_head()
         if tag in INLINE:
             self.text.append(" " * (tag == "br"))
             return
@@ -88,6 +98,8 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self._tag(-1) == "head" and data.strip():
+            self.leave_head()
         if self._tag(-1) not in ("script", "style"):
             self.text.append(data)
 

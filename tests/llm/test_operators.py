@@ -112,6 +112,12 @@ def test_main_text_in_an_element_named_like_furniture(wrapper):
     assert f"{prose}\n{prose}" in text and "Read more" not in text and "Yes." not in text
 
 
+@pytest.mark.parametrize("start", ["<body>", "<div>", "<noscript><body>", "<a href='/'></a>", ""])
+def test_main_text_after_a_head_without_end_tag(start):
+    page = f"<html><head><meta charset=utf-8><title>T</title><style>p {{}}</style>{start}It rained, so we stayed in.<p>Nobody minded, of course."
+    assert main_text.main_text(page) == "It rained, so we stayed in.\nNobody minded, of course."
+
+
 def test_licenses_are_found_with_their_span(spark):
     text = "é words before. released  under the MIT\nlicense. And after."
     rows = licenses.find_licenses(spark.createDataFrame([(1, text), (2, None), (3, "the MIT campus")], "doc_id long, text string")).collect()
