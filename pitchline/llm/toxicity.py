@@ -39,7 +39,12 @@ LETTERS = 27
 _SYMBOL = np.zeros(256, np.int32)
 _SYMBOL[97:123] = _SYMBOL[65:91] = np.arange(1, 27)
 
-_SPACED = re.compile(r"(?<!\w)(?:[^\W_][ .*_\-]{1,3}){3,}[^\W_](?!\w)")
+#: Signs that stand for letters.  A star does so in a spelled-out word only if it stands alone; else it separates.
+_SIGNS = re.escape("".join(c for c in LOOKALIKES if not c.isalnum()))
+_LETTER = rf"(?:[^\W_]|(?!\*)[{_SIGNS}]|(?<=\s)\*(?=\s))"
+_BETWEEN = r"(?:[\s._\-]|(?<!\s)\*|\*(?!\s))"
+_SPACED = re.compile(rf"(?<!\w){_LETTER}(?:{_BETWEEN}++{_LETTER}){{3,}}(?!\w)")
+_SEPARATOR = re.compile(_BETWEEN)
 _TRIPLE = re.compile(r"(.)\1\1")
 _REPEAT = re.compile(r"(.)\1+")
 _EDGE = re.compile(r"^[^\w@$!|(€£]+|[\W_]+$")
@@ -114,9 +119,14 @@ class Restorer:
         return [_REPEAT.sub(r"\1", core)]
 
     def spaced_words(self, text: str) -> list[str]:
-        """Words spelled out with spaces or signs between their letters."""
-        runs = (re.sub(r"[ .*_\-]", "", m) for m in _SPACED.findall(text))
-        return [_REPEAT.sub(r"\1", w) for r in runs if not r.isdigit() for w in self.restore(r, spaced=True).split()]
+        """Words spelled out with white space or signs between their letters."""
+        words: dict[str, None] = {}
+        for match in _SPACED.findall(text):
+            run = _SEPARATOR.sub("", f" {match} ")
+            if any(map(str.isalpha, run)):  # signs at its ends and stars may also be just that
+                for reading in dict.fromkeys((run, _EDGE.sub("", run), run.replace("*", ""))):
+                    words.update(dict.fromkeys(_REPEAT.sub(r"\1", w) for w in self.restore(reading, spaced=True).split()))
+        return list(words)
 
 
 def terms(word: str) -> set[str]:

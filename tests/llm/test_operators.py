@@ -129,6 +129,9 @@ def test_disguised_words_are_restored(spark):
     restorer = toxicity.Restorer(toxicity.character_model(plain))
     assert [restorer.words(w) for w in ("1d10t", "m0rooon", "tr@sh!!", "555")] == [["idiot"], ["moron"], ["trash"], []]
     assert restorer.spaced_words("an i d i o t") == ["idiot"]
+    for text in ("i d ! o t", "i\nd\r\n\r\ni\to\tt", "1 d 1 0 t !", "i*d*i*o*t", "i d * o t"):
+        assert "idiot" in restorer.spaced_words(text), text
+    assert "trash" in restorer.spaced_words("of t r @ s h.") and restorer.spaced_words("* * * * * 1 + 2 + 3 + 4") == []
 
 
 @pytest.mark.parametrize("query, label, least", [(toxicity.toxic_documents, "toxic", 0.93), (text_quality.document_quality, "quality", 0.93)])
