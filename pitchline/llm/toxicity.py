@@ -45,7 +45,9 @@ _LETTER = rf"(?:[^\W_]|(?!\*)[{_SIGNS}]|(?<=\s)\*(?=\s))"
 _BETWEEN = r"(?:[\s._\-]|(?<!\s)\*|\*(?!\s))"
 _SPACED = re.compile(rf"(?<!\w){_LETTER}(?:{_BETWEEN}++{_LETTER}){{3,}}(?!\w)")
 _SEPARATOR = re.compile(_BETWEEN)
-_TRIPLE = re.compile(r"(.)\1\1")
+#: Signs that stand for no letter, and what lies between signs of any kind.
+_BREAK = re.compile(rf"(?:[^\w{_SIGNS}]|_)+")
+_PIECE = re.compile(r"[^\W_]+")
 _REPEAT = re.compile(r"(.)\1+")
 _EDGE = re.compile(r"^[^\w@$!|(€£]+|[\W_]+$")
 
@@ -90,7 +92,7 @@ class Restorer:
 
     def restore(self, chars: Iterable[str], spaced: bool = False) -> str:
         """The likeliest original; ``spaced`` allows word borders between the characters."""
-        paths = {(0, 0): (0.0, "")}
+        paths = {(0, 0): (0.0, None)}  # last two symbols -> score, (text before, what was written last)
         before = ""
         for char in chars:
             reached: dict[tuple[int, int], tuple[float, str]] = {}
@@ -103,20 +105,32 @@ class Restorer:
                         total += self.model[state[0]][state[1]][s]
                         state = (state[1], s)
                     if state not in reached or total > reached[state][0]:
-                        reached[state] = (total, text + written)
+                        reached[state] = (total, (text, written) if written else text)
             paths, before = reached, char
-        return max((score + self.model[a][b][0], text) for (a, b), (score, text) in paths.items())[1]
+        text = max(paths.items(), key=lambda p: p[1][0] + self.model[p[0][0]][p[0][1]][0])[1][1]
+        letters = []
+        while text:
+            text, written = text
+            letters.append(written)
+        return "".join(reversed(letters))
+
+    def _plain(self, core: str) -> str:
+        return _REPEAT.sub(r"\1", core if core.isalpha() else self.restore(core))
 
     def words(self, token: str) -> list[str]:
-        """The plain words behind one lower-case token; numbers and signs have none."""
+        """The plain words behind one lower-case token: read as one word, and each part
+        between signs that stand for no letter; numbers and signs have none."""
         core = _EDGE.sub("", token)
-        if not any(map(str.isalpha, core)):
-            return []
-        if not core.isalpha() or _TRIPLE.search(core):
-            if len(core) > 40:  # addresses and the like: words are what lies between the signs
-                return [_REPEAT.sub(r"\1", w) for w in re.findall(r"[^\W\d_]+", core)]
-            core = self.restore(core)
-        return [_REPEAT.sub(r"\1", core)]
+        if core.isalpha():
+            return [self._plain(core)]
+        parts = _BREAK.split(core)
+        # Single letters are spelling, not words.
+        readings = ["".join(parts), *(part for p in parts if len(part := _EDGE.sub("", p)) > 1)]
+        return list(dict.fromkeys(self._plain(r) for r in dict.fromkeys(readings) if any(map(str.isalpha, r))))
+
+    def pieces(self, token: str) -> list[str]:
+        """The words of a token whose signs, look-alikes too, are only punctuation."""
+        return [] if token.isalpha() else [self._plain(p) for p in _PIECE.findall(token) if any(map(str.isalpha, p))]
 
     def spaced_words(self, text: str) -> list[str]:
         """Words spelled out with white space or signs between their letters."""
@@ -148,7 +162,7 @@ class Judge:
     def _token(self, token: str) -> float:
         if len(self.known) >= self.LIMIT:
             self.known.clear()
-        score = self.known[token] = max(map(self._word, self.restorer.words(token)), default=0.0)
+        score = self.known[token] = max(map(self._word, self.restorer.words(token) + self.restorer.pieces(token)), default=0.0)
         return score
 
     def score(self, text: str | None) -> float:

@@ -129,6 +129,11 @@ def test_disguised_words_are_restored(spark):
     restorer = toxicity.Restorer(toxicity.character_model(plain))
     assert [restorer.words(w) for w in ("1d10t", "m0rooon", "tr@sh!!", "555")] == [["idiot"], ["moron"], ["trash"], []]
     assert restorer.spaced_words("an i d i o t") == ["idiot"]
+    long = "-".join(["garden"] * 9)
+    for token in ("you,idiot", "1d10t/you", f"{long}-1d10t-{long}", "i-d-i-o-t", "idiooot"):
+        assert "idiot" in restorer.words(token), token
+    judge = toxicity.Judge(toxicity.character_model(plain), {"idiot": 2.0})
+    assert [judge.score(t) for t in ("you!idiot", "(idiot)", "a garden-trash")] == [2.0, 2.0, 0.0]
     for text in ("i d ! o t", "i\nd\r\n\r\ni\to\tt", "1 d 1 0 t !", "i*d*i*o*t", "i d * o t"):
         assert "idiot" in restorer.spaced_words(text), text
     assert "trash" in restorer.spaced_words("of t r @ s h.") and restorer.spaced_words("* * * * * 1 + 2 + 3 + 4") == []
