@@ -124,6 +124,24 @@ def test_licenses_are_found_with_their_span(spark):
     assert [(r.doc_id, r.license, text[r.start:r.end]) for r in rows] == [(1, "MIT", "released  under the MIT\nlicense")]
 
 
+@pytest.mark.parametrize("text, name", [
+    ("Licensed under the MIT License", "MIT"), ("licensed under the GNU General Public License, version 2", "GPL-2.0"),
+    ("This work is licensed under the GNU Lesser General Public License, version 3", "LGPL-3.0"), ("Licensed under CC BY-ND 4.0", "CC-BY-ND-4.0"),
+    ("under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License", "AGPL-3.0")])
+def test_license_variants_are_told_apart(text, name):
+    index = licenses.Index(licenses.TEMPLATES, {})
+    assert index.scan(f"Some words. {text}. And more.".encode(), licenses.COVERAGE) == [(name, 1.0, 12, 12 + len(text))]
+
+
+def test_whole_license_texts():
+    index = licenses.Index(licenses.TEMPLATES, licenses.TEXTS)
+    for name, text in licenses.TEXTS.items():
+        found = index.scan(f"Copyright somebody\n\n{text}\nint main".encode(), licenses.COVERAGE)
+        assert [f[0] for f in found] == [name] and found[0][1] > 0.97 and found[0][3] - found[0][2] > 0.95 * len(text), (name, found)
+    twice = licenses.TEXTS["MIT"] + "Copyright another\n" + licenses.TEXTS["MIT"]
+    assert [f[0] for f in index.scan(twice.encode(), licenses.COVERAGE)] == ["MIT", "MIT"]
+
+
 def test_disguised_words_are_restored(spark):
     plain = spark.createDataFrame([("an idiot and a moron made trash of the garden",)] * 5, "text string")
     restorer = toxicity.Restorer(toxicity.character_model(plain))
