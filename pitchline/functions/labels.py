@@ -31,3 +31,8 @@ def goal_period(minute: Column) -> Column:
     return F.when(minute > 90, F.lit(7)).otherwise(
         F.floor((minute - 1) / 15).cast("int") + 1
     )
+
+
+def name_key(name: Column) -> Column:
+    """A name without regard to case and spacing; accents stay."""
+    return F.lower(F.regexp_replace(F.regexp_replace(name, r"(?U)^\s+|\s+$", ""), r"(?U)\s+", " "))

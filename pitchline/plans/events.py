@@ -74,6 +74,38 @@ def goal_minute_distribution(spark: SparkSession, root: str) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("goals"))
 
 
+def comeback_wins(spark: SparkSession, root: str) -> DataFrame:
+    """Matches won by a team that was behind, from the minutes of the goal events.
+
+    Events are put in order of minute, then of place in the document, and the
+    winner's lead is followed from one to the next.  Matches with an event
+    without a minute or a team of the match, or whose events do not add up to
+    the score, are left out.
+    """
+    m = current_matches(read_raw(spark, root, "raw_matches"), (
+        "goal", "home_team_api_id", "away_team_api_id", "home_team_goal", "away_team_goal")).where("home_team_goal != away_team_goal")
+    home = F.col("home_team_goal") > F.col("away_team_goal")
+    m = m.select(F.col("match_api_id").alias("match_id"), F.when(home, F.col("home_team_api_id")).otherwise(F.col("away_team_api_id")).alias("team_id"),
+                 F.when(home, F.col("away_team_api_id")).otherwise(F.col("home_team_api_id")).alias("loser"),
+                 F.greatest("home_team_goal", "away_team_goal").alias("scored"), F.least("home_team_goal", "away_team_goal").alias("conceded"),
+                 event_array(F.col("goal"), ("team", "minute")).alias("events"))
+    m = m.withColumn("goals", F.array_sort(F.transform("events", lambda e, i: F.struct(
+        as_long(e["minute"]).alias("minute"), i.alias("place"), as_long(e["team"]).alias("team")))))
+    goals_of = lambda team: F.size(F.filter("goals", lambda g: g["team"] == F.col(team)))
+    m = m.where(~F.exists("goals", lambda g: g["minute"].isNull() | g["team"].isNull()) & (goals_of("team_id") == F.col("scored"))
+                & (goals_of("loser") == F.col("conceded")) & (F.size("goals") == F.col("scored") + F.col("conceded")))
+    start = F.struct(F.lit(0).alias("lead"), F.lit(0).alias("deficit"), F.lit(0).cast("long").alias("deficit_minute"), F.lit(0).cast("long").alias("lead_minute"))
+
+    def after(so_far, goal):
+        lead = so_far["lead"] + F.when(goal["team"] == F.col("team_id"), 1).otherwise(-1)
+        return F.struct(lead.alias("lead"), F.greatest(so_far["deficit"], -lead).alias("deficit"),
+                        F.when(-lead > so_far["deficit"], goal["minute"]).otherwise(so_far["deficit_minute"]).alias("deficit_minute"),
+                        F.when((lead == 1) & (so_far["lead"] == 0), goal["minute"]).otherwise(so_far["lead_minute"]).alias("lead_minute"))
+
+    return m.select("match_id", "team_id", F.aggregate("goals", start, after).alias("course")).where("course.deficit > 0") \
+            .select("match_id", "team_id", "course.deficit", "course.deficit_minute", "course.lead_minute")
+
+
 def card_minute_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Yellow and red cards per league and fifteen-minute period, from the card
     events of each match's latest row; events without a minute of 1 or more
@@ -184,3 +216,18 @@ c AS (SELECT league_id, TRY_CAST(x_minute AS BIGINT) AS minute, x_color AS color
 SELECT league_id, CAST(CASE WHEN minute > 90 THEN 7 ELSE (minute - 1) // 15 + 1 END AS INTEGER) AS period,
        CAST(count_if(color = 'y') AS BIGINT) AS yellow_cards, CAST(count_if(color = 'r') AS BIGINT) AS red_cards
 FROM c WHERE minute >= 1 GROUP BY 1, 2""")
+
+COMEBACK_WINS_SQL = ("WITH " + CURRENT_MATCHES_CTE + ",\n"
+                     + _events_cte("current_matches", "goal", ("team", "minute"), "ev") + """,
+m AS (SELECT match_api_id AS match_id, home_team_goal AS hg, away_team_goal AS ag, home_team_api_id AS home, away_team_api_id AS away,
+             CASE WHEN home_team_goal > away_team_goal THEN home_team_api_id ELSE away_team_api_id END AS team_id
+      FROM current_matches WHERE home_team_goal <> away_team_goal),
+g AS (SELECT m.*, e.seq, TRY_CAST(x_minute AS BIGINT) AS minute, TRY_CAST(x_team AS BIGINT) AS team FROM m JOIN ev e USING (match_id)),
+good AS (SELECT match_id FROM g GROUP BY match_id, hg, ag
+         HAVING count(*) = count(minute) AND count(*) = hg + ag AND count(*) FILTER (team = home) = hg AND count(*) FILTER (team = away) = ag),
+course AS (SELECT match_id, team_id, minute, seq, team = team_id AS ours, sum(CASE WHEN team = team_id THEN 1 ELSE -1 END)
+                  OVER (PARTITION BY match_id ORDER BY minute, seq) AS lead FROM g JOIN good USING (match_id)),
+low AS (SELECT match_id, min(lead) AS low FROM course GROUP BY 1 HAVING min(lead) < 0)
+SELECT match_id, team_id, CAST(-low AS INTEGER) AS deficit, arg_min(minute, (minute, seq)) FILTER (lead = low) AS deficit_minute,
+       arg_max(minute, (minute, seq)) FILTER (lead = 1 AND ours) AS lead_minute
+FROM course JOIN low USING (match_id) GROUP BY match_id, team_id, low""")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pitchline.config import DEFAULT_LEAGUE, SEASONS_A, SEASONS_AB
 from pitchline.functions.fractions import sample_variance_parts
+from pitchline.functions.labels import name_key
 from pitchline.operators.asof import latest_at_or_before
 from pitchline.operators.cleaning import complete_rows, current_matches, latest_by
 from pitchline.operators.reshape import lineup_slots
@@ -266,8 +267,7 @@ def player_transfers(spark: SparkSession, root: str) -> DataFrame:
 def namesake_players(spark: SparkSession, root: str) -> DataFrame:
     """Names shared by two or more players once case and spacing are ignored."""
     p = read_raw(spark, root, "raw_players")
-    key = F.lower(F.regexp_replace(F.regexp_replace("player_name", r"(?U)^\s+|\s+$", ""), r"(?U)\s+", " "))
-    g = p.select(key.alias("name_key"), "player_api_id").distinct() \
+    g = p.select(name_key(F.col("player_name")).alias("name_key"), "player_api_id").distinct() \
          .groupBy("name_key").agg(F.count(F.lit(1)).alias("player_count"),
                                   F.sort_array(F.collect_list("player_api_id")).alias("player_ids"))
     return g.where(F.col("player_count") >= 2)

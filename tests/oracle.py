@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import date, datetime
 
 import duckdb
 import pandas as pd
@@ -31,6 +32,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if type(v) is date:
+        return datetime(v.year, v.month, v.day)
     if isinstance(v, bool):
         return v
     if hasattr(v, "item"):
@@ -49,7 +52,7 @@ def spark_rows(df) -> list[tuple]:
 
 
 DUCK_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "string": "VARCHAR",
-              "timestamp_ntz": "TIMESTAMP", "boolean": "BOOLEAN", "array<bigint>": "BIGINT[]",
+              "timestamp_ntz": "TIMESTAMP", "date": "DATE", "boolean": "BOOLEAN", "array<bigint>": "BIGINT[]",
               "array<string>": "VARCHAR[]"}
 
 

@@ -3,7 +3,7 @@ on the odd tables (nulls, repeated rows, repeated keys)."""
 
 import pytest
 
-from pitchline.plans import curated, events, lineups, players, quality, teams
+from pitchline.plans import curated, events, lineups, players, quality, squads, teams
 from tests.oracle import assert_same
 
 CASES = [
@@ -21,9 +21,10 @@ CASES = [
                    "most_variable_players", "least_variable_players", "potential_range",
                    "latest_player_attributes", "player_attribute_trend", "squad_rating_at_match",
                    "player_appearances", "player_transfers", "namesake_players"]),
+        (squads, ["teammates", "alike_squads", "core_trios"]),
         (lineups, ["player_impact", "lineup_changes", "squad_age_at_match"]),
         (events, ["goal_events", "card_events", "top_scorers", "goal_minute_distribution",
-                  "goal_xml_score_check", "team_discipline", "card_minute_distribution"]),
+                  "goal_xml_score_check", "team_discipline", "card_minute_distribution", "comeback_wins"]),
         (quality, ["raw_null_profile", "key_null_audit", "table_profile", "null_cells_by_year",
                    "null_counts_by_year", "cleanest_season_window", "snapshot_date_coverage",
                    "incomplete_row_quarantine", "orphan_references", "duplicate_key_report",
