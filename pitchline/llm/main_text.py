@@ -3,11 +3,13 @@
 A page is read as blocks of text, each with the path of tags that leads to it.
 For every path the text length and the punctuation per block are summed up,
 smoothed over neighbouring paths and multiplied: running prose scores high,
-menus and captions low.  The paths above a threshold mark the element that
-holds the article, and its blocks are the main text.  Parts that their tag
-names as furniture (menus, forms) never count.  A class, id or role can name a
-part too (adverts, comments), but also the page around one ("has-sidebar"), so
-such elements are left out only where they do not hold the best prose.
+menus and captions low.  The paths above a threshold mark where the article is.
+Its blocks are all those of the ``article`` or ``main`` element around, or of the
+element that all prose lies in: titles and short sections belong to it too.
+Parts that their tag names as furniture (menus, buttons) never count.  A class,
+id or role can name a part too (adverts, comments), but also the page around one
+("has-sidebar"), and a form can be one or hold the whole page.  So such elements
+are left out only where they do not hold the best prose.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from pitchline.llm import tables
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
              "strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-FURNITURE = set("head script style noscript template nav footer aside form button select textarea iframe svg dialog menu "
+FURNITURE = set("head script style noscript template nav footer aside button select textarea iframe svg dialog menu "
                 "object".split())
 #: All that can stand in a head; anything else ends it, as its end tag may be left out.
 _HEAD = set("base basefont bgsound head link meta noscript script style template title".split())
@@ -47,17 +49,28 @@ THRESHOLD = 0.2
 
 class _Blocks(HTMLParser):
     """Collects ``(path, furniture, text)`` in page order, and the paths of elements
-    with a name from ``_NAMED``: true where nothing speaks against it."""
+    that are a form or have a name from ``_NAMED``: true where nothing speaks against it.
+
+    Paths are numbered, and ``parents`` has the path and name that each continues."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks, self.text, self.named = [], [], {}
-        self.open = [("", False)]  # (tag and class, inside furniture)
+        self.parents, self.numbers = [(-1, "")], {}
+        self.open = [("", 0, False)]  # tag, path, inside furniture
+
+    def path(self, number: int) -> list[int]:
+        """A path's number after those of all it continues, but for the page itself."""
+        out = []
+        while number > 0:
+            out.append(number)
+            number = self.parents[number][0]
+        return out[::-1]
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((self._path(), self.open[-1][1], text))
+            self.blocks.append((self.open[-1][1], self.open[-1][2], text))
         self.text = []
 
     def leave_head(self) -> None:
@@ -80,13 +93,16 @@ class _Blocks(HTMLParser):
         while self._tag(-1) in _CLOSES.get(tag, ()):
             self.open.pop()
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        top = tag == "header" and not {"article", "main"} & {name.split(".")[0] for name, _ in self.open}
-        self.open.append((f"{tag}.{named}" if named else tag, self.open[-1][1] or tag in FURNITURE or top))
-        path = self._path()
-        if tag in _TITLES and not self.open[-1][1]:
-            self.named.update((path[:n], False) for n in range(1, len(path)) if path[:n] in self.named)
-        if tag not in _WHOLE and _NAMED.search(named):
-            self.named.setdefault(path, all(map(_NAMED.match, named.split())))
+        _, parent, inside = self.open[-1]
+        top = tag == "header" and not {"article", "main"} & {name for name, _, _ in self.open}
+        number = self.numbers.setdefault((parent, tag, named), len(self.parents))
+        if number == len(self.parents):
+            self.parents.append((parent, tag))
+        self.open.append((tag, number, inside or tag in FURNITURE or top))
+        if tag in _TITLES and not self.open[-1][2]:
+            self.named.update((n, False) for _, n, _ in self.open[:-1] if n in self.named)
+        if tag == "form" or tag not in _WHOLE and _NAMED.search(named):
+            self.named.setdefault(number, tag == "form" or all(map(_NAMED.match, named.split())))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
@@ -103,16 +119,13 @@ class _Blocks(HTMLParser):
         if self._tag(-1) not in ("script", "style"):
             self.text.append(data)
 
-    def _path(self) -> tuple[str, ...]:
-        return tuple(name for name, _ in self.open[1:])
-
     def _tag(self, at: int) -> str:
-        return self.open[at][0].split(".")[0]
+        return self.open[at][0]
 
 
-def _prose(blocks: list[tuple[tuple, str]]) -> dict[tuple, float]:
+def _prose(blocks: list[tuple[int, str]]) -> dict[int, float]:
     """The paths of running text and their scores."""
-    paths: dict[tuple, list[int]] = {}
+    paths: dict[int, list[int]] = {}
     for path, text in blocks:
         total = paths.setdefault(path, [0, 0, 0])
         for i, n in enumerate((1, len(text), len(_PUNCTUATION.findall(text)))):
@@ -133,16 +146,20 @@ def main_text(html: str | None) -> str:
     blocks = [(path, text) for path, furniture, text in parser.blocks if not furniture]
     if not blocks:
         return ""
+    paths = {path: parser.path(path) for path, _ in blocks}
+    tag = lambda number: parser.parents[number][1]
     if parser.named:
-        around = {path: [path[:n] for n in range(1, len(path) + 1) if path[:n] in parser.named] for path, _ in blocks}
-        # The best prose shows which named elements hold the article.  Prose in an element with no other
+        around = {path: {n for n in whole if n in parser.named} for path, whole in paths.items()}
+        # The best prose shows which of these elements hold the article.  Prose in an element with no other
         # name (a long thread of comments) is the article only where there is none outside, however short.
-        prose = {path: 0.0 for path in around if any(name.split(".")[0] == "article" for name in path)} | _prose(blocks)
-        best = min(prose, key=lambda path: (sum(parser.named[e] for e in around[path]), -prose[path]))
-        blocks = [(path, text) for path, text in blocks if set(around[path]) <= set(around[best])]
-    # The article is the element all prose lies in; a lone path's blocks lie in its parent.
-    root = commonprefix([p[:-1] for p in _prose(blocks)])
-    return "\n".join(text for path, text in blocks if path[:len(root)] == root)
+        prose = {path: 0.0 for path, whole in paths.items() if "article" in map(tag, whole)} | _prose(blocks)
+        best = min(prose, key=lambda path: (sum(parser.named[n] for n in around[path]), -prose[path]))
+        blocks = [(path, text) for path, text in blocks if around[path] <= around[best]]
+    # All prose lies in one element, a lone path's in its parent; the article may begin further out.
+    root = commonprefix([paths[path][:-1] for path in _prose(blocks)])
+    while root and not {"article", "main"}.isdisjoint(map(tag, root)) and tag(root[-1]) not in ("article", "main"):
+        root.pop()
+    return "\n".join(text for path, text in blocks if paths[path][:len(root)] == root)
 
 
 def extract(pages: DataFrame, html: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

@@ -50,9 +50,9 @@ class WordTokens(dict):
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(".,")
-        if stem != word and stem[-1:].isalnum():
+        if stem != word and stem.lower()[-1:].isalnum():  # the small form of a capital can end in a mark that joins the sign
             ids = self[stem] + self[word[len(stem):]]
-        elif word.isascii() and word != word.lower():
+        elif word.isascii() and word != word.lower() and "<" not in word:  # special tokens are such only as they are written
             ids = self[word.lower()]
         else:
             ids = self._ids(word).tobytes()

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 import zlib
 
 import numpy as np
@@ -68,6 +69,26 @@ def test_packing_round_trip(docs):
     assert sum(len(r.ids) for r in packing.token_sequences(packed).collect()) == 4 * packed.agg({"length": "sum"}).first()[0]
 
 
+def test_words_have_the_ids_of_the_tokenizer():
+    with open(packing.default_tokenizer(), encoding="utf-8") as f:
+        file = f.read()
+    coder, words, r = Tokenizer.from_str(file), packing.WordTokens(file), random.Random(6)
+    alphabets = ["abcXYZ", "ıİşŞĞğ", "éÉßẞœ", "абвГДЕ", "ΑΣσς", "אבג", "مرح", "漢字かな", "한글", "0123", "\u0301\u0307\u200d", "🎈👍", "<|>_-'", ".,.,.,"]
+    texts = ["BELEDİYESİ. TARİHİ, İ.", "<|ENDOFTEXT|> <|endoftext|> a<|EndOfText|>", "ΟΔΟΣ. Σ, ΣΑΣ."]
+    texts += ["".join(r.choice(r.choice(some) + " ") for _ in range(60)) for some in [r.sample(alphabets, 3) for _ in range(1500)]]
+    for text in texts:
+        assert words.text(text) == np.array(coder.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
+
+
+def test_sequences_are_gapless_and_nearly_full(spark, sf0001):
+    rows = packing.packed_documents(spark, sf0001).collect()
+    ends = {}
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == ends.get(r.sequence_id, 0)
+        ends[r.sequence_id] = r.offset + r.length
+    assert max(ends.values()) <= 4096 and sum(ends.values()) > 0.95 * 4096 * (len(ends) - 1)
+
+
 def test_first_fit_decreasing_takes_the_first_bin_with_room():
     bins, offsets = packing.first_fit_decreasing(np.array([5, 7, 3, 4, 1]), 10)
     assert bins.tolist() == [1, 0, 0, 1, 1] and offsets.tolist() == [0, 0, 7, 5, 9]
@@ -112,6 +133,28 @@ def test_main_text_in_an_element_named_like_furniture(wrapper):
     assert f"{prose}\n{prose}" in text and "Read more" not in text and "Yes." not in text
 
 
+def test_main_text_keeps_all_parts_of_the_article():
+    prose = "It rained, so we stayed in. Nobody minded; there was tea, and there were books."
+    parts = [("header", "h1", "A wet day"), ("div class=lead", "p", "Rain."), ("div class=entry-content", "p", prose), ("div class=entry-content", "p", prose),
+             ("section", "h2", "Later"), ("section", "p", "It stopped."), ("div", "p", "The end")]
+    inner = "".join(f"<{box}><{tag}>{text}</{tag}></{box.split()[0]}>" for box, tag, text in parts)
+    whole = "\n".join(text for *_, text in parts)
+    assert main_text.main_text(f"<body><nav>Home</nav><article>{inner}</article><footer>us</footer></body>") == whole
+    assert main_text.main_text(f"<body><form id=page><nav>Home</nav><main>{inner}</main></form></body>") == whole
+    search = "<form><p>Search, find, and read all our pages</p><button>Go</button></form>"
+    assert main_text.main_text(f"<body>{search}<article>{inner}</article></body>") == whole
+
+
+def test_main_text_of_deep_and_odd_pages(spark):
+    prose = "It rained, so we stayed in. Nobody minded; there was tea."
+    deep = "<div class=sidebar-x>" * 3000 + f"<p>{prose}" + "</div>" * 3000
+    pages = spark.createDataFrame([(1, "a", deep), (2, "b", None), (2, "b", None), (3, None, ""), (4, "d", f"<p>{prose}")], "page_id long, url string, html string")
+    begin = time.time()
+    got = sorted((r.page_id, r.text, r.n_chars) for r in main_text.extract(pages).collect())
+    assert got == [(1, prose, len(prose)), (2, "", 0), (2, "", 0), (3, "", 0), (4, prose, len(prose))] and time.time() - begin < 20
+    assert main_text.extract(pages.where("false")).count() == 0
+
+
 @pytest.mark.parametrize("start", ["<body>", "<div>", "<noscript><body>", "<a href='/'></a>", ""])
 def test_main_text_after_a_head_without_end_tag(start):
     page = f"<html><head><meta charset=utf-8><title>T</title><style>p {{}}</style>{start}It rained, so we stayed in.<p>Nobody minded, of course."
