@@ -33,6 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     load = sub.add_parser("load", help="turn delivered CSV tables into raw tables")
     load.add_argument("delivery", help="folder of <table>.csv files or folders")
     load.add_argument("raw", help="folder to write, which holds none of the tables yet")
+    load.add_argument("--one-line-rows", action="store_true", help="no value holds a line break: read each large file with many tasks")
     build = sub.add_parser("build", help="write the eight curated tables and print their row counts")
     build.add_argument("raw")
     build.add_argument("--league", type=int, default=DEFAULT_LEAGUE)
@@ -48,7 +49,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "load":
         from pitchline.plans.answers import load_delivery
 
-        load_delivery(spark, args.delivery, args.raw)
+        load_delivery(spark, args.delivery, args.raw, not args.one_line_rows)
     elif args.command == "build":
         from pitchline.plans.curated import build_curated_tables
 

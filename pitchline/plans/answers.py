@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchline.config import SEASONS_A, SEASONS_B
-from pitchline.plans.curated import CURATED_INPUTS, curated_tables, season_roster, selected_matches
+from pitchline.plans.curated import CURATED_INPUTS, computed_tables, curated_team, season_roster, selected_matches
 from pitchline.plans.players import least_variable_players, most_variable_players, player_attribute_score
 from pitchline.plans.teams import side_totals
 from pitchline.schemas import RAW_SCHEMAS
@@ -26,14 +26,16 @@ from pitchline.sources.csv import NULL_TOKENS, read_csv, write_csv
 from pitchline.sources.raw import raw_path
 
 
-def load_delivery(spark: SparkSession, delivery: str, root: str) -> None:
+def load_delivery(spark: SparkSession, delivery: str, root: str, multiline: bool = True) -> None:
     """Turn the header CSV tables ``<delivery>/<name>.csv`` (a file or a folder of
     files each) into raw tables below ``root``, which must not hold them yet.
 
     Columns are found by name.  Texts that stand for a missing value become null.
+    Without ``multiline`` no value may hold a line break, and a large file is
+    read by many tasks instead of one.
     """
     for name in CURATED_INPUTS:
-        read_csv(spark, f"{delivery.rstrip('/')}/{name}.csv", RAW_SCHEMAS[name], null_tokens=NULL_TOKENS) \
+        read_csv(spark, f"{delivery.rstrip('/')}/{name}.csv", RAW_SCHEMAS[name], multiline, null_tokens=NULL_TOKENS) \
             .write.parquet(raw_path(root, name))
 
 
@@ -90,9 +92,9 @@ def answers_from_csv(spark: SparkSession, delivery: str, out_dir: str | None = N
     """
     root = fs.scratch_dir(spark, "delivery")
     load_delivery(spark, delivery, root)
-    tables = curated_tables(spark, root)
-    averages = season_goal_averages(spark, root, tables["team"])
-    export_tables(tables, averages, out_dir or fs.scratch_dir(spark, "answers-csv"))
+    with computed_tables(spark, root) as tables:
+        export_tables(tables, season_goal_averages(spark, root, tables["team"]), out_dir or fs.scratch_dir(spark, "answers-csv"))
+    teams = fs.written(curated_team(spark, root), "teams")
 
     def answer(question: str, df: DataFrame, subject: str, value: str, league: str = "league_id",
                name: str = "CAST(NULL AS STRING)", goals: str = "CAST(NULL AS BIGINT)") -> DataFrame:
@@ -102,8 +104,8 @@ def answers_from_csv(spark: SparkSession, delivery: str, out_dir: str | None = N
     players = {"subject": "player_id", "value": "variation", "league": "CAST(NULL AS BIGINT)", "name": "player_name"}
     return reduce(DataFrame.unionByName, [
         answer("most_wins", league_leaders(spark, root), "team_id", "wins"),
-        answer("avg_season_goals", averages, "team_id", "avg_goals", name="team_name"),
-        answer("goals_vs_attributes", goals_beside_scores(spark, root, tables["team"]), "team_id", "score", goals="goals"),
+        answer("avg_season_goals", season_goal_averages(spark, root, teams), "team_id", "avg_goals", name="team_name"),
+        answer("goals_vs_attributes", goals_beside_scores(spark, root, teams), "team_id", "score", goals="goals"),
         answer("most_variable_players", most_variable_players(spark, root), **players),
         answer("least_variable_players", least_variable_players(spark, root), **players),
     ])

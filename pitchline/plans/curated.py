@@ -14,7 +14,8 @@ tables from ``root`` first.  ``build_curated_tables`` writes all eight tables.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -138,6 +139,13 @@ def curated_player(spark: SparkSession, root: str) -> DataFrame:
     return build_player(read_raw(spark, root, "raw_players"))
 
 
+def player_rows(spark: SparkSession, root: str) -> DataFrame:
+    """One row per player, the latest complete one, for joins that must not count a player twice."""
+    columns = ("player_name", "height", "weight")
+    latest = latest_by(complete_rows(read_raw(spark, root, "raw_players")).select("id", "player_api_id", *columns), "player_api_id")
+    return latest.select(F.col("player_api_id").alias("player_id"), *columns)
+
+
 def curated_player_attribute(spark: SparkSession, root: str) -> DataFrame:
     """Dated potential and sprint-speed history, one row per snapshot."""
     return build_player_attribute(read_raw(spark, root, "raw_player_attributes"))
@@ -215,59 +223,59 @@ def _store_for(spark: SparkSession, root: str, job: str) -> str:
     return f"{fs.checkpoint_root(spark)}/pitchline/{job}/{tag}-{digest}"
 
 
-CURATED_TABLES = ("team", "league", "match", "roster", "player", "player_attribute",
-                  "league_match", "league_team")
-_SCHEMA_OF = {"league_match": "match", "league_team": "team"}
+LEAGUE_TABLES = ("match", "team")
+
+
+@contextmanager
+def computed_tables(spark: SparkSession, root: str) -> Iterator[dict[str, DataFrame]]:
+    """The six curated tables for a job that writes them all.  Current complete
+    matches feed three of them, so they are computed once and persisted (memory,
+    spilling to disk) until the job is done."""
+    m = current_matches(read_raw(spark, root, "raw_matches"), (*MATCH_FACT_COLUMNS, *HOME_SLOTS, *AWAY_SLOTS))
+    m = m.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield curated_tables(spark, root) | {
+            "match": match_from_current(m), "roster": roster_from_current(m),
+            "team": team_from_current(m, read_raw(spark, root, "raw_teams"))}
+    finally:
+        m.unpersist()
+
+
+def _league_slices(tables: dict[str, DataFrame], league: int) -> dict[str, DataFrame]:
+    return {f"league_{n}": tables[n].where(F.col("league_id") == league) for n in LEAGUE_TABLES}
 
 
 def write_curated_tables(spark: SparkSession, root: str, out_dir: str,
                          league: int = DEFAULT_LEAGUE) -> int:
-    """Write the eight curated tables as one new version of the store ``out_dir``.
+    """Write the curated tables and one league's matches and teams as one new
+    version of the store ``out_dir``.
 
-    Current complete matches feed four tables, so they are computed once and
-    persisted (memory, spilling to disk) for the duration of the writes.  The
-    version becomes visible only after all eight tables are written (see
+    The version becomes visible only after all eight tables are written (see
     :mod:`pitchline.sources.store`): a run stopped midway leaves the previous
     version in place, and a rerun commits a complete new one.  Returns the
     committed version.
     """
-    raw_matches = read_raw(spark, root, "raw_matches")
-    m = current_matches(raw_matches, (*MATCH_FACT_COLUMNS, *HOME_SLOTS, *AWAY_SLOTS))
-    m = m.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        raw_teams = read_raw(spark, root, "raw_teams")
-        match = match_from_current(m)
-        team = team_from_current(m, raw_teams)
-        tables = {
-            "team": team,
-            "league": build_league(read_raw(spark, root, "raw_leagues")),
-            "match": match,
-            "roster": roster_from_current(m),
-            "player": build_player(read_raw(spark, root, "raw_players")),
-            "player_attribute": build_player_attribute(read_raw(spark, root, "raw_player_attributes")),
-            "league_match": match.where(F.col("league_id") == league),
-            "league_team": team.where(F.col("league_id") == league),
-        }
+    with computed_tables(spark, root) as tables:
+        slices = {f"{n}-{league}": df for n, df in _league_slices(tables, league).items()}
         version = store.next_version(spark, out_dir)
-        store.commit(spark, out_dir, version, tables)
-        return version
-    finally:
-        m.unpersist()
+        store.commit(spark, out_dir, version, tables | slices)
+    return version
 
 
-def _read_curated(spark: SparkSession, out_dir: str, version: int) -> dict[str, DataFrame]:
-    return {n: store.read_table(spark, out_dir, n, CURATED_SCHEMAS[_SCHEMA_OF.get(n, n)], version)
-            for n in CURATED_TABLES}
+def _read_curated(spark: SparkSession, out_dir: str, version: int, league: int) -> dict[str, DataFrame]:
+    shared = ("team", "league", "match", "roster", "player", "player_attribute")
+    read = lambda name, table: store.read_table(spark, out_dir, name, CURATED_SCHEMAS[table], version)
+    return {n: read(n, n) for n in shared} | {f"league_{n}": read(f"league_{n}-{league}", n) for n in LEAGUE_TABLES}
 
 
 def build_curated_tables(spark: SparkSession, root: str, league: int = DEFAULT_LEAGUE,
                          out_dir: str | None = None) -> DataFrame:
     """Batch job: write the eight curated tables and report each one's row count,
     counted by reading the written table back."""
-    out_dir = out_dir or _store_for(spark, root, f"curated-{league}")
+    out_dir = out_dir or _store_for(spark, root, "curated")
     version = write_curated_tables(spark, root, out_dir, league)
     counts = None
-    for name, df in _read_curated(spark, out_dir, version).items():
+    for name, df in _read_curated(spark, out_dir, version, league).items():
         c = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         counts = c if counts is None else counts.unionByName(c)
     return counts
@@ -276,12 +284,19 @@ def build_curated_tables(spark: SparkSession, root: str, league: int = DEFAULT_L
 def curated_store(spark: SparkSession, root: str, league: int = DEFAULT_LEAGUE,
                   out_dir: str | None = None) -> dict[str, DataFrame]:
     """The curated tables for ``root``: the latest committed version of the
-    store when there is one, otherwise built and committed first."""
-    out_dir = out_dir or _store_for(spark, root, f"curated-{league}")
+    store when there is one, otherwise built and committed first.
+
+    One store serves all leagues.  A league asked for the first time adds only
+    its own matches and teams, cut from the tables that are there."""
+    out_dir = out_dir or _store_for(spark, root, "curated")
     version = store.latest_version(spark, out_dir)
     if version is None:
         version = write_curated_tables(spark, root, out_dir, league)
-    return _read_curated(spark, out_dir, version)
+    elif f"league_match-{league}" not in store.manifest(spark, out_dir, version):
+        slices = _league_slices(_read_curated(spark, out_dir, version, league), league)
+        base, version = version, store.next_version(spark, out_dir)
+        store.commit(spark, out_dir, version, {f"{n}-{league}": df for n, df in slices.items()}, base_version=base)
+    return _read_curated(spark, out_dir, version, league)
 
 
 def league_partitioned_matches(spark: SparkSession, root: str, league: int = DEFAULT_LEAGUE,
@@ -301,15 +316,13 @@ def league_partitioned_matches(spark: SparkSession, root: str, league: int = DEF
 
 def curated_csv_export(spark: SparkSession, root: str, out_dir: str | None = None,
                        league: int = DEFAULT_LEAGUE) -> DataFrame:
-    """Export the eight curated tables as header CSV, replacing earlier output in
-    ``out_dir``, and read the match table back."""
+    """Export the eight curated tables as header CSV, rosters in order of team and
+    season, replacing earlier output in ``out_dir``; read the match table back."""
     out_dir = out_dir or fs.scratch_dir(spark, "curated-csv")
-    tables = curated_tables(spark, root) | {
-        "league_match": league_slice_matches(spark, root, league),
-        "league_team": league_slice_teams(spark, root, league),
-    }
-    for name, df in tables.items():
-        write_csv(df, f"{out_dir}/{name}")
+    with computed_tables(spark, root) as tables:
+        ordered = {"roster": tables["roster"].orderBy("team_id", "season")}
+        for name, df in (tables | ordered | _league_slices(tables, league)).items():
+            write_csv(df, f"{out_dir}/{name}")
     return read_csv(spark, f"{out_dir}/match", CURATED_SCHEMAS["match"])
 
 
@@ -365,6 +378,11 @@ CURATED_PLAYER_CTE = """curated_player AS (
   FROM raw_players WHERE COLUMNS(*) IS NOT NULL
 )"""
 
+PLAYER_ROWS_CTE = """player_rows AS (
+  SELECT player_api_id AS player_id, player_name, height, weight FROM raw_players WHERE COLUMNS(*) IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY player_api_id ORDER BY id DESC) = 1
+)"""
+
 CURATED_PLAYER_ATTRIBUTE_CTE = """curated_player_attribute AS (
   SELECT player_api_id AS player_id, potential, sprint_speed, date AS snapshot_ts
   FROM (SELECT DISTINCT * FROM raw_player_attributes WHERE COLUMNS(*) IS NOT NULL)

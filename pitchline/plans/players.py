@@ -25,11 +25,11 @@ from pitchline.operators.rolling import with_previous
 from pitchline.operators.selection import rows_at_extreme_fraction
 from pitchline.plans.curated import (
     CURATED_PLAYER_ATTRIBUTE_CTE,
-    CURATED_PLAYER_CTE,
+    PLAYER_ROWS_CTE,
     CURATED_ROSTER_CTE,
     CURATED_TEAM_CTE,
     CURRENT_MATCHES_CTE,
-    curated_player,
+    player_rows,
     curated_player_attribute,
     league_slice_teams,
     season_roster,
@@ -49,7 +49,7 @@ def player_attribute_score(spark: SparkSession, root: str) -> DataFrame:
     """
     sums = curated_player_attribute(spark, root).groupBy("player_id").agg(
         F.sum("potential").alias("sp"), F.sum("sprint_speed").alias("ss"))
-    p = curated_player(spark, root)
+    p = player_rows(spark, root)
     return p.join(sums, "player_id", "inner").select(
         "player_id", (F.col("height") + F.col("weight") + F.col("sp") + F.col("ss")).alias("score"))
 
@@ -160,14 +160,14 @@ def most_variable_players(spark: SparkSession, root: str, seasons: Sequence[str]
                           n: int = 3, measure: str = "potential") -> DataFrame:
     """Cohort players whose potential varied most, ties judged on the exact variance."""
     return named_extreme_variation(_cohort_variation(spark, root, seasons, n, measure),
-                                   curated_player(spark, root), "max")
+                                   player_rows(spark, root), "max")
 
 
 def least_variable_players(spark: SparkSession, root: str, seasons: Sequence[str] = SEASONS_AB,
                            n: int = 3, measure: str = "potential") -> DataFrame:
     """Cohort players whose potential varied least, ties judged on the exact variance."""
     return named_extreme_variation(_cohort_variation(spark, root, seasons, n, measure),
-                                   curated_player(spark, root), "min")
+                                   player_rows(spark, root), "min")
 
 
 def potential_range(spark: SparkSession, root: str,
@@ -279,10 +279,10 @@ def _in_list(values: Sequence[str]) -> str:
     return "(" + ", ".join(f"'{v}'" for v in values) + ")"
 
 
-_SCORE = "WITH " + CURATED_PLAYER_CTE + ",\n" + CURATED_PLAYER_ATTRIBUTE_CTE + """,
+_SCORE = "WITH " + PLAYER_ROWS_CTE + ",\n" + CURATED_PLAYER_ATTRIBUTE_CTE + """,
 player_attribute_score AS (
   SELECT p.player_id, p.height + p.weight + sum(a.potential) + sum(a.sprint_speed) AS score
-  FROM curated_player p JOIN curated_player_attribute a USING (player_id)
+  FROM player_rows p JOIN curated_player_attribute a USING (player_id)
   GROUP BY p.player_id, p.height, p.weight)"""
 
 PLAYER_ATTRIBUTE_SCORE_SQL = _SCORE + " SELECT * FROM player_attribute_score"
@@ -343,14 +343,14 @@ potential_variation AS (
 
 POTENTIAL_VARIATION_SQL = _VARIATION + " SELECT player_id, variation FROM potential_variation"
 
-MOST_VARIABLE_PLAYERS_SQL = _VARIATION + ",\n" + CURATED_PLAYER_CTE + """
+MOST_VARIABLE_PLAYERS_SQL = _VARIATION + ",\n" + PLAYER_ROWS_CTE + """
 SELECT v.player_id, p.player_name, v.variation FROM potential_variation v
-JOIN curated_player p USING (player_id)
+JOIN player_rows p USING (player_id)
 WHERE NOT EXISTS (SELECT 1 FROM potential_variation o WHERE o.num * v.den > v.num * o.den)"""
 
-LEAST_VARIABLE_PLAYERS_SQL = _VARIATION + ",\n" + CURATED_PLAYER_CTE + """
+LEAST_VARIABLE_PLAYERS_SQL = _VARIATION + ",\n" + PLAYER_ROWS_CTE + """
 SELECT v.player_id, p.player_name, v.variation FROM potential_variation v
-JOIN curated_player p USING (player_id)
+JOIN player_rows p USING (player_id)
 WHERE NOT EXISTS (SELECT 1 FROM potential_variation o WHERE o.num * v.den < v.num * o.den)"""
 
 POTENTIAL_RANGE_SQL = "WITH " + CURATED_PLAYER_ATTRIBUTE_CTE + """

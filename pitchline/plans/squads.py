@@ -60,14 +60,12 @@ def core_trios(spark: SparkSession, root: str) -> DataFrame:
     together = F.count_if((F.size("top") == 3) & (F.size(F.array_intersect("starters", "top")) == 3))
     floor = sides.join(top, "team_id").groupBy("team_id").agg(together.alias("floor"))
     regulars = starts.join(floor, "team_id").where("starts >= floor").groupBy("team_id").agg(F.collect_list("player").alias("regulars"))
-    some = sides.join(regulars, "team_id").select("team_id", "won", F.array_sort(F.array_intersect("starters", "regulars")).alias("p"))
-    later = lambda i: F.slice("p", i + 2, F.size("p"))
-    pairs = F.flatten(F.transform("p", lambda a, i: F.transform(later(i), lambda b, j: F.struct(a.alias("a"), b.alias("b"), (i + j + 1).alias("at")))))
-    trios = F.flatten(F.transform(pairs, lambda x: F.transform(later(x["at"]), lambda c: F.array(x["a"], x["b"], c))))
-    counted = some.select("team_id", "won", F.explode(trios).alias("players")).groupBy("team_id", "players").agg(
-        F.count("*").alias("matches"), F.count_if("won").alias("wins"))
+    some = sides.join(regulars, "team_id").select("team_id", "won", F.array_intersect("starters", "regulars").alias("p"))
+    trios = some.select("*", F.explode("p").alias("a")).select("*", F.explode("p").alias("b")).where("a < b") \
+                .select("*", F.explode("p").alias("c")).where("b < c")
+    counted = trios.groupBy("team_id", "a", "b", "c").agg(F.count("*").alias("matches"), F.count_if("won").alias("wins"))
     best = F.rank().over(Window.partitionBy("team_id").orderBy(F.desc("matches")))
-    return counted.withColumn("rank", best).where("rank = 1").drop("rank")
+    return counted.withColumn("rank", best).where("rank = 1").select("team_id", F.array("a", "b", "c").alias("players"), "matches", "wins")
 
 
 # ----------------------------------------------------------------- reference SQL

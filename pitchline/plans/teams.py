@@ -20,13 +20,13 @@ from pitchline.operators.rolling import trailing_sums
 from pitchline.operators.selection import rows_at_extreme
 from pitchline.plans.curated import (
     CURATED_MATCH_CTE,
-    CURATED_PLAYER_CTE,
+    PLAYER_ROWS_CTE,
     CURATED_ROSTER_CTE,
     CURATED_TEAM_CTE,
     CURRENT_MATCHES_CTE,
     build_match,
-    curated_player,
     curated_store,
+    player_rows,
     curated_team,
     league_slice_teams,
     season_roster,
@@ -108,7 +108,7 @@ def winning_team_players(spark: SparkSession, root: str, league: int = DEFAULT_L
     ).select("team_id")
     roster = season_roster(spark, root, seasons)
     players = roster.join(leaders, "team_id", "left_semi").select("player_id").distinct()
-    return players.join(curated_player(spark, root), "player_id", "inner") \
+    return players.join(player_rows(spark, root), "player_id", "inner") \
                   .select("player_id", "player_name")
 
 
@@ -268,9 +268,9 @@ c AS (SELECT (SELECT count(*) FROM h WHERE team_id NOT IN (SELECT team_id FROM a
 SELECT home_only = 0 AND away_only = 0 AS equal, home_only, away_only FROM c"""
 
 WINNING_TEAM_PLAYERS_SQL = (_HOME_AWAY_WINS + ",\n"
-    + CURATED_ROSTER_CTE.replace(CURRENT_MATCHES_CTE + ",", "") + ",\n" + CURATED_PLAYER_CTE + f"""
+    + CURATED_ROSTER_CTE.replace(CURRENT_MATCHES_CTE + ",", "") + ",\n" + PLAYER_ROWS_CTE + f"""
 SELECT DISTINCT r.player_id, p.player_name FROM curated_roster r
-JOIN curated_player p USING (player_id)
+JOIN player_rows p USING (player_id)
 WHERE r.season IN {_in_list(SEASONS_A)}
   AND r.team_id IN (SELECT team_id FROM total_wins WHERE wins = (SELECT max(wins) FROM total_wins))""")
 

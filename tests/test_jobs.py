@@ -1,6 +1,19 @@
 """Jobs that write: reruns replace their output."""
 
-from pitchline.plans import curated
+import os
+import shutil
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
+from pitchline.plans import curated, players, teams
+from pitchline.plans.answers import load_delivery
+from pitchline.sources import fs
+from pitchline.sources.csv import write_csv
+from pitchline.sources.raw import read_raw
+from tests.oracle import spark_rows
 
 
 def test_curated_build_rerun_replaces_output(spark, sf0001, tmp_path):
@@ -21,3 +34,33 @@ def test_league_store_holds_every_league(spark, sf0001, tmp_path):
     back = spark.read.schema(curated.CURATED_SCHEMAS["match"]).parquet(out).select(*curated.MATCH_COLUMNS)
     whole = curated.curated_match(spark, sf0001)
     assert back.exceptAll(whole).count() == 0 and whole.exceptAll(back).count() == 0
+
+
+def test_one_store_serves_all_leagues(spark, sf0001, tmp_path):
+    out = str(tmp_path / "curated")
+    leagues = [r.league_id for r in curated.curated_match(spark, sf0001).select("league_id").distinct().collect()][:3]
+    for league in leagues + leagues[:1]:
+        tables = curated.curated_store(spark, sf0001, league, out)
+        assert tables["league_match"].count() == curated.league_slice_matches(spark, sf0001, league).count()
+        assert tables["league_team"].count() == curated.league_slice_teams(spark, sf0001, league).count()
+    written = [len(fs.list_dirs(spark, f"{out}/v={v:010d}")) for v in range(1, len(leagues) + 2)]
+    assert written == [8, *[2] * (len(leagues) - 1), 0]
+
+
+def test_a_repeated_player_counts_once(spark, odd, tmp_path):
+    root = str(tmp_path / "raw")
+    shutil.copytree(odd, root)
+    p = pq.read_table(f"{odd}/raw_players.parquet")
+    again = p.set_column(p.column_names.index("id"), "id", pc.add(p["id"], 10**9))
+    pq.write_table(pa.concat_tables([p, again]), f"{tmp_path}/both.parquet")
+    os.replace(f"{tmp_path}/both.parquet", f"{root}/raw_players.parquet")
+    for query in (players.player_attribute_score, players.goals_vs_attributes, players.most_variable_players, teams.winning_team_players):
+        assert spark_rows(query(spark, root)) == spark_rows(query(spark, odd))
+
+
+def test_a_file_with_one_row_a_line_is_split(spark, odd, tmp_path):
+    for table in curated.CURATED_INPUTS:
+        write_csv(read_raw(spark, odd, table).withColumns({c: F.lit(None).cast("string") for c in ("goal", "card") if table == "raw_matches"}).coalesce(1),
+                  str(tmp_path / f"{table}.csv"))
+    load_delivery(spark, str(tmp_path), str(tmp_path / "raw"), multiline=False)
+    assert read_raw(spark, str(tmp_path / "raw"), "raw_players").count() == read_raw(spark, odd, "raw_players").count()
