@@ -34,8 +34,8 @@ BLOCK_WORDS = 256
 SHARD_SLOTS = 4096
 #: Hashed parts a source is numbered in, and cells of the lookup from draw to source.
 _PARTS, _CELLS = 4096, 1024
-#: Strides of the block permutation; a prime that does not divide the number of blocks visits each once.
-_STRIDES = (998_244_353, 1_000_003)
+#: Most steps back into a permutation's range; more would be needed once in 64 ** 64 cases.
+_STEPS = 64
 
 
 def word_count(text: Column) -> Column:
@@ -64,14 +64,35 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, size: f
     return s.select("source", "rank", "source_size", target.alias("target"))
 
 
+def _permuted(i: Column, n: Column, *key: str) -> Column:
+    """The place of number ``i`` in a pseudorandom order of the numbers below ``n``, another one for each ``key``.
+
+    A small Feistel network: ``i`` is a cell of a nearly square table whose row
+    and column are shifted in turn by a hash of the other.  The table may have a
+    few more cells than ``n``; from those the next step leads on."""
+    div = lambda x, y: F.call_function("div", x, y)
+    width = F.ceil(F.sqrt(n))
+    height = div(n + width - 1, width)
+
+    def step(x: Column) -> Column:
+        column, row = x % width, div(x, width)
+        for turn in range(2):
+            column = (column + F.pmod(F.xxhash64(*key, F.lit(turn), row), width)) % width
+            row = (row + F.pmod(F.xxhash64(*key, F.lit(turn), column), height)) % height
+        return row * width + column
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_STEPS)), step(i), lambda x, _: F.when(x < n, x).otherwise(step(x)))
+
+
 def _document_pieces(sized: DataFrame, block_words: int) -> DataFrame:
     """Each document's words, numbered within its source's stream and cut at block borders."""
-    part = F.pmod(F.xxhash64("id", "row"), F.lit(_PARTS))
-    rows = sized.where("size > 0").withColumn("part", part)
+    # The row only tells apart what has one id or none, so other splits of the table give the same stream.
+    order = F.coalesce(F.when(F.col("id").isNotNull(), F.xxhash64("id")), F.xxhash64("row"))
+    rows = sized.where("size > 0").withColumn("order", order).withColumn("part", F.pmod("order", F.lit(_PARTS)))
     before = Window.partitionBy("rank").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = rows.groupBy("rank", "part").agg(F.sum("size").alias("words")) \
                 .select("rank", "part", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("base"))
-    within = Window.partitionBy("rank", "part").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("rank", "part").orderBy("order", "id", "size", "row").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("start", F.coalesce(F.sum("size").over(within), F.lit(0))).join(parts, ["rank", "part"]) \
                .withColumn("start", F.col("start") + F.col("base")).withColumn("end", F.col("start") + F.col("size"))
     whole = lambda c: F.floor(c / block_words)
@@ -109,13 +130,10 @@ def _slots(sources: DataFrame, block_words: int, shard_slots: int) -> DataFrame:
                 .withColumn("i", F.col("slot") % F.col("blocks"))
     # The short last block keeps its place, so the words before a slot are known without a sum.
     last = F.col("blocks") - 1
-    others = F.greatest(last, F.lit(1))
-    stride = F.when(others % _STRIDES[0] == 0, _STRIDES[1]).otherwise(_STRIDES[0])
-    shift = F.pmod(F.xxhash64("rank", "pass"), others)
-    moved = (F.col("i").cast("decimal(19,0)") * stride.cast("decimal(10,0)") + shift) % others
+    moved = _permuted(F.col("i"), F.greatest(last, F.lit(1)), "rank", "pass")
     left = F.col("goal") - F.col("pass") * F.col("source_size") - F.col("i") * b
     return turn.select("shard", "rank", "slot", "pass", F.least(b, left).alias("words"),
-                       F.when(F.col("i") == last, last).otherwise(moved.cast("long")).alias("block"))
+                       F.when(F.col("i") == last, last).otherwise(moved).alias("block"))
 
 
 def _sized(docs: DataFrame, text: str, key: str, source: str) -> DataFrame:

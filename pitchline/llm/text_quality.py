@@ -23,8 +23,8 @@ from pitchline.llm.training import fold, labelled_sample, sigmoid
 WIDTH, FILTERS, UNITS = 5, 16, 16
 #: A chunk is two neighbouring blocks of this many bytes, so chunks overlap by half.
 BLOCK = 128
-#: Bounds of the training: documents of each label, blocks read of one document at a time, passes.
-SAMPLE_PER_CLASS, TRAIN_BLOCKS, EPOCHS = 1500, 16, 5
+#: Bounds of the training: documents of each label, and passes over them.
+SAMPLE_PER_CLASS, EPOCHS = 1500, 5
 #: Blocks computed at once when scoring.
 _SLAB = 4096
 
@@ -105,7 +105,7 @@ class Network:
                 "out": error @ pooled, "base": np.array([error.sum()])}
 
     def train(self, texts: list[bytes], labels: list[int], seed: int = 7) -> "Network":
-        """Fit by Adam on random stretches of the texts, both labels drawn alike."""
+        """Fit by Adam on whole texts, both labels drawn alike."""
         r, y = np.random.default_rng(seed), np.array(labels, float)
         parts = [blocks(t) for t in texts]
         if len(set(labels)) < 2:
@@ -117,8 +117,7 @@ class Network:
         classes = [np.flatnonzero(y == c) for c in (0, 1)]
         for step in range(1, steps + 1):
             chosen = np.concatenate([r.choice(c, batch // 2) for c in classes])
-            from_ = [r.integers(0, max(1, len(parts[i]) - TRAIN_BLOCKS + 1)) for i in chosen]
-            grads = self._gradients([parts[i][f:f + TRAIN_BLOCKS] for i, f in zip(chosen, from_)], y[chosen])
+            grads = self._gradients([parts[i] for i in chosen], y[chosen])
             rate = 0.02 * min(1, 2 * (1 - step / (steps + 1)))
             for k, g in grads.items():
                 m, v = moments[k]

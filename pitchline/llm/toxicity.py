@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from pitchline.llm import tables
 from pitchline.llm.training import calibration, fold, labelled_sample
 
-#: Bounds of what the classifier is fitted on, and of what it keeps.
-SAMPLE_PER_CLASS, TERMS = 4000, 20_000
+#: Documents of each label that the classifier is fitted on; they bound the terms it keeps.
+SAMPLE_PER_CLASS = 4000
 #: Characters and the letters they stand in for.
 LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l", "*": "aeiou", "#": "h"}
@@ -203,8 +203,7 @@ def _evidence(sample: DataFrame, model: np.ndarray) -> dict[str, float]:
     odds = F.log(t / ((total.t or 0) + 1)) - F.log(c / ((total.c or 0) + 1)) - F.sqrt(1 / t + 1 / c)
     counted = sample.select("text", F.col("label").cast("long")).mapInArrow(found, "term string, label bigint") \
                     .groupBy("term").agg(toxic.alias("t"), clean.alias("c")).where("t > 1")
-    best = counted.select("term", odds.alias("odds")).where("odds > 0.5").orderBy(F.desc("odds"), "term").limit(TERMS)
-    return {r.term: r.odds for r in best.collect()}
+    return {r.term: r.odds for r in counted.select("term", odds.alias("odds")).where("odds > 0.5").collect()}
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id",

@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pitchline.llm import (exact_dedup, language, licenses, main_text, mixing, packing, simhash, tables, text_quality,
@@ -56,6 +57,31 @@ def test_mix_meets_targets(spark, docs):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+@pytest.mark.parametrize("n", [1, 2, 3, 7, 256, 1000])
+def test_block_order_is_a_permutation(spark, n):
+    numbers = spark.range(n).selectExpr("id AS i", "explode(array(1L, 2L)) AS pass")
+    rows = numbers.select("i", "pass", mixing._permuted(F.col("i"), F.lit(n).cast("long"), "pass").alias("place")).collect()
+    first, second = ([r.place for r in sorted(rows) if r["pass"] == p] for p in (1, 2))
+    assert sorted(first) == sorted(second) == list(range(n))
+    if n > 100:
+        assert first != second and sum(b - a == 1 for a, b in zip(first, first[1:])) < n / 20 and abs(np.corrcoef(first, range(n))[0, 1]) < 0.25
+
+
+def test_mix_does_not_depend_on_partitions(spark):
+    r = random.Random(1)
+    rows = [(i, "word " * r.randrange(1, 60), r.choice("abc")) for i in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+
+    def taken(docs):
+        return dict(mixing.mix(docs, block_words=16)[2].groupBy("id").agg(F.sum("words")).collect())
+
+    once, again = taken(df.coalesce(1)), taken(df.repartition(5))
+    assert once == again and sum(once.values()) > 0
+    texts = {i: t.split() for i, t, _ in rows}
+    mixed = mixing.mixed_documents(df, block_words=16).groupBy("doc_id").agg(F.sum(F.size(F.split(F.trim("text"), " "))).alias("n")).collect()
+    assert {r.doc_id: r.n for r in mixed} == {i: n for i, n in once.items() if n} and all(n <= 2 * len(texts[i]) for i, n in once.items())
+
+
 def test_packing_round_trip(docs):
     path = packing.default_tokenizer()
     packed = packing.pack_documents(docs, path, length=512, with_ids=True)
