@@ -7,8 +7,8 @@ to the counts, which gives the occurrences of every term by language and source
 and the documents it is found in.
 
 Whether a term is in enough documents is decided exactly without listing them
-all: a piece seen in fewer names them (for the usual minimum of three, the
-first and the last are all there are), and any other piece settles the matter.
+all: a piece seen in one or two documents of a batch names them, and one seen in
+more settles the matter.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchline.llm import tables
+from pitchline.sources import fs
 
 #: Runs of letters; every character beyond ASCII counts as one.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
@@ -31,11 +32,13 @@ MIN_DOCUMENTS = 3
 #: Probabilities are whole numbers of this fraction.
 UNIT = 1_000_000_000
 TOP_TERMS = 200
+#: Documents cut and counted at once, which bounds a task's memory.
+DOCUMENTS = 2048
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the pieces of each document, then add up the documents of a batch by language and source."""
-    for batch in batches:
+    """Count the pieces of each document, then add up some documents at a time by language and source."""
+    for batch in (b.slice(at, DOCUMENTS) for b in batches for at in range(0, b.num_rows, DOCUMENTS)):
         lang, source, doc, text = batch.columns
         lang, source, words = lang.dictionary_encode(), source.dictionary_encode(), pc.ascii_split_whitespace(text)
         at, pieces = pc.list_parent_indices(words).to_numpy(), words.flatten().dictionary_encode()
@@ -47,38 +50,38 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = np.argsort(key, kind="stable")  # keeps the documents of a piece in order
         start = np.flatnonzero(np.diff(key[order], prepend=-1))
         end = np.append(start[1:], len(order))
-        if len(start):
-            first, last = at[order[start]], at[order[end - 1]]
+        many = np.repeat(end - start >= MIN_DOCUMENTS, end - start)
+        row = np.union1d(start, np.flatnonzero(~many))  # each document of a rare piece, or one row for all
+        if len(row):
+            one = at[order[row]]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(first)), batch.column(1).take(pa.array(first)),
-                 pieces.dictionary.take(pa.array(piece[order[start]])), pa.array(np.add.reduceat(n[order], start)),
-                 pa.array(end - start), doc.take(pa.array(first)), doc.take(pa.array(last))],
-                ["lang", "source", "piece", "n", "docs", "first", "last"]).filter(pc.field("piece") != "")
+                [batch.column(0).take(pa.array(one)), batch.column(1).take(pa.array(one)), pieces.dictionary.take(pa.array(piece[order[row]])),
+                 pa.array(np.add.reduceat(n[order], row)), pc.if_else(pa.array(many[row]), None, doc.take(pa.array(one)))],
+                ["lang", "source", "piece", "n", "doc"]).filter(pc.field("piece") != "")
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """``lang, source, term, count, lang_count`` for every term in at least
-    ``MIN_DOCUMENTS`` rows of its language: its occurrences in each source that
-    has it, and in the language."""
+    """``lang, term, count, sources`` for every term in at least
+    ``MIN_DOCUMENTS`` rows of its language: its occurrences, and a list with
+    those in each ``source`` that has it."""
     numbered = docs.select("lang", "source", F.monotonically_increasing_id().alias("doc"), "text")
-    pieces = numbered.mapInArrow(_pieces, "lang string, source string, piece string, n long, docs long, first long, last long")
+    pieces = numbered.mapInArrow(_pieces, "lang string, source string, piece string, n long, doc long")
     # All counts of a piece lie in one partition, where it is split once and its terms join them.
     pieces = pieces.repartition("piece").groupBy("piece", "lang", "source").agg(
-        F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.min("first").alias("first"), F.max("last").alias("last"))
+        F.sum("n").alias("n"), (F.count("*") + MIN_DOCUMENTS * F.count_if(F.col("doc").isNull())).alias("docs"),
+        F.min("doc").alias("first"), F.max("doc").alias("last"))
     lower = F.translate("piece", string.ascii_uppercase, string.ascii_lowercase)
     terms = pieces.groupBy("piece").agg(F.collect_list(F.struct("lang", "source", "n", "docs", "first", "last")).alias("counts")) \
                   .select("counts", F.explode(F.regexp_extract_all(lower, F.lit(TERM), F.lit(0))).alias("term")) \
                   .select("term", F.inline("counts"))
-    # One or two documents are named, three or more need no names; the count goes with the first name.
+    # The count goes with the first document named; three or more need no names.
     named = F.when(F.col("docs") == 2, F.array(F.struct("n", F.col("first").alias("doc")), F.struct(F.lit(0).alias("n"), F.col("last").alias("doc")))) \
              .otherwise(F.array(F.struct("n", F.when(F.col("docs") == 1, F.col("first")).alias("doc"))))
     found = terms.select("lang", "source", "term", "docs", F.inline(named)).groupBy("lang", "source", "term").agg(
-        F.sum("n").alias("count"), F.max("docs").alias("most"), F.count_distinct("doc").alias("named"))
+        F.sum("n").alias("count"), F.greatest(F.max("docs"), F.count_distinct("doc")).alias("docs"))
     # A document has one source, so the documents of a language are the sum over its sources.
-    language = Window.partitionBy("lang", "term")
-    return found.select("lang", "source", "term", "count", F.sum("count").over(language).alias("lang_count"),
-                        F.sum(F.greatest("most", "named")).over(language).alias("docs")) \
-                .where(F.col("docs") >= MIN_DOCUMENTS).drop("docs")
+    return found.groupBy("lang", "term").agg(F.sum("count").alias("count"), F.collect_list(F.struct("source", "count")).alias("sources"),
+                                             F.sum("docs").alias("docs")).where(F.col("docs") >= MIN_DOCUMENTS).drop("docs")
 
 
 def _share(count: Column, total: Column, terms: Column) -> Column:
@@ -133,18 +136,18 @@ def audit(docs: DataFrame, top: int = TOP_TERMS) -> DataFrame:
     an empty table gives no rows.
     """
     docs = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    found = tables.materialised(term_counts(docs))
-    total = found.groupBy("lang", "source").agg(F.sum("count").alias("total"))
-    language = found.groupBy("lang", "term").agg(F.max("lang_count").alias("n")).groupBy("lang").agg(
-        F.sum("n").alias("lang_total"), F.count("*").alias("terms"))
-    zero = {"total": 0, "lang_total": 0, "terms": 0}
-    groups = docs.select("lang", "source").distinct().join(total, ["lang", "source"], "left").join(language, "lang", "left").fillna(zero)
-    groups = tables.materialised(groups.withColumn("none", _share(F.lit(0), F.col("total"), F.col("terms"))))
-    found = found.join(groups, ["lang", "source"]).withColumn("share", _share(F.col("count"), F.col("total"), F.col("terms")))
-    usual = _share(F.col("lang_count"), F.col("lang_total"), F.col("terms"))
-    terms = found.withColumn("usual", usual).where("share > usual").select(
+    found = fs.written(term_counts(docs), "terms")
+    each = found.select("lang", "term", F.col("count").alias("usual"), F.inline("sources"))
+    total = each.groupBy("lang", "source").agg(F.sum("count").alias("total"))
+    language = found.groupBy("lang").agg(F.sum("count").alias("lang_total"), F.count("*").alias("terms"))
+    groups = docs.select("lang", "source").distinct().join(total, ["lang", "source"], "left").join(language, "lang", "left")
+    groups = groups.fillna({"total": 0, "lang_total": 0, "terms": 0})
+    groups = fs.written(groups.withColumn("none", _share(F.lit(0), F.col("total"), F.col("terms"))), "sources")
+    shares = each.join(groups, ["lang", "source"]).withColumns({
+        "share": _share(F.col("count"), F.col("total"), F.col("terms")), "usual": _share(F.col("usual"), F.col("lang_total"), F.col("terms"))})
+    terms = shares.where("share > usual").select(
         "lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), _gap(F.col("share"), F.col("usual")).alias("value"))
-    pairs = _source_pairs(found, groups).select("lang", "source", F.lit("pair").alias("part"), "item", "value")
+    pairs = _source_pairs(shares, groups).select("lang", "source", F.lit("pair").alias("part"), "item", "value")
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
     return pairs.withColumn("rank", rank).unionByName(terms.withColumn("rank", rank).where(F.col("rank") <= top))
 
