@@ -5,7 +5,9 @@
 * :func:`near_texts`: texts a few letters apart.
 
 Each gives its rows short keys that any matching pair must have in common, joins
-on the keys, and checks the pairs found.
+on the keys, and checks the pairs found.  Keys can outnumber the rows they come
+from many times, which size estimates do not see, so these joins are never
+broadcast.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ def overlapping_spans(spans: DataFrame, keys: Sequence[str], who: str, first: st
     s = spans.select(*keys, who, first, last, F.explode(F.sequence(period(F.col(first)), period(F.col(last)))).alias("_period"))
     a = s.select(*keys, "_period", F.col(who).alias("a"), F.col(first).alias("_a0"), F.col(last).alias("_a1"))
     b = s.select(*keys, "_period", F.col(who).alias("b"), F.col(first).alias("_b0"), F.col(last).alias("_b1"))
-    both = a.join(b, [*keys, "_period"]).where("a < b").withColumns({first: F.greatest("_a0", "_b0"), last: F.least("_a1", "_b1")})
+    both = a.hint("merge").join(b.hint("merge"), [*keys, "_period"]).where("a < b").withColumns({first: F.greatest("_a0", "_b0"), last: F.least("_a1", "_b1")})
     return both.where((F.col(first) <= F.col(last)) & (F.col("_period") == period(F.col(first)))).select(*keys, "a", "b", first, last)
 
 
@@ -51,7 +53,7 @@ def similar_sets(sets: DataFrame, name: str, members: str, threshold: float) ->
     few = F.col("size") - F.ceil(F.col("size") * threshold - 1e-9) + 1
     keyed = whole.withColumn("head", F.slice("all", F.lit(1), few.cast("int"))).withColumn("m", F.explode("head"))
     a, b = (keyed.select("m", *[F.col(c).alias(f"{side}_{c}") for c in ("_set", "size", "all", "head")]) for side in "ab")
-    pairs = a.join(b, "m").where((F.col("a__set") < F.col("b__set"))
+    pairs = a.hint("merge").join(b.hint("merge"), "m").where((F.col("a__set") < F.col("b__set"))
                                  & (F.least("a_size", "b_size") >= F.greatest("a_size", "b_size") * threshold - 1e-9)
                                  & (F.array_intersect("a_head", "b_head")[0] == F.col("m")))
     shared = F.size(F.array_intersect("a_all", "b_all")).cast("long")
@@ -97,5 +99,5 @@ def near_texts(texts: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
     other = other.select(*keys, "t", "part", "length", F.xxhash64(F.substring("t", F.col("from") + 1, F.col("size"))).alias("hash"))
     a = short.unionByName(own).withColumnRenamed("t", "a")
     b = short.unionByName(other).withColumnRenamed("t", "b")
-    pairs = a.join(b, [*keys, "part", "length", "hash"]).where("a != b").select(*keys, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    pairs = a.hint("merge").join(b.hint("merge"), [*keys, "part", "length", "hash"]).where("a != b").select(*keys, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return pairs.distinct().withColumn("distance", F.levenshtein("a", "b", 2)).where("distance > 0")
