@@ -32,32 +32,47 @@ MIN_DOCUMENTS = 3
 #: Probabilities are whole numbers of this fraction.
 UNIT = 1_000_000_000
 TOP_TERMS = 200
-#: Documents cut and counted at once, which bounds a task's memory.
-DOCUMENTS = 2048
+#: Documents cut at once, and counts a task holds before it sends them on; both bound its memory.
+DOCUMENTS, HELD = 2048, 1_000_000
+
+
+def _counted(batch: pa.RecordBatch) -> pa.Table:
+    """``lang, source, piece, n, docs, first, last``: occurrences of each piece, its documents, and the first and last of them."""
+    lang, source, doc, text = batch.columns
+    lang, source, words = lang.dictionary_encode(), source.dictionary_encode(), pc.ascii_split_whitespace(text)
+    at, pieces = pc.list_parent_indices(words).to_numpy(), words.flatten().dictionary_encode()
+    size = max(len(pieces.dictionary), 1)
+    pair, n = np.unique(at * size + pieces.indices.to_numpy(), return_counts=True)
+    at, piece = np.divmod(pair, size)
+    group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
+    key = group[at] * size + piece
+    order = np.argsort(key, kind="stable")  # keeps the documents of a piece in order
+    start = np.flatnonzero(np.diff(key[order], prepend=-1))
+    end = np.append(start[1:], len(order))[:len(start)]
+    first, last = pa.array(at[order[start]]), pa.array(at[order[end - 1]])
+    return pa.table({"lang": batch.column(0).take(first), "source": batch.column(1).take(first),
+                     "piece": pieces.dictionary.take(pa.array(piece[order[start]])), "n": np.add.reduceat(n[order], start) if len(start) else n,
+                     "docs": end - start, "first": doc.take(first), "last": doc.take(last)}).filter(pc.field("piece") != "")
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the pieces of each document, then add up some documents at a time by language and source."""
+    """Count the pieces of some documents at a time and add the counts up before they are sent."""
+    def added(tables: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(tables).group_by(["lang", "source", "piece"]).aggregate(
+            [("n", "sum"), ("docs", "sum"), ("first", "min"), ("last", "max")])
+        # Rows of one source side by side take less room.
+        return sums.rename_columns(["lang", "source", "piece", "n", "docs", "first", "last"]) \
+                   .sort_by([("lang", "ascending"), ("source", "ascending")]).select(["piece", "lang", "source", "n", "docs", "last", "first"])
+
+    held = []
     for batch in (b.slice(at, DOCUMENTS) for b in batches for at in range(0, b.num_rows, DOCUMENTS)):
-        lang, source, doc, text = batch.columns
-        lang, source, words = lang.dictionary_encode(), source.dictionary_encode(), pc.ascii_split_whitespace(text)
-        at, pieces = pc.list_parent_indices(words).to_numpy(), words.flatten().dictionary_encode()
-        size = max(len(pieces.dictionary), 1)
-        pair, n = np.unique(at * size + pieces.indices.to_numpy(), return_counts=True)
-        at, piece = np.divmod(pair, size)
-        group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
-        key = group[at] * size + piece
-        order = np.argsort(key, kind="stable")  # keeps the documents of a piece in order
-        start = np.flatnonzero(np.diff(key[order], prepend=-1))
-        end = np.append(start[1:], len(order))
-        many = np.repeat(end - start >= MIN_DOCUMENTS, end - start)
-        row = np.union1d(start, np.flatnonzero(~many))  # each document of a rare piece, or one row for all
-        if len(row):
-            one = at[order[row]]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(one)), batch.column(1).take(pa.array(one)), pieces.dictionary.take(pa.array(piece[order[row]])),
-                 pa.array(np.add.reduceat(n[order], row)), pc.if_else(pa.array(many[row]), None, doc.take(pa.array(one)))],
-                ["lang", "source", "piece", "n", "doc"]).filter(pc.field("piece") != "")
+        held.append(_counted(batch))
+        if sum(map(len, held)) > HELD:
+            held = [added(held)]
+            if len(held[0]) > HELD // 2:
+                yield from held.pop().to_batches(10_000)
+    if held:
+        yield from added(held).to_batches(10_000)
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
@@ -65,15 +80,17 @@ def term_counts(docs: DataFrame) -> DataFrame:
     ``MIN_DOCUMENTS`` rows of its language: its occurrences, and a list with
     those in each ``source`` that has it."""
     numbered = docs.select("lang", "source", F.monotonically_increasing_id().alias("doc"), "text")
-    pieces = numbered.mapInArrow(_pieces, "lang string, source string, piece string, n long, doc long")
+    pieces = numbered.mapInArrow(_pieces, "piece string, lang string, source string, n long, docs long, last long, first long")
     # All counts of a piece lie in one partition, where it is split once and its terms join them.
-    pieces = pieces.repartition("piece").groupBy("piece", "lang", "source").agg(
-        F.sum("n").alias("n"), (F.count("*") + MIN_DOCUMENTS * F.count_if(F.col("doc").isNull())).alias("docs"),
-        F.min("doc").alias("first"), F.max("doc").alias("last"))
+    # One document needs no second name, and three or more need none.
+    names = {"first": F.when(F.col("docs") <= 2, F.col("first")), "last": F.when(F.col("docs") == 2, F.col("last"))}
+    pieces = pieces.withColumns(names).repartition("piece").groupBy("piece", "lang", "source").agg(
+        F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.min("first").alias("first"), F.max(F.coalesce("last", "first")).alias("last")).withColumns(names)
     lower = F.translate("piece", string.ascii_uppercase, string.ascii_lowercase)
     terms = pieces.groupBy("piece").agg(F.collect_list(F.struct("lang", "source", "n", "docs", "first", "last")).alias("counts")) \
                   .select("counts", F.explode(F.regexp_extract_all(lower, F.lit(TERM), F.lit(0))).alias("term")) \
                   .select("term", F.inline("counts"))
+    terms = terms.repartition("term")  # all counts of a term lie in one partition too, for every sum that follows
     # The count goes with the first document named; three or more need no names.
     named = F.when(F.col("docs") == 2, F.array(F.struct("n", F.col("first").alias("doc")), F.struct(F.lit(0).alias("n"), F.col("last").alias("doc")))) \
              .otherwise(F.array(F.struct("n", F.when(F.col("docs") == 1, F.col("first")).alias("doc"))))
