@@ -5,7 +5,9 @@ metric.  Pivots drawn from the vectors partition them into cells around the
 nearest pivot.  By the triangle inequality a vector can only have a neighbour
 in another cell if that cell's pivot is at most twice the search angle farther
 away than its own, so it is copied to those cells and to no others, and every
-cell is then joined by itself.  Cells with many vectors are joined in blocks.
+cell is then joined by itself.  Every label has at least two cells, unless it
+holds less than about a two-thousandth of all vectors; large ones are joined in
+blocks.
 
 Equal vectors are compared once and count as often as they occur.  A task holds
 one block and streams the rest of the cell past it; it reports how many links
@@ -21,13 +23,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from pitchline.llm import tables
 from pitchline.operators.graph import connected_components
 
-#: Vectors aimed at in a cell, most pivots in all (they are sent to every task), and vectors a task holds.
-CELL, PIVOTS, BLOCK = 8192, 4096, 2048
+#: Vectors aimed at in a cell, most pivots in all (they are sent to every task), vectors a task holds, and those it compares with them at once.
+CELL, PIVOTS, BLOCK, STRETCH = 8192, 4096, 8192, 1024
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -42,9 +43,10 @@ def _cells(vectors: DataFrame, angle: float) -> DataFrame:
     and in those where it may have neighbours."""
     spaces = vectors.groupBy("space").agg(F.count("*").alias("n"))
     total = max(1, vectors.count())
-    wanted = spaces.select("space", F.least(F.ceil(F.col("n") / CELL), F.floor(F.col("n") * PIVOTS / total)).alias("cells")).where("cells > 1")
-    turn = F.row_number().over(Window.partitionBy("space").orderBy(F.xxhash64("node"), "node"))
-    chosen = vectors.join(wanted, "space").withColumn("turn", turn).where("turn <= cells").orderBy("space", "turn").select("space", "vector")
+    wanted = spaces.select("space", F.least(1 + F.ceil(F.col("n") / CELL), F.floor(F.col("n") * PIVOTS / total)).alias("cells")).where("cells > 1")
+    # Vectors are dealt at random into as many lots as pivots are wanted, and each lot gives one.
+    lot = F.pmod(F.xxhash64("node"), "cells").alias("lot")
+    chosen = vectors.join(wanted, "space").groupBy("space", lot).agg(F.min_by("vector", "node").alias("vector")).orderBy("space", "lot")
     pivots: dict[str, list] = {}
     for r in chosen.collect():  # at most PIVOTS rows
         pivots.setdefault(r.space, []).append(r.vector)
@@ -75,8 +77,8 @@ def _compare(least: float):
             keys = list(zip(*(batch.column(c).to_pylist() for c in ("space", "cell", "block", "role"))))
             cuts = [0, *(i for i in range(1, len(keys)) if keys[i] != keys[i - 1]), len(keys)]
             for a, b in zip(cuts, cuts[1:]):
-                for at in range(a, b, BLOCK):
-                    part = batch.slice(at, min(BLOCK, b - at))
+                for at in range(a, b, STRETCH):
+                    part = batch.slice(at, min(STRETCH, b - at))
                     yield keys[a][:3], keys[a][3], part.column("node").to_numpy(), part.column("copies").to_numpy(), _matrix(part.column("vector"))
 
     def out(nodes, others, counts=None) -> pa.RecordBatch:

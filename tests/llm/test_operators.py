@@ -126,6 +126,7 @@ def test_vectors_match_brute_force(spark, monkeypatch):
     rows = [(i, (base[i % 30] + r.normal(0, 0.12, 8)).tolist(), i % 2) for i in range(300)]
     odd = [(300, None, 1), (301, [0.0] * 8, 1), (302, [float("nan")] * 8, 1), (303, base[0].tolist(), None), (304, rows[7][1], 1)]
     monkeypatch.setattr(vectors, "CELL", 40)
+    monkeypatch.setattr(vectors, "BLOCK", 16)
     got = {x.vec_id: (x.n_links, x.component_id)
            for x in vectors.near_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, label int")).collect()}
     good = rows + odd[-1:]
