@@ -10,6 +10,7 @@ time.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,53 +30,68 @@ SEQUENCE, END = 4096, 2
 GROUP, GROUP_WITH_IDS = 16384, 2048
 
 
-class WordTokens(dict):
+class WordTokens:
     """Token ids (little-endian 32-bit) of words between white space, remembered.
 
     For tokenizers that drop white space, split letters and digits from
     punctuation and mark word ends, a text's ids are those of its words in
-    turn.  The new words of a text are encoded together."""
+    turn.  The new words of a text are encoded together, without the normalizer
+    where it would change nothing."""
 
     LIMIT = 1_000_000
 
     def __init__(self, tokenizer: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
-        coder = Tokenizer.from_str(tokenizer)
-        self._encode = coder.encode
-        self._ends = np.zeros(coder.get_vocab_size(), bool)
-        self._ends[[i for token, i in coder.get_vocab().items() if token.endswith("</w>")]] = True
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._encode(text, add_special_tokens=False).ids, "<u4")
-
-    def __missing__(self, word: str) -> bytes:
-        stem = word.rstrip(".,")
-        if stem != word and stem.lower()[-1:].isalnum():  # the small form of a capital can end in a mark that joins the sign
-            ids = self[stem] + self[word[len(stem):]]
-        elif word.isascii() and word != word.lower() and "<" not in word:  # special tokens are such only as they are written
-            ids = self[word.lower()]
-        else:
-            ids = self._ids(word).tobytes()
-        self[word] = ids
+        self._coder, self._bare = Tokenizer.from_str(tokenizer), Tokenizer.from_str(tokenizer)
+        letters = "a b c d e f g h i j k l m n o p q r s t u v w x y z é"
+        if self._coder.normalizer and self._coder.normalizer.normalize_str(letters) == letters:
+            self._bare.normalizer = None
+        self._ends = np.zeros(self._coder.get_vocab_size(), bool)
+        self._ends[[i for token, i in self._coder.get_vocab().items() if token.endswith("</w>")]] = True
+        self._known = {"": b""}
+
+    @staticmethod
+    def _ids(text: str, coder: Tokenizer) -> np.ndarray:
+        return np.array(coder.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _word(self, word: str) -> bytes:
+        ids = self._known.get(word)
+        if ids is None:
+            stem = word.rstrip(".,")
+            if stem != word and stem.lower()[-1:].isalnum():  # the small form of a capital can end in a mark that joins the sign
+                ids = self._word(stem) + self._word(word[len(stem):])
+            elif word.isascii() and word != word.lower() and "<" not in word:  # special tokens are such only as they are written
+                ids = self._word(word.lower())
+            else:
+                ids = self._ids(word, self._coder).tobytes()
+            self._known[word] = ids
         return ids
 
-    def _learn(self, words: set[str]) -> None:
-        """Encode the plain words among ``words``, each of which ends in one word-end token."""
-        stems = {w.lower() if w.isascii() else w for w in (w.rstrip(".,") for w in words)}
-        plain = [w for w in stems if w.isalpha() and w not in self]
-        ids = self._ids(" ".join(plain))
+    def _learn_plain(self, words: list[str], coder: Tokenizer) -> None:
+        """Encode words of letters, each of which ends in one word-end token."""
+        ids = self._ids(" ".join(words), coder)
         ends = np.flatnonzero(self._ends[ids]) + 1
-        if len(ends) == len(plain):
-            raw, starts = ids.tobytes(), [0, *(4 * ends).tolist()]
-            self.update(zip(plain, map(lambda a, b: raw[a:b], starts, starts[1:])))
+        if len(ends) == len(words):
+            raw, ends = ids.tobytes(), (4 * ends).tolist()
+            self._known.update(zip(words, [raw[a:b] for a, b in zip([0, *ends], ends)]))
+
+    def _learn(self, words: set[str]) -> None:
+        stems = {w.lower() if w.isascii() else w for w in [w.rstrip(".,") for w in words]}.difference(self._known)
+        plain = [w for w in stems if w.isalpha()]
+        small = [w for w in plain if w.isascii() or w == w.lower() and unicodedata.is_normalized("NFKC", w)]
+        self._learn_plain(small, self._bare)
+        self._learn_plain([w for w in plain if w not in self._known], self._coder)
+        for w in words:
+            self._word(w)
 
     def text(self, text: str | None) -> bytes:
         # Only white space that every tokenizer knows splits here; the rest is left to it.
-        words = [w for w in (text or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") if w]
-        if len(self) >= self.LIMIT:
-            self.clear()
-        self._learn({w for w in set(words) if w not in self})
-        return b"".join([self[w] for w in words])
+        words = (text or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+        if len(self._known) >= self.LIMIT:
+            self._known = {"": b""}
+        if new := set(words).difference(self._known):
+            self._learn(new)
+        return b"".join(map(self._known.__getitem__, words))
 
 
 @lru_cache(maxsize=1)

@@ -106,6 +106,16 @@ def test_words_have_the_ids_of_the_tokenizer():
         assert words.text(text) == np.array(coder.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
 
 
+def test_new_words_are_encoded_together():
+    """A text of new words takes a few calls of the tokenizer, and small letters skip its normalizer."""
+    with open(packing.default_tokenizer(), encoding="utf-8") as f:
+        words = packing.WordTokens(f.read())
+    calls, ids = [], words._ids
+    words._ids = lambda text, coder: calls.append(coder) or ids(text, coder)
+    words.text(" ".join(f"{a}{b}né" for a in "bcdfgh" for b in "aeiou"))
+    assert words._bare.normalizer is None and calls[0] is words._bare and len(calls) <= 2
+
+
 def test_sequences_are_gapless_and_nearly_full(spark, sf0001):
     rows = packing.packed_documents(spark, sf0001).collect()
     ends = {}
