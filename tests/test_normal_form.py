@@ -41,3 +41,11 @@ def test_audit_equals_brute_force(spark, odd):
 def test_small_tables(spark, rows):
     df = spark.createDataFrame(rows, "x int, y string, z double")
     assert _found(normal_form.dependencies(df, "t")) == _brute(rows, df.columns)
+
+
+def test_texts_are_grouped_without_sorting_and_pairs_with_a_key_not_at_all(spark):
+    rows = spark.createDataFrame([(i, f"n{i % 7}", i % 3, "é" if i % 2 else "e") for i in range(40)], "id int, name string, n int, mark string")
+    found = normal_form.dependencies(rows, "t")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and plan.count("Expand") == 1
+    assert _found(found) == _brute([tuple(r) for r in rows.collect()], rows.columns)
