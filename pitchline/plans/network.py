@@ -41,8 +41,9 @@ def colley_ratings(spark: SparkSession, root: str) -> DataFrame:
 
     The linear systems of all league seasons are solved together by conjugate
     gradients.  A step joins the pairs of teams that met with the teams' current
-    search direction and sums per team, so no task holds a league's matrix; it
-    ends when every equation holds.  Each step is written to the checkpoint folder.  A match of a
+    search direction and sums per team, so no task holds a league's matrix, and
+    nothing is broadcast, because all teams would pass through the driver in
+    every step; it ends when every equation holds.  Each step is written to the checkpoint folder.  A match of a
     team against itself adds nothing to the system and is skipped.
     """
     match = build_match(read_raw(spark, root, "raw_matches")).where(F.col("home_team_id") != F.col("away_team_id"))
@@ -53,7 +54,7 @@ def colley_ratings(spark: SparkSession, root: str) -> DataFrame:
                        "colley-step")
     while (state.agg(F.max(F.abs("error"))).first()[0] or 0.0) > COLLEY_RESIDUAL:
         values = ["rating", "error", "step"]
-        moved = pairs.join(state.withColumnRenamed("team_id", "opponent_id"), [*season, "opponent_id"]) \
+        moved = pairs.join(state.withColumnRenamed("team_id", "opponent_id").hint("merge"), [*season, "opponent_id"]) \
                      .groupBy(*season, "team_id").agg(F.sum(F.col("weight") * F.col("step")).alias("change"),
                                                       *[F.max(F.when(own, F.col(c))).alias(c) for c in values])
         dot = lambda a, b: F.sum(F.col(a) * F.col(b))
@@ -65,7 +66,7 @@ def colley_ratings(spark: SparkSession, root: str) -> DataFrame:
                      .withColumn("left", F.col("ee") - 2 * F.col("length") * F.col("ec") + F.col("length") ** 2 * F.col("cc")) \
                      .select(*season, "length", F.greatest(F.coalesce(F.try_divide("left", "ee"), F.lit(0.0)), F.lit(0.0)).alias("keep"))
         error = F.col("error") - F.col("length") * F.col("change")
-        state = fs.written(moved.join(scale, season).select(
+        state = fs.written(moved.join(scale.hint("merge"), season).select(
             *season, "team_id", (F.col("rating") + F.col("length") * F.col("step")).alias("rating"), error.alias("error"),
             (error + F.col("keep") * F.col("step")).alias("step")), "colley-step")
     return state.select(*season, "team_id", "rating")

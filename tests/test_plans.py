@@ -2,7 +2,7 @@
 
 import pytest
 
-from pitchline.plans import curated, events, players, quality, sketches, teams
+from pitchline.plans import curated, events, network, players, quality, sketches, teams
 from tests.test_oracles import CASES
 
 
@@ -66,3 +66,10 @@ def test_league_and_season_filters_reach_the_scan(spark, sf001):
     plan = plan_of(teams.total_wins(spark, sf001))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "EqualTo(league_id,3001)" in scan and "In(season" in scan
+
+
+def test_colley_steps_broadcast_nothing(spark, sf001, monkeypatch):
+    plans, written = [], network.fs.written
+    monkeypatch.setattr(network.fs, "written", lambda df, job: plans.append(plan_of(df)) or written(df, job))
+    network.colley_ratings(spark, sf001)
+    assert len(plans) > 3 and not any("Broadcast" in p for p in plans)
