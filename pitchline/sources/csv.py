@@ -46,12 +46,12 @@ def _parse(text: Column, name: str, kind) -> Column:
         # store integers with gaps as floats write them) are accepted.
         exact = text.try_cast("decimal(38,9)")
         whole = F.when(exact == F.floor(exact), exact.try_cast(kind))
-        parsed = F.coalesce(text.try_cast(kind), whole)
+        # A cast that fails costs far more than one that does not, and with a point it always fails.
+        parsed = F.coalesce(F.when(~text.contains("."), text.try_cast(kind)), whole)
     else:
         parsed = text.try_cast(kind)
-    bad = text.isNotNull() & parsed.isNull()
     msg = F.concat(F.lit(f"column {name}: cannot parse value '"), text, F.lit(f"' as {kind.simpleString()}"))
-    return F.when(bad, F.raise_error(msg)).otherwise(parsed).alias(name)
+    return F.coalesce(parsed, F.when(text.isNotNull(), F.raise_error(msg))).alias(name)
 
 
 #: Texts that spreadsheet and data-frame tools write, and read, as a missing value.

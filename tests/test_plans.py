@@ -3,6 +3,7 @@
 import pytest
 
 from pitchline.plans import curated, events, network, players, quality, sketches, teams
+from pitchline.sources import csv
 from tests.test_oracles import CASES
 
 
@@ -73,3 +74,10 @@ def test_colley_steps_broadcast_nothing(spark, sf001, monkeypatch):
     monkeypatch.setattr(network.fs, "written", lambda df, job: plans.append(plan_of(df)) or written(df, job))
     network.colley_ratings(spark, sf001)
     assert len(plans) > 3 and not any("Broadcast" in p for p in plans)
+
+
+def test_numbers_with_a_point_skip_the_cast_that_fails(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("n\n101.0\n12.\n1e3\n 7 \n-5\n")
+    df = csv.read_csv(spark, f"{tmp_path}/t.csv", spark.createDataFrame([], "n bigint").schema)
+    assert [r.n for r in df.collect()] == [101, 12, 1000, 7, -5]
+    assert "NOT Contains(" in plan_of(df)
