@@ -8,6 +8,8 @@ every analysis depends on it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -41,8 +43,23 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return conform(df, RAW_SCHEMAS[name], name)
 
 
-def read_raw_in_file_order(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Raw table plus ``row_index``, its row position in the delivered file."""
-    df = spark.read.parquet(raw_path(root, name))
-    df = df.select("*", F.col("_metadata.row_index").alias("row_index"))
-    return conform(df, RAW_SCHEMAS[name], name)
+def raw_files(spark: SparkSession, root: str, name: str) -> list[tuple[str, int]]:
+    """The files of a raw table in order of their paths, with their row counts."""
+    path = F.col("_metadata.file_path").alias("path")
+    return sorted((r.path, r["count"]) for r in spark.read.parquet(raw_path(root, name)).groupBy(path).count().collect())
+
+
+def read_raw_range(spark: SparkSession, root: str, name: str, files: list[tuple[str, int]], first: int, last: int) -> DataFrame:
+    """Rows ``first..last-1`` of a raw table whose ``files`` follow one another.
+    Only files that hold some of them are read."""
+    table, whole, parts, start = spark.read.parquet(raw_path(root, name)), [], [], 0
+    for path, rows in files:
+        if first <= start and start + rows <= last:
+            whole.append(path)
+        elif start < last and first < start + rows:
+            at = F.col("_metadata.row_index")
+            parts.append(spark.read.schema(table.schema).parquet(path).where((at >= first - start) & (at < last - start)))
+        start += rows
+    if whole:
+        parts.append(spark.read.schema(table.schema).parquet(*whole))
+    return conform(reduce(DataFrame.unionByName, parts or [table.limit(0)]), RAW_SCHEMAS[name], name)

@@ -3,7 +3,7 @@
 import pytest
 
 from pitchline.plans import curated, events, network, players, quality, sketches, teams
-from pitchline.sources import csv
+from pitchline.sources import csv, raw
 from tests.test_oracles import CASES
 
 
@@ -81,3 +81,15 @@ def test_numbers_with_a_point_skip_the_cast_that_fails(spark, tmp_path):
     df = csv.read_csv(spark, f"{tmp_path}/t.csv", spark.createDataFrame([], "n bigint").schema)
     assert [r.n for r in df.collect()] == [101, 12, 1000, 7, -5]
     assert "NOT Contains(" in plan_of(df)
+
+
+def test_a_range_of_rows_reads_only_its_files(spark, tmp_path):
+    for i in range(4):
+        spark.createDataFrame([(10 * i + k, f"c{k}") for k in range(5)], "id bigint, name string").coalesce(1) \
+             .write.mode("append").parquet(f"{tmp_path}/raw_countries.parquet")
+    files = raw.raw_files(spark, str(tmp_path), "raw_countries")
+    assert [n for _, n in files] == [5] * 4
+    parts = [raw.read_raw_range(spark, str(tmp_path), "raw_countries", files, i, i + 7) for i in (0, 7, 14)]
+    assert [p.count() for p in parts] == [7, 7, 6] and [len(p.inputFiles()) for p in parts] == [2, 2, 2]
+    assert sorted(r.id for p in parts for r in p.collect()) == [10 * i + k for i in range(4) for k in range(5)]
+    assert raw.read_raw_range(spark, str(tmp_path), "raw_countries", files, 20, 27).count() == 0
