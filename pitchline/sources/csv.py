@@ -94,7 +94,19 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, m
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> DataFrame:
-    """One row ``same_rows``: true when ``a`` and ``b`` hold the same multiset of rows."""
-    cols = a.columns
-    diff = a.select(*cols).exceptAll(b.select(*cols)).unionByName(b.select(*cols).exceptAll(a.select(*cols)))
+    """One row ``same_rows``: true when ``a`` and ``b`` hold the same multiset of rows.
+
+    Equal rows are counted on both sides in one pass.  Long texts are compared
+    by a SHA-256 digest, so they are not shuffled."""
+    texts = [f.name for f in a.schema.fields if isinstance(f.dataType, StringType)]
+    others = [c for c in a.columns if c not in texts]
+    # Lengths keep the texts apart, and null apart from any text.
+    marked = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in texts]
+
+    def rows(df: DataFrame, side: int) -> DataFrame:
+        joined = df.select(*others, F.concat(F.lit(""), *marked).alias("_texts"), F.lit(side).alias("_side"))
+        digest = F.concat(F.lit("#"), F.sha2("_texts", 256))
+        return joined.withColumn("_texts", F.when(F.octet_length("_texts") > 64, digest).otherwise(F.col("_texts")))
+
+    diff = rows(a, 1).union(rows(b, -1)).groupBy(*others, "_texts").agg(F.sum("_side").alias("_side")).where("_side != 0")
     return diff.agg((F.count(F.lit(1)) == 0).alias("same_rows"))

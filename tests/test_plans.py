@@ -83,6 +83,15 @@ def test_numbers_with_a_point_skip_the_cast_that_fails(spark, tmp_path):
     assert "NOT Contains(" in plan_of(df)
 
 
+def test_rows_are_compared_in_one_pass(spark):
+    rows = [(1, "a", "b" * 90), (1, "a", "b" * 90), (2, None, ""), (3, "1:a", "")]
+    same = lambda a, b: csv.same_rows(*[spark.createDataFrame(r, "n int, s string, t string") for r in (a, b)])
+    assert plan_of(same(rows, rows)).count("Exchange hashpartitioning") == 1
+    assert same(rows, rows[::-1]).first().same_rows
+    for other in (rows[1:], [*rows, rows[2]], [*rows[:3], (3, "1", ":a")], [*rows[:2], (2, "", None), rows[3]], [(1, "a", "b" * 89 + "c"), *rows[1:]]):
+        assert not same(rows, other).first().same_rows
+
+
 def test_a_range_of_rows_reads_only_its_files(spark, tmp_path):
     for i in range(4):
         spark.createDataFrame([(10 * i + k, f"c{k}") for k in range(5)], "id bigint, name string").coalesce(1) \
